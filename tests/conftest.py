@@ -26,10 +26,8 @@ def sf_dir(sf: str = "0.01") -> str:
 def spark():
     session = local_session(cores=8, shuffle_partitions=8, app="fundlake-tests")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="fundlake-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    if session.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fundlake-ckpt-"))
     yield session
 
 
