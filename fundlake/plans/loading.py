@@ -291,3 +291,18 @@ def run_holdings_jdbc_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     url = f"jdbc:derby:{local};create=true"
     props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
     return holdings_jdbc_roundtrip(t.holdings(spark, folder), url, "HOLDINGS", props)
+
+
+def write_deduplicated_holdings(holdings: DataFrame, wh: Warehouse, name: str = "holdings_dedup") -> DataFrame:
+    """Write holdings with repeated loads undone as a new table partitioned by file_dt."""
+    from fundlake.operators.quality import holdings_dedup
+
+    table = f"{wh.database}.{name}"
+    holdings_dedup(holdings).write.partitionBy("file_dt").format("parquet").option(
+        "path", wh.path(name)
+    ).saveAsTable(table)
+    return wh.spark.table(table).select(*HOLDINGS_COLUMNS)
+
+
+def run_holdings_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    return write_deduplicated_holdings(t.holdings(spark, folder), new_warehouse(spark, "dedup"))

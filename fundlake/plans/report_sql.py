@@ -174,3 +174,137 @@ SELECT fund_nm, file_dt, symbol, CAST(realised AS DECIMAL(38,10)) AS realised, r
        CASE WHEN total <> 0 THEN CAST(realised AS DOUBLE) / CAST(total AS DOUBLE) END AS share
 FROM r WHERE rnk <= 5
 """
+
+DISTINCT_FUNDS_SQL = "SELECT DISTINCT fund_nm FROM holdings"
+
+HOLDINGS_RECORD_COUNT_SQL = "SELECT count(*) AS record_count FROM holdings"
+
+DUPLICATE_LOAD_DETECTION_SQL = """
+WITH c AS (
+  SELECT financial_type, symbol, security_name, sedol_isin, price, quantity, realised_p_l,
+         market_value, fund_nm, file_nm, file_dt, count(*) AS m
+  FROM holdings GROUP BY ALL)
+SELECT file_nm, min(fund_nm) AS fund_nm, min(file_dt) AS file_dt, sum(m)::BIGINT AS n_rows,
+       count(*) AS distinct_rows, min(m) AS times_loaded
+FROM c GROUP BY file_nm HAVING min(m) >= 2
+"""
+
+HOLDINGS_DEDUP_SQL = """
+WITH c AS (
+  SELECT financial_type, symbol, security_name, sedol_isin, price, quantity, realised_p_l,
+         market_value, fund_nm, file_nm, file_dt, count(*) AS m
+  FROM holdings GROUP BY ALL),
+k AS (SELECT file_nm, CASE WHEN min(m) >= 2 THEN min(m) ELSE 1 END AS k FROM c GROUP BY file_nm)
+SELECT financial_type, symbol, security_name, sedol_isin, price, quantity, realised_p_l,
+       market_value, fund_nm, c.file_nm, file_dt
+FROM c JOIN k ON c.file_nm = k.file_nm, range(CAST(ceil(m / k) AS BIGINT)) r
+"""
+
+MISSING_STATEMENTS_SQL = """
+WITH m AS (SELECT DISTINCT fund_nm, year(file_dt) * 12 + month(file_dt) - 1 AS mi FROM holdings),
+s AS (SELECT fund_nm, min(mi) AS lo, max(mi) AS hi FROM m GROUP BY 1),
+g AS (SELECT fund_nm, unnest(range(lo + 1, hi)) AS mi FROM s)
+SELECT g.fund_nm, printf('%04d-%02d', g.mi // 12, g.mi % 12 + 1) AS month
+FROM g ANTI JOIN m ON g.fund_nm = m.fund_nm AND g.mi = m.mi
+"""
+
+MASTER_COVERAGE_GAPS_SQL = """
+WITH h AS (
+  SELECT financial_type, symbol, count(*) AS n_rows, count(DISTINCT fund_nm) AS n_funds,
+         min(file_dt) AS first_dt, max(file_dt) AS last_dt
+  FROM holdings
+  WHERE financial_type IN ('Equities', 'Government Bond') AND symbol IS NOT NULL
+  GROUP BY 1, 2),
+k AS (SELECT 'Equities' AS financial_type, SYMBOL AS symbol FROM equity_reference
+      UNION SELECT 'Government Bond', ISIN FROM bond_reference)
+SELECT h.* FROM h ANTI JOIN k ON h.financial_type = k.financial_type AND h.symbol = k.symbol
+"""
+
+MARKET_VALUE_CHECK_SQL = """
+SELECT fund_nm, file_nm, file_dt, symbol, price, quantity, market_value,
+       CAST(round(CAST(price AS DECIMAL(38,10)) * CAST(quantity AS DECIMAL(38,10)), 10) AS DECIMAL(38,10)) AS expected
+FROM holdings
+WHERE price IS NOT NULL AND quantity IS NOT NULL AND market_value IS NOT NULL
+  AND abs(CAST(price AS DECIMAL(38,10)) * CAST(quantity AS DECIMAL(38,10)) - market_value)
+      > 0.01 + 0.0001 * abs(market_value)
+"""
+
+EXCLUDED_ASSET_CLASS_ROWS_SQL = """
+SELECT financial_type, count(*) AS n_rows, count(DISTINCT fund_nm) AS n_funds,
+       coalesce(lower(trim(financial_type)) IN ('equities', 'equity', 'government bond', 'govt bond'), false)
+         AS near_miss
+FROM holdings
+WHERE financial_type IS NULL OR financial_type NOT IN ('Equities', 'Government Bond')
+GROUP BY financial_type
+"""
+
+ASSET_CLASS_MIX_SQL = """
+WITH g AS (
+  SELECT fund_nm, file_dt, financial_type, count(*) AS n_rows,
+         CAST(sum(market_value) AS DECIMAL(38,10)) AS market_value
+  FROM holdings GROUP BY 1, 2, 3)
+SELECT *, CASE WHEN sum(market_value) OVER (PARTITION BY fund_nm, file_dt) <> 0
+          THEN CAST(market_value AS DOUBLE) / CAST(sum(market_value) OVER (PARTITION BY fund_nm, file_dt) AS DOUBLE)
+          END AS weight
+FROM g
+"""
+
+
+def _exposure_sql(attribute: str, name: str) -> str:
+    return f"""
+WITH e AS (SELECT * FROM holdings WHERE financial_type = 'Equities'),
+t AS (SELECT fund_nm, file_dt, sum(market_value) AS total FROM e GROUP BY 1, 2),
+r AS (SELECT DISTINCT * FROM equity_reference),
+j AS (SELECT e.fund_nm, e.file_dt, r.{attribute} AS {name}, e.market_value
+      FROM e LEFT JOIN r ON r.SYMBOL = e.symbol)
+SELECT j.fund_nm, j.file_dt, j.{name}, CAST(sum(j.market_value) AS DECIMAL(38,10)) AS market_value,
+       CASE WHEN any_value(t.total) <> 0
+            THEN CAST(sum(j.market_value) AS DOUBLE) / CAST(any_value(t.total) AS DOUBLE) END AS weight
+FROM j JOIN t ON j.fund_nm = t.fund_nm AND j.file_dt = t.file_dt
+GROUP BY 1, 2, 3
+"""
+
+
+FUND_SECTOR_EXPOSURE_SQL = _exposure_sql("SECTOR", "sector")
+FUND_CURRENCY_EXPOSURE_SQL = _exposure_sql("CURRENCY", "currency")
+
+POSITION_CHANGES_SQL = """
+WITH r AS (SELECT * FROM holdings WHERE symbol IS NOT NULL),
+p AS (SELECT fund_nm, file_dt, symbol, sum(quantity) AS q FROM r GROUP BY 1, 2, 3),
+d AS (SELECT DISTINCT fund_nm, file_dt FROM r),
+s AS (SELECT fund_nm, file_dt, lag(file_dt) OVER (PARTITION BY fund_nm ORDER BY file_dt) AS prev_dt FROM d),
+pairs AS (SELECT * FROM s WHERE prev_dt IS NOT NULL),
+k AS (SELECT pairs.fund_nm, pairs.file_dt, pairs.prev_dt, p.symbol FROM pairs JOIN p
+        ON p.fund_nm = pairs.fund_nm AND p.file_dt = pairs.file_dt
+      UNION
+      SELECT pairs.fund_nm, pairs.file_dt, pairs.prev_dt, p.symbol FROM pairs JOIN p
+        ON p.fund_nm = pairs.fund_nm AND p.file_dt = pairs.prev_dt)
+SELECT k.fund_nm, k.file_dt, k.symbol, k.prev_dt,
+       CAST(CASE WHEN c.symbol IS NULL THEN 0 ELSE c.q END AS DECIMAL(38,10)) AS qty,
+       CAST(CASE WHEN o.symbol IS NULL THEN 0 ELSE o.q END AS DECIMAL(38,10)) AS prev_qty,
+       CAST((CASE WHEN c.symbol IS NULL THEN 0 ELSE c.q END) - (CASE WHEN o.symbol IS NULL THEN 0 ELSE o.q END)
+            AS DECIMAL(38,10)) AS change
+FROM k
+LEFT JOIN p c ON c.fund_nm = k.fund_nm AND c.file_dt = k.file_dt AND c.symbol = k.symbol
+LEFT JOIN p o ON o.fund_nm = k.fund_nm AND o.file_dt = k.prev_dt AND o.symbol = k.symbol
+"""
+
+FUND_TURNOVER_SQL = """
+WITH d AS (SELECT DISTINCT fund_nm, file_dt FROM holdings),
+s AS (SELECT fund_nm, file_dt, lag(file_dt) OVER (PARTITION BY fund_nm ORDER BY file_dt) AS prev_dt FROM d),
+e AS (SELECT DISTINCT fund_nm, file_dt, symbol FROM holdings
+      WHERE financial_type = 'Equities' AND symbol IS NOT NULL),
+x AS (
+  SELECT s.fund_nm, s.file_dt, s.prev_dt,
+    (SELECT count(*) FROM e WHERE e.fund_nm = s.fund_nm AND e.file_dt = s.file_dt) AS held,
+    (SELECT count(*) FROM e WHERE e.fund_nm = s.fund_nm AND e.file_dt = s.prev_dt) AS prev_size,
+    (SELECT count(*) FROM e WHERE e.fund_nm = s.fund_nm AND e.file_dt = s.file_dt
+       AND e.symbol NOT IN (SELECT symbol FROM e e2 WHERE e2.fund_nm = s.fund_nm AND e2.file_dt = s.prev_dt)) AS added,
+    (SELECT count(*) FROM e WHERE e.fund_nm = s.fund_nm AND e.file_dt = s.prev_dt
+       AND e.symbol NOT IN (SELECT symbol FROM e e2 WHERE e2.fund_nm = s.fund_nm AND e2.file_dt = s.file_dt)) AS dropped
+  FROM s WHERE s.prev_dt IS NOT NULL)
+SELECT fund_nm, file_dt, prev_dt, held, added, dropped,
+       CASE WHEN greatest(held, prev_size) > 0
+            THEN (added + dropped) / (2.0 * greatest(held, prev_size)) END AS turnover
+FROM x
+"""

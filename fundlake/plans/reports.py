@@ -8,7 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundlake.operators import approx as ax
+from fundlake.operators import exposure as ex
 from fundlake.operators import performance as perf
+from fundlake.operators import quality as ql
 from fundlake.operators import quotes as q
 from fundlake.operators import reconcile as rc
 from fundlake.sources import tables as t
@@ -137,3 +140,75 @@ def run_price_quote_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_month_end_quote_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return q.month_end_quote_coverage(t.read_table(spark, folder, t.EQUITY_PRICES))
+
+
+# --- holdings quality ------------------------------------------------------
+
+def run_distinct_funds(spark: SparkSession, folder: str) -> DataFrame:
+    return ql.distinct_funds(t.holdings(spark, folder))
+
+
+def run_holdings_record_count(spark: SparkSession, folder: str) -> DataFrame:
+    return ql.holdings_record_count(t.holdings(spark, folder))
+
+
+def run_duplicate_load_detection(spark: SparkSession, folder: str) -> DataFrame:
+    return ql.duplicate_load_detection(t.holdings(spark, folder))
+
+
+def run_fund_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return ql.fund_name_variants(t.holdings(spark, folder))
+
+
+def run_missing_statements(spark: SparkSession, folder: str) -> DataFrame:
+    return ql.missing_statements(t.holdings(spark, folder))
+
+
+def run_master_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    m = t.market_data(spark, folder)
+    return ql.master_coverage_gaps(t.holdings(spark, folder), m.equity_reference, m.bond_reference)
+
+
+def run_name_mismatch_report(spark: SparkSession, folder: str) -> DataFrame:
+    m = t.market_data(spark, folder)
+    return ql.name_mismatch_report(t.holdings(spark, folder), m.equity_reference, m.bond_reference)
+
+
+def run_market_value_check(spark: SparkSession, folder: str) -> DataFrame:
+    return ql.market_value_check(t.holdings(spark, folder))
+
+
+def run_excluded_asset_class_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return ql.excluded_asset_class_rows(t.holdings(spark, folder))
+
+
+# --- composition -----------------------------------------------------------
+
+def run_asset_class_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return ex.asset_class_mix(t.holdings(spark, folder))
+
+
+def run_fund_sector_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    return ex.fund_sector_exposure(t.holdings(spark, folder), t.read_table(spark, folder, t.EQUITY_REFERENCE))
+
+
+def run_fund_currency_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    return ex.fund_currency_exposure(t.holdings(spark, folder), t.read_table(spark, folder, t.EQUITY_REFERENCE))
+
+
+def run_position_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return ex.position_changes(t.holdings(spark, folder))
+
+
+def run_fund_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    return ex.fund_turnover(t.holdings(spark, folder))
+
+
+# --- approximate -----------------------------------------------------------
+
+def run_approx_distinct_securities(spark: SparkSession, folder: str) -> DataFrame:
+    return ax.approx_distinct_securities(t.holdings(spark, folder))
+
+
+def run_approx_top_held_securities(spark: SparkSession, folder: str) -> DataFrame:
+    return ax.approx_top_held_securities(t.holdings(spark, folder))
