@@ -212,3 +212,11 @@ def run_approx_distinct_securities(spark: SparkSession, folder: str) -> DataFram
 
 def run_approx_top_held_securities(spark: SparkSession, folder: str) -> DataFrame:
     return ax.approx_top_held_securities(t.holdings(spark, folder))
+
+
+# --- security identities ---------------------------------------------------
+
+def run_security_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlake.operators.identity import security_identity_resolution
+
+    return security_identity_resolution(t.holdings(spark, folder))
