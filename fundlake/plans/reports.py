@@ -220,3 +220,24 @@ def run_security_identity_resolution(spark: SparkSession, folder: str) -> DataFr
     from fundlake.operators.identity import security_identity_resolution
 
     return security_identity_resolution(t.holdings(spark, folder))
+
+
+# --- models ----------------------------------------------------------------
+
+def run_financial_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlake.operators.models import financial_type_classifier
+
+    return financial_type_classifier(t.holdings(spark, folder))
+
+
+def run_price_anomaly_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlake.operators.models import price_anomaly_scoring
+
+    m = t.market_data(spark, folder)
+    return price_anomaly_scoring(t.holdings(spark, folder), m.equity_prices, m.bond_prices)
+
+
+def run_fund_style_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlake.operators.models import fund_style_clusters
+
+    return fund_style_clusters(t.holdings(spark, folder), t.read_table(spark, folder, t.EQUITY_REFERENCE))
