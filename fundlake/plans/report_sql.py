@@ -308,3 +308,156 @@ SELECT fund_nm, file_dt, prev_dt, held, added, dropped,
             THEN (added + dropped) / (2.0 * greatest(held, prev_size)) END AS turnover
 FROM x
 """
+
+FUND_OVERLAP_SIMILARITY_SQL = """
+WITH m AS (SELECT DISTINCT strftime(file_dt, '%Y-%m') AS month, fund_nm, symbol FROM holdings
+           WHERE financial_type = 'Equities' AND symbol IS NOT NULL),
+s AS (SELECT month, fund_nm, count(*) AS n FROM m GROUP BY 1, 2),
+c AS (SELECT a.month, a.fund_nm AS fund_a, b.fund_nm AS fund_b, count(*) AS common
+      FROM m a JOIN m b ON a.month = b.month AND a.symbol = b.symbol AND a.fund_nm < b.fund_nm
+      GROUP BY 1, 2, 3)
+SELECT c.month, c.fund_a, c.fund_b, c.common,
+       c.common / (sa.n + sb.n - c.common)::DOUBLE AS jaccard
+FROM c JOIN s sa ON sa.month = c.month AND sa.fund_nm = c.fund_a
+       JOIN s sb ON sb.month = c.month AND sb.fund_nm = c.fund_b
+WHERE c.common / (sa.n + sb.n - c.common)::DOUBLE >= 0.1
+"""
+
+FUND_DRAWDOWN_SQL = f"""
+WITH r AS (SELECT fund_nm, file_dt, cumulative_net FROM ({FUND_RUNNING_PNL_SQL}) x WHERE cumulative_net IS NOT NULL),
+d AS (SELECT *, max(cumulative_net) OVER (PARTITION BY fund_nm ORDER BY file_dt
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak FROM r),
+dd AS (SELECT *, cumulative_net - peak AS drawdown FROM d),
+t AS (SELECT fund_nm, min(drawdown) AS max_drawdown FROM dd GROUP BY 1),
+tr AS (SELECT t.fund_nm, t.max_drawdown, min(dd.file_dt) AS trough_date
+       FROM t JOIN dd ON dd.fund_nm = t.fund_nm AND dd.drawdown = t.max_drawdown GROUP BY 1, 2),
+pk AS (SELECT tr.fund_nm, min(d2.file_dt) AS peak_date
+       FROM tr JOIN dd d1 ON d1.fund_nm = tr.fund_nm AND d1.file_dt = tr.trough_date
+               JOIN dd d2 ON d2.fund_nm = tr.fund_nm AND d2.file_dt <= tr.trough_date
+                          AND d2.cumulative_net = d1.peak
+       GROUP BY 1)
+SELECT tr.fund_nm, CAST(tr.max_drawdown AS DECIMAL(38,10)) AS max_drawdown,
+       CASE WHEN tr.max_drawdown < 0 THEN pk.peak_date END AS peak_date,
+       CASE WHEN tr.max_drawdown < 0 THEN tr.trough_date END AS trough_date
+FROM tr LEFT JOIN pk ON pk.fund_nm = tr.fund_nm
+"""
+
+WINNING_STREAKS_SQL = f"""
+WITH w AS (SELECT DISTINCT fund_nm, year(file_dt) * 12 + month(file_dt) - 1 AS m FROM ({TOP_FUND_PER_DATE_SQL}) x),
+g AS (SELECT fund_nm, m, m - row_number() OVER (PARTITION BY fund_nm ORDER BY m) AS grp FROM w)
+SELECT fund_nm, printf('%04d-%02d', min(m) // 12, min(m) % 12 + 1) AS start_month,
+       printf('%04d-%02d', max(m) // 12, max(m) % 12 + 1) AS end_month, CAST(count(*) AS INTEGER) AS months
+FROM g GROUP BY fund_nm, grp
+"""
+
+ROLLING_VOLATILITY_SQL = """
+WITH c AS (
+  SELECT SYMBOL AS symbol, CAST(DATETIME AS DATE) AS d, arg_max(PRICE, (DATETIME, PRICE)) AS close
+  FROM equity_prices WHERE PRICE IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT symbol, d,
+        CASE WHEN lag(close) OVER (PARTITION BY symbol ORDER BY d) <> 0
+             THEN CAST(close AS DOUBLE) / CAST(lag(close) OVER (PARTITION BY symbol ORDER BY d) AS DOUBLE) - 1 END AS ret
+      FROM c),
+v AS (SELECT symbol, d, count(ret) OVER w AS n, stddev_samp(ret) OVER w AS sd
+      FROM (SELECT * FROM r WHERE ret IS NOT NULL) x
+      WINDOW w AS (PARTITION BY symbol ORDER BY d ROWS BETWEEN 20 PRECEDING AND CURRENT ROW))
+SELECT symbol, d AS price_date, sd * sqrt(252) AS vol_21 FROM v WHERE n >= 21
+"""
+
+PRICE_BREAKS_SQL = f"""
+WITH m AS (
+  SELECT 'Equities' AS financial_type, * FROM ({EQUITY_HOLDINGS_PRICE_MATCH_SQL}) e
+  UNION ALL
+  SELECT 'Government Bond', * FROM ({BOND_HOLDINGS_PRICE_MATCH_SQL}) b)
+SELECT financial_type, fund_nm, file_dt, symbol, security_name, price, reference_price,
+       (CAST(price AS DOUBLE) - reference_price) / reference_price AS rel_diff
+FROM m
+WHERE price IS NOT NULL AND reference_price IS NOT NULL AND reference_price <> 0
+  AND abs((CAST(price AS DOUBLE) - reference_price) / reference_price) > 0.001
+"""
+
+UNPRICED_HOLDINGS_SQL = f"""
+WITH eq AS (SELECT * FROM holdings WHERE financial_type = 'Equities'),
+bd AS (SELECT * FROM holdings WHERE financial_type = 'Government Bond'),
+eq_q AS ({EQUITY_MONTH_END_QUOTES_SQL}),
+bd_q AS ({BOND_MONTH_END_QUOTES_SQL}),
+eq_u AS (SELECT * FROM eq WHERE NOT EXISTS (SELECT 1 FROM eq_q q WHERE q.symbol = eq.symbol
+           AND q.security_name = eq.security_name AND q.price_date = eq.file_dt)),
+bd_u AS (SELECT * FROM bd WHERE NOT EXISTS (SELECT 1 FROM bd_q q WHERE q.isin = bd.symbol
+           AND q.security_name = bd.security_name AND q.month = strftime(bd.file_dt, '%Y-%m')))
+SELECT financial_type, fund_nm, file_dt, symbol, security_name,
+  CASE WHEN symbol IS NULL OR security_name IS NULL THEN 'no_symbol'
+       WHEN NOT EXISTS (SELECT 1 FROM equity_reference r WHERE r.SYMBOL = eq_u.symbol) THEN 'not_in_master'
+       WHEN NOT EXISTS (SELECT 1 FROM equity_reference r WHERE r.SYMBOL = eq_u.symbol
+                          AND r.SECURITY_NAME = eq_u.security_name) THEN 'name_mismatch'
+       ELSE 'no_quote' END AS reason
+FROM eq_u
+UNION ALL
+SELECT financial_type, fund_nm, file_dt, symbol, security_name,
+  CASE WHEN symbol IS NULL OR security_name IS NULL THEN 'no_symbol'
+       WHEN NOT EXISTS (SELECT 1 FROM bond_reference r WHERE r.ISIN = bd_u.symbol) THEN 'not_in_master'
+       WHEN NOT EXISTS (SELECT 1 FROM bond_reference r WHERE r.ISIN = bd_u.symbol
+                          AND r.SECURITY_NAME = bd_u.security_name) THEN 'name_mismatch'
+       ELSE 'no_quote' END AS reason
+FROM bd_u
+"""
+
+FUND_HOLDINGS_VALUATION_SQL = f"""
+WITH eq_q AS ({EQUITY_MONTH_END_QUOTES_SQL}),
+bd_q AS ({BOND_MONTH_END_QUOTES_SQL}),
+p AS (
+  SELECT 'Equities' AS financial_type, h.fund_nm, h.file_dt, h.quantity, h.market_value,
+         CAST(q.reference_price AS DOUBLE) AS reference_price
+  FROM holdings h JOIN eq_q q ON h.financial_type = 'Equities' AND h.symbol = q.symbol
+   AND h.security_name = q.security_name AND h.file_dt = q.price_date
+  UNION ALL
+  SELECT 'Government Bond', h.fund_nm, h.file_dt, h.quantity, h.market_value, CAST(q.reference_price AS DOUBLE)
+  FROM holdings h JOIN bd_q q ON h.financial_type = 'Government Bond' AND h.symbol = q.isin
+   AND h.security_name = q.security_name AND strftime(h.file_dt, '%Y-%m') = q.month)
+SELECT financial_type, fund_nm, file_dt, count(*) AS n_pairs,
+       sum(CAST(quantity AS DOUBLE) * reference_price) AS ref_value,
+       CAST(sum(market_value) AS DECIMAL(38,10)) AS reported_value,
+       CAST(sum(market_value) AS DOUBLE) - sum(CAST(quantity AS DOUBLE) * reference_price) AS gap
+FROM p WHERE quantity IS NOT NULL AND reference_price IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+FILE_DISCOVERY_SQL = """
+SELECT file_path, regexp_extract(file_path, '([^/]*)$', 1) AS file_nm,
+       CAST(octet_length(encode(content)) AS BIGINT) AS size_bytes, modified_at
+FROM statement_files
+WHERE ends_with(regexp_extract(file_path, '([^/]*)$', 1), '.csv')
+"""
+
+FILE_MANIFEST_SQL = r"""
+WITH n AS (SELECT file_path, regexp_extract(file_path, '([^/]*)$', 1) AS file_nm FROM statement_files),
+r AS (
+  SELECT *,
+    CASE WHEN regexp_matches(file_nm, '^(.*)\.(\d{2}-\d{2}-\d{4}) *.(.*)') THEN 1
+         WHEN regexp_matches(file_nm, '^(.*)\.(\d{2}_\d{2}_\d{4})\.(.*)') THEN 2
+         WHEN regexp_matches(file_nm, '^(.*)\.(\d{4}-\d{2}-\d{2})\.(.*)') THEN 3
+         WHEN regexp_matches(file_nm, '^(.*)\.(\d{8})\.(.*)') THEN 4 END AS rule
+  FROM n),
+g AS (
+  SELECT *,
+    CASE rule WHEN 1 THEN regexp_extract(file_nm, '^(.*)\.(\d{2}-\d{2}-\d{4}) *.(.*)', 1)
+              WHEN 2 THEN regexp_extract(file_nm, '^(.*)\.(\d{2}_\d{2}_\d{4})\.(.*)', 1)
+              WHEN 3 THEN regexp_extract(file_nm, '^(.*)\.(\d{4}-\d{2}-\d{2})\.(.*)', 1)
+              WHEN 4 THEN regexp_extract(file_nm, '^(.*)\.(\d{8})\.(.*)', 1) END AS fund_nm,
+    CASE rule WHEN 1 THEN regexp_extract(file_nm, '^(.*)\.(\d{2}-\d{2}-\d{4}) *.(.*)', 2)
+              WHEN 2 THEN regexp_extract(file_nm, '^(.*)\.(\d{2}_\d{2}_\d{4})\.(.*)', 2)
+              WHEN 3 THEN regexp_extract(file_nm, '^(.*)\.(\d{4}-\d{2}-\d{2})\.(.*)', 2)
+              WHEN 4 THEN regexp_extract(file_nm, '^(.*)\.(\d{8})\.(.*)', 2) END AS raw
+  FROM r)
+SELECT file_path, file_nm, fund_nm,
+  CASE WHEN rule = 4 THEN substr(raw, 1, 4) || '-' || substr(raw, 5, 2) || '-' || substr(raw, 7, 2) ELSE raw END AS raw_date,
+  CASE rule
+    WHEN 1 THEN CASE WHEN contains(file_nm, 'Zentha') OR contains(file_nm, 'Orvex')
+                     THEN try_strptime(raw, '%m-%d-%Y') ELSE try_strptime(raw, '%d-%m-%Y') END
+    WHEN 2 THEN CASE WHEN contains(file_nm, 'Qirra')
+                     THEN try_strptime(raw, '%m_%d_%Y') ELSE try_strptime(raw, '%d_%m_%Y') END
+    WHEN 3 THEN try_strptime(raw, '%Y-%m-%d')
+    WHEN 4 THEN try_strptime(raw, '%Y%m%d') END::DATE AS file_dt,
+  CAST(rule AS INTEGER) AS rule
+FROM g
+"""

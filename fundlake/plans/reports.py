@@ -241,3 +241,9 @@ def run_fund_style_clusters(spark: SparkSession, folder: str) -> DataFrame:
     from fundlake.operators.models import fund_style_clusters
 
     return fund_style_clusters(t.holdings(spark, folder), t.read_table(spark, folder, t.EQUITY_REFERENCE))
+
+
+def run_fund_overlap_similarity(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlake.operators.overlap import fund_overlap_similarity
+
+    return fund_overlap_similarity(t.holdings(spark, folder))
