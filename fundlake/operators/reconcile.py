@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fundlake.functions.dates import month_label
 from fundlake.functions.numbers import rounded_diff
@@ -24,6 +25,9 @@ from fundlake.schema import EQUITIES, GOVERNMENT_BOND, WIDE_MONEY
 from fundlake.sources.tables import MarketData
 
 _MATCH_COLUMNS = ["fund_nm", "file_dt", "symbol", "security_name", "price"]
+# Row differences are rounded to 5 places, so their sum is exact in this
+# decimal type and does not depend on the order rows are added in.
+DIFF = T.DecimalType(38, 5)
 
 
 def equity_holdings_price_match(holdings: DataFrame, quotes: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -76,7 +80,7 @@ def summarise_matches(matches: DataFrame, financial_type: str) -> DataFrame:
     return matches.groupBy("fund_nm", "file_dt").agg(
         F.sum("price").cast(WIDE_MONEY).alias("instrument_price"),
         F.sum("reference_price").alias("reference_price"),
-        F.sum("row_diff").alias("price_diff"),
+        F.sum(F.col("row_diff").cast(DIFF)).cast("double").alias("price_diff"),
     ).select(
         F.lit(financial_type).alias("financial_type"),
         "fund_nm",

@@ -95,7 +95,8 @@ def _recon_half(match_sql: str, label: str) -> str:
     return f"""
 SELECT '{label}' AS financial_type, fund_nm, file_dt,
        CAST(sum(price) AS DECIMAL(38,10)) AS instrument_price,
-       sum(reference_price) AS reference_price, sum(row_diff) AS price_diff
+       sum(reference_price) AS reference_price,
+       CAST(sum(CAST(row_diff AS DECIMAL(38,5))) AS DOUBLE) AS price_diff
 FROM ({match_sql}) m GROUP BY fund_nm, file_dt
 """
 

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fundlake.functions.dates import month_label
 from fundlake.operators import landing as L
 from fundlake.operators.performance import best_fund_from_summary, equity_rows
-from fundlake.operators.reconcile import all_price_matches
+from fundlake.operators.reconcile import DIFF, all_price_matches
 from fundlake.schema import WIDE_MONEY
 from fundlake.sources.tables import MarketData
 
@@ -84,7 +84,7 @@ def recon_stream(holdings: DataFrame, market: MarketData) -> DataFrame:
     return pairs.groupBy("financial_type", "fund_nm", "file_dt").agg(
         F.sum("price").cast(WIDE_MONEY).alias("instrument_price"),
         F.sum("reference_price").alias("reference_price"),
-        F.sum("row_diff").alias("price_diff"),
+        F.sum(F.col("row_diff").cast(DIFF)).cast("double").alias("price_diff"),
     )
 
 

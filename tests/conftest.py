@@ -51,6 +51,8 @@ def _norm(v, digits=6):
     if isinstance(v, float):
         if math.isnan(v):
             return (1, "nan")
+        if abs(v) < 1e-9:
+            return (1, 0.0)
         return (1, float(f"{v:.{digits}g}"))
     if isinstance(v, Decimal):
         return (1, Decimal(v).normalize())
