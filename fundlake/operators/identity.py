@@ -61,9 +61,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     sym = _both_ways(current)
-    return sym.groupBy("u").agg(F.min("v").alias("m")).select(
+    labels = sym.groupBy("u").agg(F.min("v").alias("m")).select(
         F.col("u").alias("node"), F.least("u", "m").alias("label")
     )
+    nodes = edges.select(F.col("u").alias("node")).unionByName(edges.select(F.col("v").alias("node"))).distinct()
+    return nodes.join(labels, "node", "left").select(
+        "node", F.coalesce(F.col("label"), F.col("node")).alias("label")
+    )
 
 
 def security_identity_resolution(holdings: DataFrame) -> DataFrame:
