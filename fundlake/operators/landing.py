@@ -122,15 +122,17 @@ def parsed_files(landing: DataFrame) -> DataFrame:
         "modified_at",
         "content",
     ).where(F.col("file_nm").endswith(".csv"))
-    return (
-        named.select(
-            "*",
-            manifest_columns(F.col("file_nm")).alias("m"),
+    # The parse runs inside a one-row generator: a generator's output is an
+    # optimisation barrier, so filters on checks derived from ``records``
+    # cannot be rewritten into copies of the (regex-heavy) parse itself.
+    parsed = named.select(
+        "*",
+        F.inline(F.array(F.struct(
             parse_csv_text(F.col("content")).alias("records"),
-        )
-        .select("*", "m.fund_nm", "m.raw_date", "m.file_dt", "m.rule")
-        .drop("m")
+            manifest_columns(F.col("file_nm")).alias("m"),
+        ))),
     )
+    return parsed.select("*", "m.fund_nm", "m.raw_date", "m.file_dt", "m.rule").drop("m")
 
 
 def statement_raw_staging(parsed: DataFrame) -> DataFrame:
