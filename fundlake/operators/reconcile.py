@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fundlake.functions.dates import month_label
+from fundlake.functions.dates import month_index, month_label
 from fundlake.functions.numbers import rounded_diff
 from fundlake.operators.quotes import bond_month_end_quotes, equity_month_end_quotes
 from fundlake.schema import EQUITIES, GOVERNMENT_BOND, WIDE_MONEY
@@ -101,26 +101,59 @@ def bond_price_recon(holdings: DataFrame, market: MarketData) -> DataFrame:
     return summarise_matches(bond_holdings_price_match(holdings, quotes), GOVERNMENT_BOND)
 
 
-def price_reconciliation(holdings: DataFrame, market: MarketData) -> DataFrame:
-    """Equity and bond reconciliation in one relation.
+def _period_key(asset_class, d):
+    """Join period: the day for equities, the calendar month for bonds (as integers)."""
+    return F.when(asset_class == EQUITIES, F.datediff(d, F.lit("1970-01-01"))).otherwise(month_index(d))
 
-    The halves carry different asset-class labels, so a plain union never
-    duplicates a row and needs no distinct.
-    """
-    return equity_price_recon(holdings, market).unionByName(bond_price_recon(holdings, market))
+
+def reference_quotes(market: MarketData) -> DataFrame:
+    """Month-end quotes of both asset classes keyed by (financial_type, symbol, security_name, period)."""
+    eq = equity_month_end_quotes(market.equity_reference, market.equity_prices).select(
+        F.lit(EQUITIES).alias("financial_type"), "symbol", "security_name",
+        F.datediff("price_date", F.lit("1970-01-01")).alias("period"),
+        F.col("reference_price").cast("double").alias("reference_price"),
+    )
+    bd = bond_month_end_quotes(market.bond_reference, market.bond_prices).select(
+        F.lit(GOVERNMENT_BOND).alias("financial_type"), F.col("isin").alias("symbol"), "security_name",
+        month_index(F.col("price_date")).alias("period"),
+        F.col("reference_price").cast("double").alias("reference_price"),
+    )
+    return eq.unionByName(bd).withColumn("_quoted", F.lit(True))
 
 
 def all_price_matches(holdings: DataFrame, market: MarketData, keep: list[str] | None = None) -> DataFrame:
-    """Row-level matches of both asset classes, tagged with ``financial_type``."""
-    eq_quotes = equity_month_end_quotes(market.equity_reference, market.equity_prices)
-    bd_quotes = bond_month_end_quotes(market.bond_reference, market.bond_prices)
-    eq = equity_holdings_price_match(holdings, eq_quotes, keep).withColumn(
-        "financial_type", F.lit(EQUITIES)
+    """Row-level matches of equities and government bonds in one pass over holdings.
+
+    Both asset classes go through a single left join against the union of
+    their quotes, keyed by asset class, symbol, name and period (statement
+    day for equities, statement month for bonds); unpaired bonds are then
+    dropped while unpaired equities stay with a NULL reference price.  The
+    holdings table is scanned once.
+    """
+    extra = keep or []
+    ft = F.col("financial_type")
+    h = holdings.where(ft.isin(EQUITIES, GOVERNMENT_BOND)).select(
+        "financial_type", *_MATCH_COLUMNS, *extra, _period_key(ft, F.col("file_dt")).alias("period")
     )
-    bd = bond_holdings_price_match(holdings, bd_quotes, keep).withColumn(
-        "financial_type", F.lit(GOVERNMENT_BOND)
+    m = h.join(reference_quotes(market), ["financial_type", "symbol", "security_name", "period"], "left")
+    return m.where((ft == EQUITIES) | F.col("_quoted")).select(
+        "financial_type", *_MATCH_COLUMNS, *extra, "reference_price",
+        rounded_diff(F.col("price"), F.col("reference_price")).alias("row_diff"),
     )
-    return eq.unionByName(bd)
+
+
+def summarise_by_class(matches: DataFrame) -> DataFrame:
+    """Reconciliation sums per asset class, fund and statement date."""
+    return matches.groupBy("financial_type", "fund_nm", "file_dt").agg(
+        F.sum("price").cast(WIDE_MONEY).alias("instrument_price"),
+        F.sum("reference_price").alias("reference_price"),
+        F.sum(F.col("row_diff").cast(DIFF)).cast("double").alias("price_diff"),
+    )
+
+
+def price_reconciliation(holdings: DataFrame, market: MarketData) -> DataFrame:
+    """Equity and bond reconciliation in one relation, from one scan of holdings."""
+    return summarise_by_class(all_price_matches(holdings, market))
 
 
 def price_breaks(holdings: DataFrame, market: MarketData, tol: float = 0.001) -> DataFrame:
@@ -175,37 +208,28 @@ def fund_holdings_valuation(holdings: DataFrame, market: MarketData) -> DataFram
 def unpriced_holdings(holdings: DataFrame, market: MarketData) -> DataFrame:
     """Equity and bond holdings that get no reference price, with the first reason.
 
-    Reasons: no_symbol, not_in_master, name_mismatch, no_quote.  The master
-    checks are semi joins against the distinct master keys.
+    Reasons: no_symbol, not_in_master, name_mismatch, no_quote.  One anti
+    join against the distinct quote keys finds the unpriced rows; one join
+    against the masters' name lists per symbol (bounded by the master rows
+    of a symbol) gives the reason.
     """
-    eq_quotes = equity_month_end_quotes(market.equity_reference, market.equity_prices)
-    bd_quotes = bond_month_end_quotes(market.bond_reference, market.bond_prices)
     cols = ["financial_type", "fund_nm", "file_dt", "symbol", "security_name"]
-
-    eq_h = holdings.where(F.col("financial_type") == EQUITIES).select(*cols)
-    eq_keys = eq_quotes.select("symbol", "security_name", F.col("price_date").alias("file_dt")).distinct()
-    eq_unpriced = eq_h.join(eq_keys, ["symbol", "security_name", "file_dt"], "left_anti")
-    eq_master = market.equity_reference.select(F.col("SYMBOL").alias("m_symbol"), F.col("SECURITY_NAME").alias("m_name"))
-
-    bd_h = holdings.where(F.col("financial_type") == GOVERNMENT_BOND).select(
-        *cols, month_label(F.col("file_dt")).alias("month")
-    )
-    bd_keys = bd_quotes.select(F.col("isin").alias("symbol"), "security_name", "month").distinct()
-    bd_unpriced = bd_h.join(bd_keys, ["symbol", "security_name", "month"], "left_anti").drop("month")
-    bd_master = market.bond_reference.select(F.col("ISIN").alias("m_symbol"), F.col("SECURITY_NAME").alias("m_name"))
-
-    def with_reason(rows: DataFrame, master: DataFrame) -> DataFrame:
-        symbols = master.select(F.col("m_symbol").alias("symbol")).distinct().withColumn("in_master", F.lit(True))
-        names = master.select(
-            F.col("m_symbol").alias("symbol"), F.col("m_name").alias("security_name")
-        ).distinct().withColumn("name_known", F.lit(True))
-        r = rows.join(symbols, "symbol", "left").join(names, ["symbol", "security_name"], "left")
-        reason = (
-            F.when(F.col("symbol").isNull() | F.col("security_name").isNull(), "no_symbol")
-            .when(F.col("in_master").isNull(), "not_in_master")
-            .when(F.col("name_known").isNull(), "name_mismatch")
-            .otherwise("no_quote")
-        )
-        return r.select(*cols, reason.alias("reason"))
-
-    return with_reason(eq_unpriced, eq_master).unionByName(with_reason(bd_unpriced, bd_master))
+    ft = F.col("financial_type")
+    h = holdings.where(ft.isin(EQUITIES, GOVERNMENT_BOND)).select(
+        *cols, _period_key(ft, F.col("file_dt")).alias("period")
+    )
+    keys = reference_quotes(market).select("financial_type", "symbol", "security_name", "period").distinct()
+    unpriced = h.join(keys, ["financial_type", "symbol", "security_name", "period"], "left_anti")
+    masters = market.equity_reference.select(
+        F.lit(EQUITIES).alias("financial_type"), F.col("SYMBOL").alias("symbol"), F.col("SECURITY_NAME").alias("name")
+    ).unionByName(market.bond_reference.select(
+        F.lit(GOVERNMENT_BOND).alias("financial_type"), F.col("ISIN").alias("symbol"), F.col("SECURITY_NAME").alias("name")
+    )).groupBy("financial_type", "symbol").agg(F.collect_set("name").alias("names"))
+    r = unpriced.join(masters, ["financial_type", "symbol"], "left")
+    reason = (
+        F.when(F.col("symbol").isNull() | F.col("security_name").isNull(), "no_symbol")
+        .when(F.col("names").isNull(), "not_in_master")
+        .when(~F.array_contains("names", F.col("security_name")), "name_mismatch")
+        .otherwise("no_quote")
+    )
+    return r.select(*cols, reason.alias("reason"))
