@@ -11,7 +11,7 @@ pair in an aggregate with map-side combine.  The result is exact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.functions.dates import month_label
@@ -23,8 +23,13 @@ def fund_overlap_similarity(holdings: DataFrame, min_jaccard: float = 0.1, block
         holdings.where((F.col("financial_type") == EQUITIES) & F.col("symbol").isNotNull())
         .select(month_label(F.col("file_dt")).alias("month"), "fund_nm", "symbol")
         .distinct()
+        .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("month", "fund_nm")))
+        # the memberships feed several branches below; a reliable checkpoint
+        # reads the holdings once and cuts the lineage
+        .checkpoint()
     )
-    sizes = members.groupBy("month", "fund_nm").agg(F.count(F.lit(1)).alias("n"))
+    sizes = members.select("month", "fund_nm", "n").distinct()
+    # one row per calendar month: a size bound that does not grow with the data
     blocks = sizes.groupBy("month").agg(
         F.greatest(F.ceil(F.count(F.lit(1)) / F.lit(block_size)), F.lit(1)).cast("int").alias("nb")
     )

@@ -85,15 +85,18 @@ def fund_name_variants(holdings: DataFrame) -> DataFrame:
 
 
 def missing_statements(holdings: DataFrame) -> DataFrame:
-    """Months strictly between a fund's first and last reported months with no statement."""
-    months = holdings.select("fund_nm", month_index(F.col("file_dt")).alias("m")).distinct()
-    spans = months.groupBy("fund_nm").agg(F.min("m").alias("lo"), F.max("m").alias("hi"))
-    gaps = spans.where(F.col("hi") - F.col("lo") >= 2).select(
-        "fund_nm", F.explode(F.sequence(F.col("lo") + 1, F.col("hi") - 1)).alias("m")
-    )
-    return gaps.join(months, ["fund_nm", "m"], "left_anti").select(
-        "fund_nm", label_of_month_index(F.col("m")).alias("month")
+    """Months strictly between a fund's first and last reported months with no statement.
+
+    One aggregate per fund collects its reported month numbers (bounded by
+    the calendar, not by rows); the gaps are the months of the span that
+    are not in that set.
+    """
+    months = holdings.groupBy("fund_nm").agg(
+        F.array_distinct(F.collect_set(month_index(F.col("file_dt")))).alias("ms")
     )
+    span = F.sequence(F.array_min("ms"), F.array_max("ms"))
+    gaps = months.select("fund_nm", F.explode(F.array_except(span, F.col("ms"))).alias("m"))
+    return gaps.select("fund_nm", label_of_month_index(F.col("m")).alias("month"))
 
 
 def _held_codes(holdings: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from fundlake.operators.performance import best_fund_report
 from fundlake.operators.reconcile import price_reconciliation
 from fundlake.plans.warehouse import Warehouse, new_warehouse, warehouse_with_holdings
 from fundlake.schema import (
+    WIDE_MONEY,
     BEST_FUND_REPORT_COLUMNS,
     BEST_FUND_VIEW,
     HOLDINGS_COLUMNS,
@@ -92,17 +93,30 @@ def monthly_reporting_run(landing: DataFrame, market: MarketData, wh: Warehouse)
 
 
 def recon_change_after_load(holdings: DataFrame, new_rows: DataFrame, market: MarketData) -> DataFrame:
-    """Reconciliation rows that a load adds ('new') or changes ('changed')."""
-    before = price_reconciliation(holdings, market)
-    after = price_reconciliation(holdings.unionByName(new_rows.select(*HOLDINGS_COLUMNS)), market)
+    """Reconciliation rows that a load adds ('new') or changes ('changed').
+
+    Current and incoming rows go through one match and one aggregate, which
+    sums every pair for the after view and only the current rows' pairs for
+    the before view; a group with no current pair is new.
+    """
+    from fundlake.operators.reconcile import DIFF, all_price_matches
+
+    tagged = holdings.select(*HOLDINGS_COLUMNS).withColumn("_old", F.lit(True)).unionByName(
+        new_rows.select(*HOLDINGS_COLUMNS).withColumn("_old", F.lit(False))
+    )
+    m = all_price_matches(tagged, market, keep=["_old"])
+    old = F.col("_old")
+    diff = F.col("row_diff").cast(DIFF)
     key = ["financial_type", "fund_nm", "file_dt"]
-    b = before.select(
-        *key,
-        F.col("instrument_price").alias("before_instrument_price"),
-        F.col("reference_price").alias("before_reference_price"),
-        F.col("price_diff").alias("before_price_diff"),
+    sums = m.groupBy(*key).agg(
+        F.sum("price").cast(WIDE_MONEY).alias("after_instrument_price"),
+        F.sum("reference_price").alias("after_reference_price"),
+        F.sum(diff).cast("double").alias("after_price_diff"),
+        F.sum(F.when(old, F.col("price"))).cast(WIDE_MONEY).alias("before_instrument_price"),
+        F.sum(F.when(old, F.col("reference_price"))).alias("before_reference_price"),
+        F.sum(F.when(old, diff)).cast("double").alias("before_price_diff"),
+        F.max(old.cast("int")).alias("in_before"),
     )
-    j = after.join(b, key, "left")
 
     def same_double(x, y):
         return (x.isNull() & y.isNull()) | (
@@ -111,25 +125,19 @@ def recon_change_after_load(holdings: DataFrame, new_rows: DataFrame, market: Ma
         )
 
     unchanged = (
-        F.col("instrument_price").eqNullSafe(F.col("before_instrument_price"))
-        & same_double(F.col("reference_price"), F.col("before_reference_price"))
-        & same_double(F.col("price_diff"), F.col("before_price_diff"))
-    )
-    status = (
-        F.when(F.col("before_instrument_price").isNull() & F.col("before_reference_price").isNull()
-               & F.col("before_price_diff").isNull() & ~F.col("_in_before"), "new")
-        .when(~unchanged, "changed")
-    )
-    j = j.join(b.select(*key).withColumn("_in_before", F.lit(True)), key, "left").fillna(
-        {"_in_before": False}
+        F.col("after_instrument_price").eqNullSafe(F.col("before_instrument_price"))
+        & same_double(F.col("after_reference_price"), F.col("before_reference_price"))
+        & same_double(F.col("after_price_diff"), F.col("before_price_diff"))
     )
-    return j.select(
+    status = F.when(F.col("in_before") == 0, "new").when(~unchanged, "changed")
+    new_group = F.col("in_before") == 0
+    return sums.select(
         *key,
         status.alias("status"),
-        "before_instrument_price",
-        "before_price_diff",
-        F.col("instrument_price").alias("after_instrument_price"),
-        F.col("price_diff").alias("after_price_diff"),
+        F.when(~new_group, F.col("before_instrument_price")).alias("before_instrument_price"),
+        F.when(~new_group, F.col("before_price_diff")).alias("before_price_diff"),
+        "after_instrument_price",
+        "after_price_diff",
     ).where(F.col("status").isNotNull())
 
 

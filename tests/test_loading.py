@@ -152,3 +152,28 @@ def test_dedup_keeps_lots_listed_twice(spark):
     assert got == [("A.csv", "X"), ("A.csv", "X"), ("A.csv", "Y"), ("B.csv", "X"), ("B.csv", "Y")]
     again = holdings_dedup(holdings_dedup(h))
     assert sorted((r.file_nm, r.symbol) for r in again.collect()) == got
+
+
+def test_recon_change_matches_two_full_reconciliations(spark):
+    from fundlake.operators import reconcile as rc
+
+    folder = sf_dir("0.001").replace("sf0.001", "odd")
+    h, m = t.holdings(spark, folder), t.market_data(spark, folder)
+    new = L.statement_rows(L.file_checks(L.parsed_files(t.statement_files(spark, folder))))
+    got = {(r.financial_type, r.fund_nm, r.file_dt): (r.status, r.before_instrument_price, r.after_instrument_price)
+           for r in LD.recon_change_after_load(h, new, m).collect()}
+    before = {(r.financial_type, r.fund_nm, r.file_dt): r for r in rc.price_reconciliation(h, m).collect()}
+    after = {(r.financial_type, r.fund_nm, r.file_dt): r for r in rc.price_reconciliation(h.unionByName(new), m).collect()}
+
+    def close(a, b):
+        return (a is None and b is None) or (a is not None and b is not None and abs(a - b) <= 1e-9 * max(abs(a), abs(b)))
+
+    expected = {}
+    for k, a in after.items():
+        b = before.get(k)
+        if b is None:
+            expected[k] = ("new", None, a.instrument_price)
+        elif not (a.instrument_price == b.instrument_price and close(a.reference_price, b.reference_price)
+                  and close(a.price_diff, b.price_diff)):
+            expected[k] = ("changed", b.instrument_price, a.instrument_price)
+    assert got == expected
