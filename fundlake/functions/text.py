@@ -3,9 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Letters whose Unicode case fold is not their lower-case form:
-# sharp s (both cases) folds to "ss", final sigma folds to sigma.
-_FOLD_EXTRA = [("ß", "ss"), ("ẞ", "ss"), ("ς", "σ")]
+# Characters whose Unicode case fold differs from their lower-case form:
+# sharp s (both cases), final sigma, micro sign, long s, the ypogegrammeni
+# and the Latin ligatures.
+_FOLD_EXTRA = [
+    ("ß", "ss"), ("ẞ", "ss"), ("ς", "σ"), ("µ", "μ"), ("ſ", "s"), ("ͅ", "ι"),
+    ("ﬀ", "ff"), ("ﬁ", "fi"), ("ﬂ", "fl"), ("ﬃ", "ffi"), ("ﬄ", "ffl"), ("ﬅ", "st"), ("ﬆ", "st"),
+]
 
 
 def casefold(c: Column) -> Column:
@@ -17,8 +21,8 @@ def casefold(c: Column) -> Column:
 
 
 def squash_spaces(c: Column) -> Column:
-    """Trim white space at both ends and turn inner runs into one space."""
-    return F.regexp_replace(F.regexp_replace(c, r"^\s+|\s+$", ""), r"\s+", " ")
+    """Trim Unicode white space at both ends and turn inner runs into one space."""
+    return F.regexp_replace(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""), r"(?U)\s+", " ")
 
 
 def loose_key(c: Column) -> Column:

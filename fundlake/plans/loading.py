@@ -76,7 +76,7 @@ def publish_reports(holdings: DataFrame, market: MarketData) -> tuple[DataFrame,
 def export_reports(spark: SparkSession, reports_path: str) -> None:
     """Export both published reports as CSV, replacing earlier exports."""
     export.export_csv(spark.table(RECON_VIEW), f"{reports_path}/recon_report")
-    export.export_csv(spark.table(BEST_FUND_VIEW), f"{reports_path}/best_fund_report")
+    export.export_csv(spark.table(BEST_FUND_VIEW), f"{reports_path}/best_fund_report", ordered=True)
 
 
 def monthly_reporting_run(landing: DataFrame, market: MarketData, wh: Warehouse) -> DataFrame:

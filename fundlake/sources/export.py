@@ -20,17 +20,20 @@ def _as_text(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def export_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
+def export_csv(df: DataFrame, path: str, single_file: bool = True, ordered: bool = False) -> None:
     """Write a report as CSV with a header, replacing any earlier export at ``path``.
 
     Text is quoted only when it holds a comma, quote or line break (quotes
     doubled), NULL is an empty field and no white space is trimmed.  Reports
     hold one row per fund and date, so one output file is the default; pass
-    ``single_file=False`` to keep the report's own partitioning.
+    ``single_file=False`` to keep the report's own partitioning.  An
+    ``ordered`` report is merged into one file in its sort order; otherwise
+    the rows are moved to the single writer by a shuffle, so the stages that
+    compute the report keep their parallelism.
     """
     out = _as_text(df)
     if single_file:
-        out = out.coalesce(1)
+        out = out.coalesce(1) if ordered else out.repartition(1)
     (
         out.write.mode("overwrite")
         .option("header", True)
