@@ -462,3 +462,17 @@ SELECT file_path, file_nm, fund_nm,
   CAST(rule AS INTEGER) AS rule
 FROM g
 """
+
+FUND_CONCENTRATION_SQL = """
+WITH p AS (
+  SELECT fund_nm, file_dt, symbol, sum(market_value) AS mv FROM holdings
+  WHERE financial_type = 'Equities' GROUP BY 1, 2, 3 HAVING sum(market_value) IS NOT NULL),
+r AS (
+  SELECT *, sum(mv) OVER (PARTITION BY fund_nm, file_dt) AS total,
+         row_number() OVER (PARTITION BY fund_nm, file_dt ORDER BY mv DESC, symbol ASC NULLS LAST) AS pos_rank
+  FROM p),
+w AS (SELECT *, CASE WHEN total <> 0 THEN CAST(mv AS DOUBLE) / CAST(total AS DOUBLE) END AS w FROM r)
+SELECT fund_nm, file_dt, count(*) AS n_positions, CAST(max(total) AS DECIMAL(38,10)) AS equity_value,
+       sum(CASE WHEN pos_rank <= 5 THEN w END) AS top_share, sum(w * w) AS hhi
+FROM w GROUP BY 1, 2
+"""

@@ -247,3 +247,7 @@ def run_fund_overlap_similarity(spark: SparkSession, folder: str) -> DataFrame:
     from fundlake.operators.overlap import fund_overlap_similarity
 
     return fund_overlap_similarity(t.holdings(spark, folder))
+
+
+def run_fund_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    return ex.fund_concentration(t.holdings(spark, folder))

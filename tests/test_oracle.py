@@ -46,6 +46,7 @@ CASES = [
     (R.run_fund_currency_exposure, S.FUND_CURRENCY_EXPOSURE_SQL),
     (R.run_position_changes, S.POSITION_CHANGES_SQL),
     (R.run_fund_turnover, S.FUND_TURNOVER_SQL),
+    (R.run_fund_concentration, S.FUND_CONCENTRATION_SQL),
     (R.run_fund_overlap_similarity, S.FUND_OVERLAP_SIMILARITY_SQL),
     (LD.run_file_discovery, S.FILE_DISCOVERY_SQL),
     (LD.run_file_manifest, S.FILE_MANIFEST_SQL),
