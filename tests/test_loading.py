@@ -177,3 +177,24 @@ def test_recon_change_matches_two_full_reconciliations(spark):
                   and close(a.price_diff, b.price_diff)):
             expected[k] = ("changed", b.instrument_price, a.instrument_price)
     assert got == expected
+
+
+def test_csv_export_quoting_and_numbers(spark):
+    from decimal import Decimal
+    import glob
+    import tempfile
+
+    # made-up report text with a comma, quotes, a line break and padding
+    df = spark.createDataFrame(
+        [("a,b", Decimal(1)), ('say "hi"', Decimal("-2.5")), ("line\nbreak", Decimal(0)),
+         (" lead ", None), (None, Decimal(6))],
+        "t string, n decimal(38,10)",
+    )
+    out = tempfile.mkdtemp(prefix="export-") + "/report"
+    export.export_csv(df, out, ordered=True)
+    text = open(glob.glob(out + "/*.csv")[0], encoding="utf-8").read()
+    assert text == ('t,n\n"a,b",1.0000000000\n"say ""hi""",-2.5000000000\n'
+                    '"line\nbreak",0.0000000000\n lead ,\n,6.0000000000\n')
+    back = [tuple(r) for r in export.read_exported_csv(spark, out, ["t", "n"]).collect()]
+    assert back == [("a,b", "1.0000000000"), ('say "hi"', "-2.5000000000"), ("line\nbreak", "0.0000000000"),
+                    (" lead ", None), (None, "6.0000000000")]
