@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,6 +42,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        # a single-machine session: its own machine is the whole cluster
+        folder = tempfile.mkdtemp(prefix="fundlake-checkpoints-")
+        spark.sparkContext.setCheckpointDir(folder)
+        return checkpoint_dir(spark)
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
     )
