@@ -4,6 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# The fixed schema of Spark's binaryFile source.
+BINARY_FILE_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType(), False),
+    T.StructField("modificationTime", T.TimestampType(), False),
+    T.StructField("length", T.LongType(), False),
+    T.StructField("content", T.BinaryType(), True),
+])
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -15,9 +24,24 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     statements should be listed by the storage system and passed as a
     table of the same shape instead.
     """
-    raw = spark.read.format("binaryFile").load(folder)
+    return _landing_columns(spark.read.format("binaryFile").load(folder))
+
+
+def _landing_columns(raw: DataFrame) -> DataFrame:
     return raw.select(
         F.regexp_replace(F.col("path"), r"^file:", "").alias("file_path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         F.decode(F.col("content"), "UTF-8").alias("content"),
     )
+
+
+def read_landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The landing folder as a stream: each new file arrives once, oldest first.
+
+    The file source tracks the files it has seen in its checkpoint, so a
+    restarted query neither skips nor repeats a file.
+    """
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("latestFirst", False)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return _landing_columns(reader.load(folder))
