@@ -22,7 +22,6 @@ RECORD_PATTERN = _BODY + r"*+(?:\r?\n)|" + _BODY + r"++\z"
 # A field followed by the comma that ends it (a comma is appended to the record).
 FIELD_PATTERN = r'((?:"[^"]*+")++|[^,]*+),'
 _TERMINATOR = r"\r?\n\z"
-_QUOTED = r'(?s)^"(.*)"$'
 
 
 def split_records(text: Column) -> Column:
@@ -33,16 +32,21 @@ def split_records(text: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """Remove enclosing double quotes and turn doubled quotes into one."""
-    return F.when(
-        field.rlike(_QUOTED),
-        F.replace(F.regexp_extract(field, _QUOTED, 1), F.lit('""'), F.lit('"')),
-    ).otherwise(field)
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    inner = F.substring(field, F.lit(2), F.length(field) - 2)
+    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def split_fields(record: Column) -> Column:
-    """array<string>: the unquoted fields of one record."""
-    raw = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(FIELD_PATTERN), 1)
-    return F.transform(raw, unquote)
+    """array<string>: the unquoted fields of one record.
+
+    Records without a double quote, the common case, take a plain split on
+    commas; the others are tokenised field by field.
+    """
+    quoted = F.transform(
+        F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(FIELD_PATTERN), 1), unquote
+    )
+    return F.when(F.contains(record, F.lit('"')), quoted).otherwise(F.split(record, ",", -1))
 
 
 def parse_csv_text(text: Column) -> Column:
