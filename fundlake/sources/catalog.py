@@ -34,9 +34,19 @@ def register_existing_table(spark: SparkSession, table: str, path: str) -> DataF
     return spark.table(table)
 
 
+# Order of rows inside each written file: the partition column first (the
+# writer needs it), then the columns the reports filter and join on, so the
+# Parquet row-group statistics let asset-class and symbol filters skip data.
+WRITE_ORDER = ["file_dt", "financial_type", "symbol"]
+
+
 def append_holdings(rows: DataFrame, table: str) -> None:
-    """Append rows to the holdings table (no deduplication), one folder per file_dt."""
-    rows.select(*HOLDINGS_COLUMNS).write.insertInto(table, overwrite=False)
+    """Append rows to the holdings table (no deduplication), one folder per file_dt.
+
+    Each task sorts its own rows (no shuffle) by date, asset class and
+    symbol before writing.
+    """
+    rows.select(*HOLDINGS_COLUMNS).sortWithinPartitions(*WRITE_ORDER).write.insertInto(table, overwrite=False)
     rows.sparkSession.catalog.refreshTable(table)
 
 
