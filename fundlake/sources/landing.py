@@ -45,3 +45,35 @@ def read_landing_stream(spark: SparkSession, folder: str, max_files_per_trigger:
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return _landing_columns(reader.load(folder))
+
+
+def read_statement_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Statement records of a folder through Spark's CSV reader, for files too large to hold whole.
+
+    Splits large files across tasks instead of reading each file into one
+    row.  Header lines are dropped, fields 1-8 are read as text by position
+    (quoted commas and line breaks handled, ``""`` as an escaped quote) and
+    every record carries ``file_nm``, the decoded base name of its file.
+    Width and number checks still belong to the per-file path; use this
+    reader for folders that have passed them.
+    """
+    from fundlake.schema import STATEMENT_COLUMNS
+
+    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in STATEMENT_COLUMNS])
+    rows = (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("pathGlobFilter", "*.csv")
+        .csv(folder)
+    )
+    # file names in the metadata column are URL-encoded; keep '+' literal
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    # multi-line parsing ends records at LF, so CRLF files leave a CR on the last field
+    last = STATEMENT_COLUMNS[-1]
+    cols = [F.regexp_replace(F.col(c), "\r$", "").alias(c) if c == last else F.col(c) for c in STATEMENT_COLUMNS]
+    return rows.select(*cols, name.alias("file_nm"))

@@ -44,3 +44,22 @@ def test_streamed_folder_loads_each_file_once(spark):
     assert sorted((r.file_nm, r.symbol) for r in loaded.collect()) == [
         ("Elm.29-02-2024.csv", "AAA"), ("Elm.31-01-2024.csv", "AAA"), ("Elm.31-01-2024.csv", "BBB")]
     assert [r.file_nm for r in spark.read.parquet(out + "/q").collect()] == ["broken.csv"]
+
+
+def test_csv_reader_path_matches_whole_file_path(spark):
+    from fundlake.sources.landing import read_statement_csv
+
+    folder = tempfile.mkdtemp(prefix="landing-")
+    # made-up statements: a quoted comma, a quoted line break, CRLF and an escaped quote
+    write(folder, "A+B 5%.2023-03-31.csv", HEADER + 'Equities,AAA,"Alpha, Inc",1,1,1,1,1\r\nEquities,BBB,"Beta\nTwo",2,2,2,2,2\r\n')
+    write(folder, "Elm.31-01-2024.csv", HEADER + 'Equities,CCC,"say ""hi""",3,3,3,3,3')
+    via_csv = sorted(tuple(r) for r in read_statement_csv(spark, folder).collect())
+    whole = read_landing_folder(spark, folder)
+    rows = L.statement_rows(L.file_checks(L.parsed_files(whole)))
+    raw = sorted(
+        tuple(r) for r in rows.selectExpr(
+            "financial_type", "symbol", "security_name", "sedol_isin", "cast(price as int) || ''",
+            "cast(quantity as int) || ''", "cast(realised_p_l as int) || ''", "cast(market_value as int) || ''", "file_nm",
+        ).collect()
+    )
+    assert via_csv == raw
