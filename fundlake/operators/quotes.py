@@ -173,30 +173,29 @@ def daily_closes(equity_prices: DataFrame) -> DataFrame:
 def rolling_volatility(equity_prices: DataFrame, window: int = 21, periods_per_year: int = 252) -> DataFrame:
     """Annualised rolling volatility of daily returns over ``window`` returns.
 
-    The sample standard deviation of the last ``window`` returns is a
-    bounded ROWS frame per symbol, so each symbol's series streams through
-    one sorted window operator.
+    Each quoted date carries the running count of returns so far; a RANGE
+    frame over that count holds exactly the last ``window`` returns, also on
+    a date that has no return of its own (its previous close was 0).  One
+    sorted window per symbol, bounded by its trading days.
     """
     closes = daily_closes(equity_prices)
     by_date = Window.partitionBy("symbol").orderBy("price_date")
+    prev = F.lag("close").over(by_date)
     rets = closes.select(
         "symbol",
         "price_date",
-        F.when(
-            F.lag("close").over(by_date) != 0,
-            F.col("close").cast("double") / F.lag("close").over(by_date).cast("double") - 1,
-        ).alias("ret"),
-    ).where(F.col("ret").isNotNull())
-    frame = Window.partitionBy("symbol").orderBy("price_date").rowsBetween(-(window - 1), 0)
+        F.when(prev != 0, F.col("close").cast("double") / prev.cast("double") - 1).alias("ret"),
+    ).withColumn("n_ret", F.count("ret").over(by_date.rowsBetween(Window.unboundedPreceding, 0)))
+    frame = Window.partitionBy("symbol").orderBy("n_ret").rangeBetween(-(window - 1), 0)
     return (
         rets.select(
             "symbol",
             "price_date",
-            F.count("ret").over(frame).alias("n"),
-            F.stddev_samp("ret").over(frame).alias("sd"),
+            "n_ret",
+            (F.stddev_samp("ret").over(frame) * math.sqrt(periods_per_year)).alias("vol_21"),
         )
-        .where(F.col("n") >= window)
-        .select("symbol", "price_date", (F.col("sd") * math.sqrt(periods_per_year)).alias("vol_21"))
+        .where(F.col("n_ret") >= window)
+        .drop("n_ret")
     )
 
 

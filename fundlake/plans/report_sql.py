@@ -359,10 +359,11 @@ r AS (SELECT symbol, d,
         CASE WHEN lag(close) OVER (PARTITION BY symbol ORDER BY d) <> 0
              THEN CAST(close AS DOUBLE) / CAST(lag(close) OVER (PARTITION BY symbol ORDER BY d) AS DOUBLE) - 1 END AS ret
       FROM c),
-v AS (SELECT symbol, d, count(ret) OVER w AS n, stddev_samp(ret) OVER w AS sd
-      FROM (SELECT * FROM r WHERE ret IS NOT NULL) x
-      WINDOW w AS (PARTITION BY symbol ORDER BY d ROWS BETWEEN 20 PRECEDING AND CURRENT ROW))
-SELECT symbol, d AS price_date, sd * sqrt(252) AS vol_21 FROM v WHERE n >= 21
+k AS (SELECT *, count(ret) OVER (PARTITION BY symbol ORDER BY d ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n FROM r)
+SELECT a.symbol, a.d AS price_date, stddev_samp(b.ret) * sqrt(252) AS vol_21
+FROM k a JOIN k b ON a.symbol = b.symbol AND b.n BETWEEN a.n - 20 AND a.n AND b.ret IS NOT NULL
+WHERE a.n >= 21
+GROUP BY a.symbol, a.d
 """
 
 PRICE_BREAKS_SQL = f"""
