@@ -477,3 +477,16 @@ SELECT fund_nm, file_dt, count(*) AS n_positions, CAST(max(total) AS DECIMAL(38,
        sum(CASE WHEN pos_rank <= 5 THEN w END) AS top_share, sum(w * w) AS hhi
 FROM w GROUP BY 1, 2
 """
+
+HOLDINGS_ROWS_SQL = """
+SELECT financial_type, symbol, security_name, sedol_isin, price, quantity, realised_p_l,
+       market_value, fund_nm, file_nm, file_dt
+FROM holdings
+"""
+
+BEST_FUND_EXPORT_TEXT_SQL = f"""
+SELECT financial_type, CAST(file_dt AS VARCHAR) AS file_dt, fund_nm,
+       CAST(best_fund_of_month AS VARCHAR) AS best_fund_of_month,
+       CAST(cumulative_p_l AS VARCHAR) AS cumulative_p_l
+FROM ({BEST_FUND_REPORT_SQL}) r
+"""

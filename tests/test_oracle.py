@@ -51,6 +51,10 @@ CASES = [
     (LD.run_file_discovery, S.FILE_DISCOVERY_SQL),
     (LD.run_file_manifest, S.FILE_MANIFEST_SQL),
     (LD.run_holdings_dedup, S.HOLDINGS_DEDUP_SQL),
+    (LD.run_create_holdings_table, S.HOLDINGS_ROWS_SQL),
+    (LD.run_holdings_jdbc_roundtrip, S.HOLDINGS_ROWS_SQL),
+    (LD.run_publish_report_views, S.BEST_FUND_REPORT_SQL),
+    (LD.run_export_report_csv, S.BEST_FUND_EXPORT_TEXT_SQL),
 ]
 
 
