@@ -91,3 +91,24 @@ def test_width_check_and_quarantine_match_python(spark):
     got = {r.file_path: r.reason for r in L.bad_file_quarantine(L.file_checks(parsed)).collect()}
     expected = {p: reason(p.rsplit("/", 1)[-1], c) for p, c in files}
     assert got == {p: r for p, r in expected.items() if r not in (None, "skip")}
+
+
+def test_loaded_rows_match_python(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    folder, files = odd_files()
+    expected = []
+    for path, content in files:
+        name = path.rsplit("/", 1)[-1]
+        if reason(name, content) is not None:
+            continue
+        fund, _, day, _ = manifest(name)
+        for rec in parse(content)[1:]:
+            vals = [None if f in TOKENS else f for f in rec]
+            for i in range(4, 8):
+                if vals[i] is not None:
+                    vals[i] = Decimal(vals[i]).quantize(Decimal("1e-10"), rounding=ROUND_HALF_UP)
+            expected.append(tuple(vals) + (fund, name, day))
+    rows = L.statement_rows(L.file_checks(L.parsed_files(statement_files(spark, folder))))
+    got = [tuple(r) for r in rows.collect()]
+    assert sorted(map(repr, got)) == sorted(map(repr, expected))
