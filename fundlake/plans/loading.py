@@ -16,17 +16,19 @@ from pyspark.sql import functions as F
 
 from fundlake.operators import landing as L
 from fundlake.operators.performance import best_fund_report
-from fundlake.operators.reconcile import price_reconciliation
+from fundlake.operators.quality import holdings_dedup
+from fundlake.operators.reconcile import DIFF, all_price_matches, price_reconciliation
 from fundlake.plans.warehouse import Warehouse, new_warehouse, warehouse_with_holdings
 from fundlake.schema import (
-    WIDE_MONEY,
     BEST_FUND_REPORT_COLUMNS,
     BEST_FUND_VIEW,
     HOLDINGS_COLUMNS,
     RECON_VIEW,
+    WIDE_MONEY,
 )
 from fundlake.sources import catalog, export
 from fundlake.sources import tables as t
+from fundlake.sources.jdbc import holdings_jdbc_roundtrip
 from fundlake.sources.tables import MarketData
 
 
@@ -99,8 +101,6 @@ def recon_change_after_load(holdings: DataFrame, new_rows: DataFrame, market: Ma
     sums every pair for the after view and only the current rows' pairs for
     the before view; a group with no current pair is new.
     """
-    from fundlake.operators.reconcile import DIFF, all_price_matches
-
     tagged = holdings.select(*HOLDINGS_COLUMNS).withColumn("_old", F.lit(True)).unionByName(
         new_rows.select(*HOLDINGS_COLUMNS).withColumn("_old", F.lit(False))
     )
@@ -292,8 +292,6 @@ def run_export_report_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_holdings_jdbc_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Round trip through an embedded Derby database kept in the run folder."""
-    from fundlake.sources.jdbc import holdings_jdbc_roundtrip
-
     wh = new_warehouse(spark, "jdbc")
     local = wh.path("derby").removeprefix("file:")
     url = f"jdbc:derby:{local};create=true"
@@ -303,8 +301,6 @@ def run_holdings_jdbc_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_deduplicated_holdings(holdings: DataFrame, wh: Warehouse, name: str = "holdings_dedup") -> DataFrame:
     """Write holdings with repeated loads undone as a new table partitioned by file_dt."""
-    from fundlake.operators.quality import holdings_dedup
-
     table = f"{wh.database}.{name}"
     holdings_dedup(holdings).write.partitionBy("file_dt").format("parquet").option(
         "path", wh.path(name)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.operators import approx as ax
 from fundlake.operators import exposure as ex
+from fundlake.operators import identity, models, overlap
 from fundlake.operators import performance as perf
 from fundlake.operators import quality as ql
 from fundlake.operators import quotes as q
@@ -217,36 +218,26 @@ def run_approx_top_held_securities(spark: SparkSession, folder: str) -> DataFram
 # --- security identities ---------------------------------------------------
 
 def run_security_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
-    from fundlake.operators.identity import security_identity_resolution
-
-    return security_identity_resolution(t.holdings(spark, folder))
+    return identity.security_identity_resolution(t.holdings(spark, folder))
 
 
 # --- models ----------------------------------------------------------------
 
 def run_financial_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    from fundlake.operators.models import financial_type_classifier
-
-    return financial_type_classifier(t.holdings(spark, folder))
+    return models.financial_type_classifier(t.holdings(spark, folder))
 
 
 def run_price_anomaly_scoring(spark: SparkSession, folder: str) -> DataFrame:
-    from fundlake.operators.models import price_anomaly_scoring
-
     m = t.market_data(spark, folder)
-    return price_anomaly_scoring(t.holdings(spark, folder), m.equity_prices, m.bond_prices)
+    return models.price_anomaly_scoring(t.holdings(spark, folder), m.equity_prices, m.bond_prices)
 
 
 def run_fund_style_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    from fundlake.operators.models import fund_style_clusters
-
-    return fund_style_clusters(t.holdings(spark, folder), t.read_table(spark, folder, t.EQUITY_REFERENCE))
+    return models.fund_style_clusters(t.holdings(spark, folder), t.read_table(spark, folder, t.EQUITY_REFERENCE))
 
 
 def run_fund_overlap_similarity(spark: SparkSession, folder: str) -> DataFrame:
-    from fundlake.operators.overlap import fund_overlap_similarity
-
-    return fund_overlap_similarity(t.holdings(spark, folder))
+    return overlap.fund_overlap_similarity(t.holdings(spark, folder))
 
 
 def run_fund_concentration(spark: SparkSession, folder: str) -> DataFrame:
