@@ -30,9 +30,12 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _landing_columns(raw: DataFrame) -> DataFrame:
+    """file_path, modified_at (UTC wall clock, whatever the session time zone) and UTF-8 text."""
+    session_tz = raw.sparkSession.conf.get("spark.sql.session.timeZone")
+    modified = F.convert_timezone(F.lit(session_tz), F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz"))
     return raw.select(
         F.regexp_replace(F.col("path"), r"^file:", "").alias("file_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        modified.alias("modified_at"),
         F.decode(F.col("content"), "UTF-8").alias("content"),
     )
 
