@@ -253,3 +253,20 @@ def late_statement_files(checked: DataFrame, max_lag_days: int = 31) -> DataFram
         .select("file_nm", "fund_nm", "file_dt", "modified_at", lag.cast("int").alias("lag_days"))
         .where(F.col("lag_days") > max_lag_days)
     )
+
+
+def spread_files(landing: DataFrame) -> DataFrame:
+    """Spread a landing listing that arrives in fewer partitions than the cluster has cores.
+
+    Each file is parsed on its own, so a listing read as one or two
+    partitions (a single Parquet row group, say) would parse every file in
+    one task.  Hashing the rows on file_path over the default parallelism
+    adds one shuffle of the raw text only in that case; a listing that is
+    already well split is returned unchanged.
+    """
+    if landing.isStreaming:
+        return landing
+    cores = landing.sparkSession.sparkContext.defaultParallelism
+    if landing.rdd.getNumPartitions() >= cores:
+        return landing
+    return landing.repartition(cores, "file_path")

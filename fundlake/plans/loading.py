@@ -1,10 +1,10 @@
 """Loading statement files into the holdings table, and the jobs around it.
 
-A load runs in two passes over the landing folder, both per-file and free
-of shuffles: the first validates every file and writes the verdicts (the
-quarantine list and the per-file row counts), the second appends the rows
-of the files that passed.  Nothing is written to holdings before every
-file has been checked.
+A load parses and checks every landing file once, per file and in
+parallel, and stages the verdicts with the records in the run folder.  The
+quarantine list, the per-file row counts and the row append all read that
+staging table, so nothing reaches holdings before every file has been
+checked, and all three see the same snapshot of the folder.
 """
 
 from __future__ import annotations
@@ -32,39 +32,44 @@ from fundlake.sources.jdbc import holdings_jdbc_roundtrip
 from fundlake.sources.tables import MarketData
 
 
-def load_statements(landing: DataFrame, wh: Warehouse, skip_loaded: bool = False) -> DataFrame:
-    """Validate and load a landing folder into the warehouse holdings table.
+def stage_checked_files(landing: DataFrame, wh: Warehouse, run_id: str, skip_loaded: bool = False) -> DataFrame:
+    """Parse and check every landing file once and keep the result as this run's staging table.
 
-    Writes this run's file verdicts, appends the quarantine list and the
-    per-file row counts, then appends the rows of every file that passed.
-    With ``skip_loaded`` files whose name is already in holdings are left
-    out, which makes the load restartable: a rerun after a stop adds only
-    the files the stopped run did not commit.  Returns the rows this run
-    added, read back from the table.
+    The staged table holds each file's verdict and its records; the
+    quarantine list, the row counts and the row load all read it, so they
+    see the same snapshot of the landing folder and no file is parsed twice.
     """
-    spark = landing.sparkSession
-    run_id = uuid.uuid4().hex[:12]
-    checked = L.file_checks(L.parsed_files(landing))
+    checked = L.file_checks(L.parsed_files(L.spread_files(landing)))
     if skip_loaded:
         loaded = wh.holdings().select("file_nm").distinct()
         checked = checked.join(loaded, "file_nm", "left_anti")
-
-    verdict_path = wh.path(f"file_verdicts/run={run_id}")
+    path = wh.path(f"staged_files/run={run_id}")
     checked.select(
-        "file_path", "file_nm", "fund_nm", "file_dt", "modified_at", "reason",
-        F.greatest(F.size("records") - 1, F.lit(0)).cast("bigint").alias("rows_loaded"),
-    ).write.mode("error").parquet(verdict_path)
-    verdicts = spark.read.parquet(verdict_path)
+        "file_path", "file_nm", "fund_nm", "file_dt", "modified_at", "reason", "records"
+    ).write.mode("error").parquet(path)
+    return landing.sparkSession.read.parquet(path)
+
 
-    verdicts.where(F.col("reason").isNotNull()).select("file_path", "file_nm", "reason").withColumn(
+def load_statements(landing: DataFrame, wh: Warehouse, skip_loaded: bool = False) -> DataFrame:
+    """Validate and load a landing folder into the warehouse holdings table.
+
+    Stages every file's verdict and records, appends the quarantine list
+    and the per-file row counts, then appends the rows of every file that
+    passed.  With ``skip_loaded`` files whose name is already in holdings
+    are left out, which makes the load restartable: a rerun after a stop
+    adds only the files the stopped run did not commit.  Returns the rows
+    this run added, read back from the table.
+    """
+    run_id = uuid.uuid4().hex[:12]
+    staged = stage_checked_files(landing, wh, run_id, skip_loaded)
+    staged.where(F.col("reason").isNotNull()).select("file_path", "file_nm", "reason").withColumn(
         "run_id", F.lit(run_id)
     ).write.mode("append").parquet(wh.quarantine_path)
-    verdicts.where(F.col("reason").isNull()).select(
-        "file_nm", "fund_nm", "file_dt", "rows_loaded"
-    ).withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(wh.audit_path)
-
-    catalog.append_holdings(L.statement_rows(checked), wh.holdings_table)
-    added = verdicts.where(F.col("reason").isNull()).select("file_nm")
+    L.rows_per_file_audit(staged).withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(
+        wh.audit_path
+    )
+    catalog.append_holdings(L.statement_rows(staged), wh.holdings_table)
+    added = staged.where(F.col("reason").isNull()).select("file_nm")
     return wh.holdings().join(added, "file_nm", "left_semi").select(*HOLDINGS_COLUMNS)
 
 
@@ -179,7 +184,7 @@ def merge_redeliveries(landing: DataFrame, wh: Warehouse) -> DataFrame:
     """
     spark = landing.sparkSession
     run_id = uuid.uuid4().hex[:12]
-    checked = L.file_checks(L.parsed_files(landing))
+    checked = stage_checked_files(landing, wh, run_id)
     checked.where(F.col("reason").isNotNull()).select("file_path", "file_nm", "reason").withColumn(
         "run_id", F.lit(run_id)
     ).write.mode("append").parquet(wh.quarantine_path)
