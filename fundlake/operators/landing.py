@@ -5,7 +5,8 @@ A landing folder is a DataFrame with one row per file:
 ``file_path``, ``modified_at`` and ``content`` (the whole file text).  On a
 cluster it comes from a file-source scan (for example the ``binaryFile`` or
 ``wholetext`` readers); every step below is a per-row expression, so the
-folder is processed with no shuffle at all.
+folder is processed without a shuffle (``spread_files`` adds one only when
+the listing arrives in fewer partitions than the cluster has cores).
 """
 
 from __future__ import annotations
@@ -58,11 +59,17 @@ def file_discovery(landing: DataFrame) -> DataFrame:
     return named.where(F.col("file_nm").endswith(".csv"))
 
 
-def manifest_columns(file_nm: Column) -> Column:
+def manifest_columns(
+    file_nm: Column,
+    month_first_dash: list[str] = MONTH_FIRST_DASH,
+    month_first_underscore: list[str] = MONTH_FIRST_UNDERSCORE,
+) -> Column:
     """struct(fund_nm, raw_date, file_dt, rule) parsed from a statement file name.
 
     The first layout whose pattern matches wins, whatever the date's
-    validity; an impossible date gives NULL file_dt.
+    validity; an impossible date gives NULL file_dt.  Names containing one
+    of ``month_first_dash`` (layout 1) or ``month_first_underscore``
+    (layout 2) are read month first.
     """
     def grp(i: int, g: int) -> Column:
         return F.regexp_extract(file_nm, NAME_LAYOUTS[i], g)
@@ -74,8 +81,8 @@ def manifest_columns(file_nm: Column) -> Column:
         return F.substring(raw, start, length)
 
     r1, r2, r3, r4 = (grp(i, 2) for i in range(4))
-    dash_month_first = _contains_any(file_nm, MONTH_FIRST_DASH)
-    underscore_month_first = _contains_any(file_nm, MONTH_FIRST_UNDERSCORE)
+    dash_month_first = _contains_any(file_nm, month_first_dash)
+    underscore_month_first = _contains_any(file_nm, month_first_underscore)
     d1 = F.when(
         dash_month_first, ymd(piece(r1, 7, 4), piece(r1, 1, 2), piece(r1, 4, 2))
     ).otherwise(ymd(piece(r1, 7, 4), piece(r1, 4, 2), piece(r1, 1, 2)))
