@@ -191,3 +191,13 @@ def excluded_asset_class_rows(holdings: DataFrame) -> DataFrame:
         "financial_type", "n_rows", "n_funds",
         F.coalesce(folded.isin(*NEAR_MISS_CLASSES), F.lit(False)).alias("near_miss"),
     )
+
+
+def latest_fund_holdings(holdings: DataFrame) -> DataFrame:
+    """Each fund's most recent statement: all rows of its latest file_dt, repeats kept.
+
+    One small aggregate finds each fund's latest date and a semi join keeps
+    the matching rows, so no fund's history is gathered into one task.
+    """
+    latest = holdings.groupBy("fund_nm").agg(F.max("file_dt").alias("file_dt"))
+    return holdings.join(latest, ["fund_nm", "file_dt"], "left_semi").select(*HOLDINGS_COLUMNS)

@@ -490,3 +490,11 @@ SELECT financial_type, CAST(file_dt AS VARCHAR) AS file_dt, fund_nm,
        CAST(cumulative_p_l AS VARCHAR) AS cumulative_p_l
 FROM ({BEST_FUND_REPORT_SQL}) r
 """
+
+LATEST_FUND_HOLDINGS_SQL = """
+SELECT h.financial_type, h.symbol, h.security_name, h.sedol_isin, h.price, h.quantity, h.realised_p_l,
+       h.market_value, h.fund_nm, h.file_nm, h.file_dt
+FROM holdings h
+JOIN (SELECT fund_nm, max(file_dt) AS file_dt FROM holdings GROUP BY 1) l
+  ON h.fund_nm = l.fund_nm AND h.file_dt = l.file_dt
+"""

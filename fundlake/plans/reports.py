@@ -242,3 +242,7 @@ def run_fund_overlap_similarity(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_fund_concentration(spark: SparkSession, folder: str) -> DataFrame:
     return ex.fund_concentration(t.holdings(spark, folder))
+
+
+def run_latest_fund_holdings(spark: SparkSession, folder: str) -> DataFrame:
+    return ql.latest_fund_holdings(t.holdings(spark, folder))
