@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from dataclasses import dataclass
 
@@ -46,7 +47,7 @@ class Warehouse:
 def new_warehouse(spark: SparkSession, label: str) -> Warehouse:
     """A fresh warehouse for one run, under ``spark.checkpoint.dir``."""
     root = new_run_dir(spark, label)
-    database = f"fundlake_{label}_{uuid.uuid4().hex[:10]}"
+    database = f"fundlake_{re.sub(r'[^A-Za-z0-9_]', '_', label)}_{uuid.uuid4().hex[:10]}"
     catalog.ensure_database(spark, database, f"{root}/db")
     return Warehouse(spark, root, database)
 

@@ -198,3 +198,22 @@ def test_csv_export_quoting_and_numbers(spark):
     back = [tuple(r) for r in export.read_exported_csv(spark, out, ["t", "n"]).collect()]
     assert back == [("a,b", "1.0000000000"), ('say "hi"', "-2.5000000000"), ("line\nbreak", "0.0000000000"),
                     (" lead ", None), (None, "6.0000000000")]
+
+
+def test_monthly_run_twice_appends_twice(spark):
+    from fundlake.operators.reconcile import price_reconciliation
+    from fundlake.schema import RECON_VIEW
+    from tests.conftest import assert_rows_equal, spark_rows
+
+    folder = sf_dir("0.001")
+    h, m, land = t.holdings(spark, folder), t.market_data(spark, folder), t.statement_files(spark, folder)
+    wh = warehouse_with_holdings(spark, "monthly-twice", h)
+    new_rows = L.statement_rows(L.file_checks(L.parsed_files(land)))
+    first = LD.monthly_reporting_run(land, m, wh)
+    assert_rows_equal(spark_rows(first), spark_rows(price_reconciliation(h.unionByName(new_rows), m)))
+    LD.monthly_reporting_run(land, m, wh)
+    assert wh.holdings().count() == h.count() + 2 * new_rows.count()
+    assert_rows_equal(spark_rows(spark.table(RECON_VIEW)),
+                      spark_rows(price_reconciliation(h.unionByName(new_rows).unionByName(new_rows), m)))
+    exports = os.listdir(wh.reports_path.removeprefix("file:"))
+    assert sorted(exports) == ["best_fund_report", "recon_report"]
