@@ -39,3 +39,17 @@ def test_scan_reads_only_needed_columns(spark):
 def test_landing_checks_need_no_shuffle(spark):
     plan = plan_of(LD.run_bad_file_quarantine(spark, sf_dir("0.001")))
     assert "Exchange" not in plan
+
+
+SINGLE_SCAN = [
+    R.run_best_fund_report, R.run_fund_drawdown, R.run_price_reconciliation, R.run_price_breaks,
+    R.run_unpriced_holdings, R.run_fund_holdings_valuation, R.run_position_changes, R.run_fund_turnover,
+    R.run_fund_sector_exposure, R.run_missing_statements, R.run_fund_concentration, LD.run_recon_change_after_load,
+]
+
+
+@pytest.mark.parametrize("job", SINGLE_SCAN, ids=[j.__name__ for j in SINGLE_SCAN])
+def test_holdings_scanned_once(spark, job):
+    plan = plan_of(job(spark, sf_dir("0.001")))
+    scans = [line for line in plan.split("\n") if "FileScan" in line and "holdings.parquet" in line]
+    assert len(scans) == 1
