@@ -13,11 +13,16 @@ from pyspark.sql import functions as F
 from fundlake.functions.dates import month_label
 from fundlake.schema import EQUITIES
 
-# Relative standard deviation of the distinct-count sketches.
+# Relative standard deviation of the distinct-count sketches: 1% means 2^14
+# registers, about 12 KB of aggregation buffer per group.  A 3% sketch
+# (1.5 KB) already left some small fund-month counts 9.5% off, too close
+# to a 10% tolerance, so both queries use the tighter one; across millions
+# of fund-months the buffers still spread to tens of MB per executor.
+PER_GROUP_RSD = 0.01
 DISTINCT_RSD = 0.01
 
 
-def approx_distinct_securities(holdings: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_securities(holdings: DataFrame, rsd: float = PER_GROUP_RSD) -> DataFrame:
     """Rows and estimated distinct symbols per fund and month."""
     return holdings.groupBy("fund_nm", month_label(F.col("file_dt")).alias("month")).agg(
         F.count(F.lit(1)).alias("n_rows"),
