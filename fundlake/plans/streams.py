@@ -30,7 +30,7 @@ def run_streaming_month_end_quotes(spark: SparkSession, folder: str) -> DataFram
     wh = new_warehouse(spark, "stream_quotes")
     out = wh.path("equity_last_quotes")
     S.start_month_end_quotes(_stream_of(spark, folder, t.EQUITY_PRICES), out, wh.path("checkpoint")).awaitTermination()
-    return spark.read.parquet(out)
+    return S.read_published(spark, out)
 
 
 def run_streaming_price_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,14 +39,14 @@ def run_streaming_price_reconciliation(spark: SparkSession, folder: str) -> Data
     S.start_price_reconciliation(
         _stream_of(spark, folder, t.HOLDINGS), t.market_data(spark, folder), out, wh.path("checkpoint")
     ).awaitTermination()
-    return spark.read.parquet(out)
+    return S.read_published(spark, out)
 
 
 def run_streaming_best_fund(spark: SparkSession, folder: str) -> DataFrame:
     wh = new_warehouse(spark, "stream_best")
     out = wh.path("best_fund_report")
     S.start_best_fund(_stream_of(spark, folder, t.HOLDINGS), out, wh.path("checkpoint")).awaitTermination()
-    return spark.read.parquet(out).orderBy("file_dt")
+    return S.read_published(spark, out).orderBy("file_dt")
 
 
 def run_streaming_statement_ingest(spark: SparkSession, folder: str) -> DataFrame:

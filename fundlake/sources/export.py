@@ -20,8 +20,16 @@ def _as_text(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+# Export folders this application has written; only these may be replaced.
+_WRITTEN: set[tuple[str, str]] = set()
+
+
 def export_csv(df: DataFrame, path: str, single_file: bool = True, ordered: bool = False) -> None:
-    """Write a report as CSV with a header, replacing any earlier export at ``path``.
+    """Write a report as CSV with a header at ``path``.
+
+    A second export to the same path in the same application replaces the
+    first; a folder that this application did not write is never removed,
+    and exporting onto it fails instead.
 
     Text is quoted only when it holds a comma, quote or line break (quotes
     doubled), NULL is an empty field and no white space is trimmed.  Reports
@@ -34,8 +42,11 @@ def export_csv(df: DataFrame, path: str, single_file: bool = True, ordered: bool
     out = _as_text(df)
     if single_file:
         out = out.coalesce(1) if ordered else out.repartition(1)
+    key = (df.sparkSession.sparkContext.applicationId, path)
+    # replace only an export this application made; never remove anything else
+    mode = "overwrite" if key in _WRITTEN else "errorifexists"
     (
-        out.write.mode("overwrite")
+        out.write.mode(mode)
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
@@ -46,6 +57,7 @@ def export_csv(df: DataFrame, path: str, single_file: bool = True, ordered: bool
         .option("lineSep", "\n")
         .csv(path)
     )
+    _WRITTEN.add(key)
 
 
 def read_exported_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:

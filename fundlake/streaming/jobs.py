@@ -11,6 +11,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,11 +35,18 @@ def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: i
 
 def _publish_complete(result: DataFrame, output_path: str, checkpoint: str, name: str,
                       transform=None) -> StreamingQuery:
-    """Run an aggregating stream in complete mode, replacing ``output_path`` each batch."""
+    """Run an aggregating stream in complete mode, publishing each batch as a new version.
+
+    Every micro-batch writes the whole current result into its own folder
+    under ``output_path`` (named by batch number, plus a unique suffix so a
+    replayed batch never collides with a half-written attempt).  Nothing is
+    overwritten or deleted; :func:`read_published` returns the newest
+    complete version, so readers never see a partly written result.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform else batch
-        out.write.mode("overwrite").parquet(output_path)
+        out.write.mode("errorifexists").parquet(f"{output_path}/v{batch_id:012d}-{uuid.uuid4().hex[:8]}")
 
     return (
         result.writeStream.outputMode("complete")
@@ -49,6 +58,23 @@ def _publish_complete(result: DataFrame, output_path: str, checkpoint: str, name
     )
 
 
+def read_published(spark: SparkSession, output_path: str) -> DataFrame:
+    """The newest completely written version under ``output_path``."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(output_path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    versions = [
+        st.getPath().getName()
+        for st in fs.listStatus(root)
+        if st.isDirectory()
+        and st.getPath().getName().startswith("v")
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+    ]
+    if not versions:
+        raise FileNotFoundError(f"no complete version under {output_path}")
+    return spark.read.parquet(f"{output_path}/{max(versions)}")
+
+
 # --- month-end quotes --------------------------------------------------------
 
 def equity_last_quote_stream(equity_prices: DataFrame) -> DataFrame:

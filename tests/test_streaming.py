@@ -55,14 +55,14 @@ def run_in_two_goes(spark, table, n_parts, start, order_col=None):
 def test_streaming_best_fund_survives_restart(spark):
     h = t.holdings(spark, sf_dir("0.001"))
     out = run_in_two_goes(spark, h, 6, lambda s, o, c: [S.start_best_fund(s, o + "/r", c)], order_col=F.col("file_dt").desc())
-    assert_rows_equal(spark_rows(spark.read.parquet(out + "/r")), spark_rows(perf.best_fund_report(h)))
+    assert_rows_equal(spark_rows(S.read_published(spark, out + "/r")), spark_rows(perf.best_fund_report(h)))
 
 
 def test_streaming_reconciliation_survives_restart(spark):
     folder = sf_dir("0.001")
     h, m = t.holdings(spark, folder), t.market_data(spark, folder)
     out = run_in_two_goes(spark, h, 5, lambda s, o, c: [S.start_price_reconciliation(s, m, o + "/r", c)])
-    assert_rows_equal(spark_rows(spark.read.parquet(out + "/r")), spark_rows(rc.price_reconciliation(h, m)))
+    assert_rows_equal(spark_rows(S.read_published(spark, out + "/r")), spark_rows(rc.price_reconciliation(h, m)))
 
 
 def test_streaming_month_end_quotes_survives_restart(spark):
@@ -73,7 +73,7 @@ def test_streaming_month_end_quotes_survives_restart(spark):
         prices.select(F.col("SYMBOL").alias("code"), F.col("DATETIME").alias("quote_time"), F.col("PRICE").alias("price")),
         ["code"],
     )
-    got = spark.read.parquet(out + "/r")
+    got = S.read_published(spark, out + "/r")
     assert_rows_equal(spark_rows(got.select(*expected.columns)), spark_rows(expected))
 
 
