@@ -125,7 +125,6 @@ def test_statement_rows_null_tokens_and_rounding(spark):
 def test_staging_matches_brute_force_on_landing_table(spark):
     import os
 
-    from tests.conftest import sf_dir
     import duckdb
 
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
@@ -138,7 +137,6 @@ def test_staging_matches_brute_force_on_landing_table(spark):
             for i, rec in enumerate(parse(content)):
                 exp[(path, i + 1)] = (len(rec),) + tuple(rec[j] if j < len(rec) else None for j in range(8))
     assert got == exp
-    assert sf_dir("0.01")
 
 
 def test_late_files(spark):
