@@ -220,30 +220,39 @@ def _checked(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_file_discovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Files a load considers: names ending in ``.csv``, with size and modification time."""
     return L.file_discovery(t.statement_files(spark, folder))
 
 
 def run_file_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Fund, raw date text, statement date and layout number parsed from every file name (four
+    layouts, first match wins; ``Zentha``/``Orvex`` and ``Qirra`` funds write month first).
+    """
     return L.file_manifest(t.statement_files(spark, folder))
 
 
 def run_statement_raw_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """Every CSV record of every file with its width and fields 1-8 as text."""
     return L.statement_raw_staging(L.parsed_files(t.statement_files(spark, folder)))
 
 
 def run_statement_width_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Header width and the narrowest and widest data records of each file."""
     return L.statement_width_check(L.parsed_files(t.statement_files(spark, folder)))
 
 
 def run_bad_file_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Files that must not load, with the first failing check (empty, name, date, width, number)."""
     return L.bad_file_quarantine(_checked(spark, folder))
 
 
 def run_rows_per_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows each loaded file contributed (0 for header-only files)."""
     return L.rows_per_file_audit(_checked(spark, folder))
 
 
 def run_late_statement_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded files that arrived more than 31 days after their statement date."""
     return L.late_statement_files(_checked(spark, folder))
 
 
@@ -262,16 +271,23 @@ def run_resume_ingest_after_stop(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_monthly_reporting_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Ensure the table, load the folder, publish both views, export both CSVs; returns the
+    reconciliation.
+    """
     wh = warehouse_with_holdings(spark, "monthly", t.holdings(spark, folder))
     return monthly_reporting_run(t.statement_files(spark, folder), t.market_data(spark, folder), wh)
 
 
 def run_recon_change_after_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Reconciliation rows a load would add or change, before they are published."""
     rows = L.statement_rows(_checked(spark, folder))
     return recon_change_after_load(t.holdings(spark, folder), rows, t.market_data(spark, folder))
 
 
 def run_statement_redelivery_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdings after merging re-delivered and corrected files (newest delivery wins), rewritten in
+    place per date.
+    """
     wh = warehouse_with_holdings(spark, "upsert", t.holdings(spark, folder))
     return merge_redeliveries(t.statement_files(spark, folder), wh)
 
@@ -284,11 +300,13 @@ def run_create_holdings_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_publish_report_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Both reports published as views; returns the best-fund view."""
     publish_reports(t.holdings(spark, folder), t.market_data(spark, folder))
     return spark.table(BEST_FUND_VIEW)
 
 
 def run_export_report_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Both reports exported as CSV; returns the best-fund export read back as text."""
     wh = new_warehouse(spark, "export")
     publish_reports(t.holdings(spark, folder), t.market_data(spark, folder))
     export_reports(spark, wh.reports_path)
@@ -314,4 +332,5 @@ def write_deduplicated_holdings(holdings: DataFrame, wh: Warehouse, name: str =
 
 
 def run_holdings_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdings with repeated loads of a file undone, written as a new table."""
     return write_deduplicated_holdings(t.holdings(spark, folder), new_warehouse(spark, "dedup"))

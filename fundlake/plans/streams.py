@@ -27,6 +27,7 @@ def _stream_of(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def run_streaming_month_end_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Last quote of each equity per month from a stream of quotes."""
     wh = new_warehouse(spark, "stream_quotes")
     out = wh.path("equity_last_quotes")
     S.start_month_end_quotes(_stream_of(spark, folder, t.EQUITY_PRICES), out, wh.path("checkpoint")).awaitTermination()
@@ -34,6 +35,7 @@ def run_streaming_month_end_quotes(spark: SparkSession, folder: str) -> DataFram
 
 
 def run_streaming_price_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """The reconciliation kept current as holdings rows arrive."""
     wh = new_warehouse(spark, "stream_recon")
     out = wh.path("price_reconciliation")
     S.start_price_reconciliation(
@@ -43,6 +45,7 @@ def run_streaming_price_reconciliation(spark: SparkSession, folder: str) -> Data
 
 
 def run_streaming_best_fund(spark: SparkSession, folder: str) -> DataFrame:
+    """The best-fund report kept current, late rows included."""
     wh = new_warehouse(spark, "stream_best")
     out = wh.path("best_fund_report")
     S.start_best_fund(_stream_of(spark, folder, t.HOLDINGS), out, wh.path("checkpoint")).awaitTermination()
@@ -50,6 +53,7 @@ def run_streaming_best_fund(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_streaming_statement_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdings rows loaded exactly once per arriving file, through the file sink."""
     wh = new_warehouse(spark, "stream_ingest")
     rows, bad = S.start_statement_ingest(
         _stream_of(spark, folder, t.STATEMENT_FILES), wh.path("holdings"), wh.quarantine_path,
