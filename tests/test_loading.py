@@ -217,3 +217,29 @@ def test_monthly_run_twice_appends_twice(spark):
                       spark_rows(price_reconciliation(h.unionByName(new_rows).unionByName(new_rows), m)))
     exports = os.listdir(wh.reports_path.removeprefix("file:"))
     assert sorted(exports) == ["best_fund_report", "recon_report"]
+
+
+def test_redelivery_merge_matches_python_on_landing_table(spark):
+    import datetime
+    import re
+
+    folder = sf_dir("0.001").replace("sf0.001", "odd")
+    got = sorted(map(repr, map(tuple, LD.run_statement_redelivery_upsert(spark, folder).collect())))
+    held = [tuple(r) for r in t.holdings(spark, folder).collect()]
+    checked = L.file_checks(L.parsed_files(t.statement_files(spark, folder)))
+    files = [(r.file_nm, r.modified_at) for r in L.loadable_files(checked).select("file_nm", "modified_at").collect()]
+    landed = [tuple(r) for r in L.statement_rows(checked).collect()]
+
+    def key(name):
+        return re.sub(r"( corrected| \(1\))\.csv$", ".csv", name)
+
+    candidates = {}
+    for name in {r[9] for r in held}:
+        candidates.setdefault(key(name), []).append((0, datetime.datetime.min, name))
+    for name, modified in files:
+        candidates.setdefault(key(name), []).append((1, modified, name))
+    winners = [max(c) for c in candidates.values()]
+    keep_held = {w[2] for w in winners if w[0] == 0}
+    keep_landed = {w[2] for w in winners if w[0] == 1}
+    expected = [r for r in held if r[9] in keep_held] + [r for r in landed if r[9] in keep_landed]
+    assert got == sorted(map(repr, expected))
