@@ -112,3 +112,24 @@ def test_loaded_rows_match_python(spark):
     rows = L.statement_rows(L.file_checks(L.parsed_files(statement_files(spark, folder))))
     got = [tuple(r) for r in rows.collect()]
     assert sorted(map(repr, got)) == sorted(map(repr, expected))
+
+
+def test_audit_and_late_files_match_python(spark):
+    folder, _ = odd_files()
+    rows = duckdb.connect().execute(
+        f"SELECT file_path, content, modified_at FROM '{folder}/statement_files.parquet'").fetchall()
+    checked = L.file_checks(L.parsed_files(statement_files(spark, folder)))
+    audit = {r.file_nm: (r.fund_nm, r.file_dt, r.rows_loaded) for r in L.rows_per_file_audit(checked).collect()}
+    late = {r.file_nm: (r.lag_days, r.modified_at) for r in L.late_statement_files(checked).collect()}
+    exp_audit, exp_late = {}, {}
+    for path, content, modified in rows:
+        name = path.rsplit("/", 1)[-1]
+        if reason(name, content) is not None:
+            continue
+        fund, _, day, _ = manifest(name)
+        exp_audit[name] = (fund, day, max(len(parse(content)) - 1, 0))
+        lag = (modified.date() - day).days
+        if lag > 31:
+            exp_late[name] = (lag, modified)
+    assert audit == exp_audit
+    assert late == exp_late
