@@ -2,11 +2,14 @@
 
 Pairs come from a self-join of (month, symbol, fund) memberships, so a
 symbol every fund holds would put every pair of funds into one join group.
-To keep each group bounded, funds of a month are hashed into blocks of at
-most about ``block_size`` funds and each membership is sent to every block
-pair it belongs to; a join key is then (month, symbol, block pair) and
-holds at most ``block_size`` funds per side.  Common counts are summed per
-pair in an aggregate with map-side combine.  The result is exact.
+To keep each group bounded, funds of a month are hashed into blocks of
+about ``block_size`` funds and each membership is sent to every block pair
+it belongs to; a join key is then (month, symbol, block pair) and holds
+about ``block_size`` funds per side, which the sort-merge join buffers for
+one side only.  A membership is copied once per block of its month, so
+larger blocks mean less copying and a larger (still fixed) group bound.
+Common counts are summed per pair in an aggregate with map-side combine.
+The result is exact.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from fundlake.functions.dates import month_label
 from fundlake.schema import EQUITIES
 
 
-def fund_overlap_similarity(holdings: DataFrame, min_jaccard: float = 0.1, block_size: int = 256) -> DataFrame:
+def fund_overlap_similarity(holdings: DataFrame, min_jaccard: float = 0.1, block_size: int = 4096) -> DataFrame:
     members = (
         holdings.where((F.col("financial_type") == EQUITIES) & F.col("symbol").isNotNull())
         .select(month_label(F.col("file_dt")).alias("month"), "fund_nm", "symbol")

@@ -70,3 +70,13 @@ def test_matches_reference_sql(spark, job, sql, sf):
 def test_matches_reference_sql_sf001(spark, job, sql):
     folder = sf_dir("0.01")
     assert_rows_equal(spark_rows(job(spark, folder)), duck_rows(folder, sql))
+
+
+@pytest.mark.parametrize("block_size", [1, 3])
+def test_overlap_exact_for_any_block_size(spark, block_size):
+    from fundlake.operators.overlap import fund_overlap_similarity
+    from fundlake.sources.tables import holdings
+
+    folder = sf_dir("0.001")
+    got = spark_rows(fund_overlap_similarity(holdings(spark, folder), block_size=block_size))
+    assert_rows_equal(got, duck_rows(folder, S.FUND_OVERLAP_SIMILARITY_SQL))
