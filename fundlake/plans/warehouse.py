@@ -56,5 +56,12 @@ def warehouse_with_holdings(spark: SparkSession, label: str, holdings: DataFrame
     """A fresh warehouse whose holdings table starts with the given rows."""
     wh = new_warehouse(spark, label)
     catalog.create_holdings_table(spark, wh.holdings_table, f"{wh.root}/holdings")
-    catalog.append_holdings(holdings.select(*HOLDINGS_COLUMNS), wh.holdings_table)
+    rows = holdings.select(*HOLDINGS_COLUMNS)
+    cores = spark.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < cores:
+        # a table read as fewer partitions than cores (one Parquet row group)
+        # is small; spreading it by date lets each task write whole dates,
+        # one file per date folder instead of one per task and date
+        rows = rows.repartition(cores, "file_dt")
+    catalog.append_holdings(rows, wh.holdings_table)
     return wh
