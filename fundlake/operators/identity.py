@@ -74,16 +74,20 @@ def security_identity_resolution(holdings: DataFrame) -> DataFrame:
     """Every symbol and SEDOL/ISIN node with the smallest node of its group and the group size."""
     sym_node = F.concat(F.lit("symbol" + _SEP), F.col("symbol"))
     code_node = F.concat(F.lit("sedol_isin" + _SEP), F.col("sedol_isin"))
-    nodes = (
-        holdings.where(F.col("symbol").isNotNull()).select(sym_node.alias("node"))
-        .unionByName(holdings.where(F.col("sedol_isin").isNotNull()).select(code_node.alias("node")))
+    # one scan of holdings: the distinct (symbol node, code node) pairs, NULL
+    # sides kept, checkpointed because nodes and links both read them
+    pairs = (
+        holdings.where(F.col("symbol").isNotNull() | F.col("sedol_isin").isNotNull())
+        .select(sym_node.alias("u"), code_node.alias("v"))
         .distinct()
+        .checkpoint()
     )
-    links = (
-        holdings.where(F.col("symbol").isNotNull() & F.col("sedol_isin").isNotNull())
-        .select(sym_node.alias("u"), code_node.alias("v"))
+    nodes = (
+        pairs.where(F.col("u").isNotNull()).select(F.col("u").alias("node"))
+        .unionByName(pairs.where(F.col("v").isNotNull()).select(F.col("v").alias("node")))
         .distinct()
     )
+    links = pairs.where(F.col("u").isNotNull() & F.col("v").isNotNull())
     labels = connected_components(links)
     grouped = nodes.join(labels, "node", "left").select(
         "node", F.coalesce(F.col("label"), F.col("node")).alias("label")
