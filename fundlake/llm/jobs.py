@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.llm import mixing, packing, passages, simhash, toxicity
+from fundlake.llm import fingerprints, mixing, ngrams, packing, passages, quality, simhash, token_files, toxicity
+from fundlake.session import new_run_dir
 from fundlake.sources.tables import read_table
 
 
@@ -19,12 +20,23 @@ def _sha256_of_words(text: str) -> Column:
     return F.sha2(spaced.cast("binary"), 256)
 
 
+def run_edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of each document, and how like it is to an edited copy's and to the next document's."""
+    return fingerprints.compare_with_edits(_documents(spark, folder))
+
+
 def run_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words of each document, and how many go because an earlier document has the same 13 words."""
     cut = passages.remove_repeated_passages(_documents(spark, folder).select("doc_id", "text"))
     return cut.select("doc_id", "n_words", "n_removed", _sha256_of_words("kept_text").alias("kept_sha256"))
 
 
+def run_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents pass the fixed limits and lie close enough to others of their language and source."""
+    judged = quality.judge_quality(_documents(spark, folder)).withColumnRenamed("id", "doc_id")
+    return judged.select("doc_id", *quality.STATISTICS, "base_failed", "kept", "distance")
+
+
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint of each document and the group of near duplicates it belongs to."""
     groups = simhash.near_duplicate_groups(_documents(spark, folder))
@@ -36,6 +48,12 @@ def run_sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack_documents(_documents(spark, folder))
 
 
+def run_text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of each document under a bigram model learned from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return ngrams.score_texts(_documents(spark, folder), ~held_out).withColumnRenamed("id", "doc_id")
+
+
 def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of each document, learned from four fifths of the labels; the rest are held out."""
     docs, learned = _documents(spark, folder), toxicity.learned_from()
@@ -48,3 +66,11 @@ def run_source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus mixed by temperature: no document left out, no source repeated more than four times."""
     mixed = mixing.mix_sources(_documents(spark, folder), max_repeats=4)
     return mixed.select("doc_id", "source", "epoch", "mix_order")
+
+
+def run_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's token ids are in the token files, written first and read back."""
+    path = new_run_dir(spark, "token-files")
+    token_files.write_token_files(_documents(spark, folder), path)
+    read = token_files.read_token_files(spark, path)
+    return read.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
