@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.llm import fingerprints, mixing, ngrams, packing, passages, quality, simhash, token_files, toxicity
+from fundlake.llm import fingerprints, mixing, ngrams, packing, passages, quality, repeated_bytes, simhash, token_files, toxicity
 from fundlake.session import new_run_dir
 from fundlake.sources.tables import read_table
 
@@ -54,6 +54,12 @@ def run_text_scores(spark: SparkSession, folder: str) -> DataFrame:
     return ngrams.score_texts(_documents(spark, folder), ~held_out).withColumnRenamed("id", "doc_id")
 
 
+def run_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of each document, and how many go because the same 100 bytes start earlier in the corpus."""
+    cut = repeated_bytes.remove_repeated_bytes(_documents(spark, folder).select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
 def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of each document, learned from four fifths of the labels; the rest are held out."""
     docs, learned = _documents(spark, folder), toxicity.learned_from()

@@ -33,15 +33,6 @@ _SPAN = "key long, mark long, span long"
 _WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
-def _sliding_minimum(x: np.ndarray, width: int) -> np.ndarray:
-    done = 1
-    while done < width:
-        step = min(done, width - done)
-        x = np.minimum(x[: len(x) - step], x[step:])
-        done += step
-    return x
-
-
 def _repeated(hashes: np.ndarray, at: np.ndarray, keys: np.ndarray, width: int) -> np.ndarray:
     """Which windows (first words ``at``, documents ``keys``) also start in a document with a smaller key."""
     found = W.span_hashes(hashes, width)[at]
@@ -69,7 +60,7 @@ def _packed(width: int, buckets: int):
     schema = pa.schema([("bucket", pa.int32()), ("strings", pa.binary()), ("key", pa.int64()), ("mark", pa.int64()), ("span", pa.int64())])
 
     def strings(words: W.Words, keys, marks, hashes, open_at) -> Iterator[tuple[int, bytes]]:
-        least = _sliding_minimum(W.span_hashes(hashes, MINIMISER_WORDS), width - MINIMISER_WORDS + 1)[open_at]
+        least = W.sliding_minimum(W.span_hashes(hashes, MINIMISER_WORDS), width - MINIMISER_WORDS + 1)[open_at]
         text = words.text[open_at]
         new = np.r_[True, (open_at[1:] != open_at[:-1] + 1) | (least[1:] != least[:-1]) | (text[1:] != text[:-1])]
         first, last = open_at[new], open_at[np.r_[new[1:], True]]

@@ -65,6 +65,28 @@ def span_hashes(values: np.ndarray, width: int) -> np.ndarray:
     return mixed((sums[width:] - sums[:-width]) * down[: len(values) - width + 1])
 
 
+def sliding_minimum(x: np.ndarray, width: int) -> np.ndarray:
+    """Smallest of every ``width`` consecutive values."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        x = np.minimum(x[: len(x) - step], x[step:])
+        done += step
+    return x
+
+
+def byte_values(data: bytes) -> np.ndarray:
+    """A fixed 64-bit value for every byte, for use in hashes of spans."""
+    return _BYTE_VALUES[np.frombuffer(data, np.uint8)]
+
+
+def hashes_between(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the values from each start to its end, the same wherever they stand."""
+    sums = _prefix_sums(values)
+    _, down = _powers_to(len(values))
+    return mixed((sums[ends] - sums[starts]) * down[starts])
+
+
 @dataclass
 class Words:
     """All words of some texts: ``data[starts[i]:ends[i]]`` is word i, of text ``text[i]``."""
@@ -79,9 +101,7 @@ class Words:
         """A 64-bit hash of every word, the same in every process."""
         if not len(self.starts):
             return np.zeros(0, np.uint64)
-        sums = _prefix_sums(_BYTE_VALUES[np.frombuffer(self.data, np.uint8)])
-        _, down = _powers_to(len(self.data))
-        return mixed((sums[self.ends] - sums[self.starts]) * down[self.starts])
+        return hashes_between(byte_values(self.data), self.starts, self.ends)
 
     def firsts(self) -> np.ndarray:
         """Index of the first word of every text."""
