@@ -19,8 +19,9 @@ _BODY = r'(?:"[^"]*+"|"[^"]*+\z|[^"\r\n]++|\r(?!\n))'
 # A record is a (possibly empty) body ended by a line break, or a non-empty
 # body ended by the end of the text.
 RECORD_PATTERN = _BODY + r"*+(?:\r?\n)|" + _BODY + r"++\z"
-# A field followed by the comma that ends it (a comma is appended to the record).
-FIELD_PATTERN = r'((?:"[^"]*+")++|[^,]*+),'
+# A field followed by the comma that ends it (a comma is appended to the record);
+# quoted spans may stand anywhere in it.
+FIELD_PATTERN = r'((?:"[^"]*+"|[^",]++)*+|[^,]*+),'
 _TERMINATOR = r"\r?\n\z"
 
 

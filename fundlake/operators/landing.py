@@ -34,7 +34,7 @@ MONTH_FIRST_UNDERSCORE = ["Qirra"]
 
 STATEMENT_WIDTH = 8
 # A plain number: optional sign, digits with an optional decimal part, at least one digit.
-PLAIN_NUMBER = r"^[+-]?[0-9]*(\.[0-9]*)?$"
+PLAIN_NUMBER = r"^[+-]?[0-9]*(\.[0-9]*)?\z"
 
 
 def _contains_any(c: Column, words: list[str]) -> Column:
@@ -179,12 +179,13 @@ def statement_width_check(parsed: DataFrame) -> DataFrame:
 
 
 def _bad_number(field: Column) -> Column:
-    ok = field.isin(*NULL_TOKENS) | (field.rlike(PLAIN_NUMBER) & field.rlike("[0-9]"))
+    fits = field.try_cast(MONEY).isNotNull()
+    ok = field.isin(*NULL_TOKENS) | (field.rlike(PLAIN_NUMBER) & field.rlike("[0-9]") & fits)
     return ~ok
 
 
 def has_bad_number(records: Column) -> Column:
-    """True when some record after the header holds a non-numeric text in fields 5-8."""
+    """True when some record after the header holds a text in fields 5-8 that is no number or too large to load."""
     return F.exists(
         _body(records),
         lambda r: F.exists(F.slice(r, 5, 4), _bad_number),

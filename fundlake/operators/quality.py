@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -154,28 +156,42 @@ def name_mismatch_report(holdings: DataFrame, equity_reference: DataFrame, bond_
     )
 
 
-def _exact_product(price, quantity):
-    """price x quantity without losing decimal places.
-
-    Narrowed operands keep the product at scale 20 inside 38 digits; values
-    too large for that fall back to Spark's default decimal product.
-    """
-    narrow = F.try_multiply(price.try_cast(T.DecimalType(19, 10)), quantity.try_cast(T.DecimalType(18, 10)))
-    return F.coalesce(narrow.cast(T.DecimalType(38, 20)), (price * quantity).cast(T.DecimalType(38, 20)))
+def _parts(amount):
+    """Integer and fractional part of a decimal(25,10), both with its sign."""
+    fraction = (amount % F.lit(1)).cast(T.DecimalType(10, 10))
+    return (amount - fraction).cast(T.DecimalType(15, 0)), fraction
 
 
 def market_value_check(holdings: DataFrame, abs_tol: float = 0.01, rel_tol: float = 0.0001) -> DataFrame:
-    """Lines whose market value differs from price x quantity beyond the tolerances."""
+    """Lines whose market value differs from price x quantity beyond the tolerances.
+
+    The exact product has up to 50 digits, more than a decimal holds, so it is
+    kept in two parts of the same sign: a multiple of 10^-10, and the product
+    of the fractions.  ``expected`` is NULL from 10^26 on; such lines always
+    differ, for no market value is that large.
+    """
     rows = holdings.where(
         F.col("price").isNotNull() & F.col("quantity").isNotNull() & F.col("market_value").isNotNull()
     )
-    product = _exact_product(F.col("price"), F.col("quantity"))
+    (p, p_rest), (q, q_rest) = _parts(F.col("price")), _parts(F.col("quantity"))
+    main = (p * q).try_cast(T.DecimalType(36, 10)) + (p * q_rest + p_rest * q)
+    rest = p_rest * q_rest
     limit = F.lit(abs_tol).cast(T.DecimalType(10, 4)) + F.lit(rel_tol).cast(T.DecimalType(10, 6)) * F.abs(
         F.col("market_value")
     )
-    return rows.where(F.abs(product - F.col("market_value")) > limit).select(
+    limit_rest = limit % F.lit(Decimal("0.0000000001"))
+    limit_main = (limit - limit_rest).cast(T.DecimalType(25, 10))
+    far = F.lit(Decimal(10**20)).cast(T.DecimalType(31, 10))
+    gap = F.greatest(-far, F.least(far, main - F.col("market_value"))).cast(T.DecimalType(31, 10))
+
+    def positive(whole, small):
+        # small lies between -2 and 2, so a larger whole decides alone
+        return F.greatest(F.lit(-9), F.least(F.lit(9), whole)).cast(T.DecimalType(22, 20)) + small > 0
+
+    differs = positive(gap - limit_main, rest - limit_rest) | positive(-gap - limit_main, -rest - limit_rest)
+    return rows.where(F.coalesce(differs, F.lit(True))).select(
         "fund_nm", "file_nm", "file_dt", "symbol", "price", "quantity", "market_value",
-        F.round(product, 10).cast(WIDE_MONEY).alias("expected"),
+        (main + F.round(rest, 10)).cast(WIDE_MONEY).alias("expected"),
     )
 
 

@@ -43,10 +43,11 @@ WRITE_ORDER = ["file_dt", "financial_type", "symbol"]
 def append_holdings(rows: DataFrame, table: str) -> None:
     """Append rows to the holdings table (no deduplication), one folder per file_dt.
 
-    Each task sorts its own rows (no shuffle) by date, asset class and
-    symbol before writing.
+    Rows are dealt out by date first, large dates over several tasks, so the
+    number of files follows the data and not tasks times dates.  Each task
+    sorts its rows by date, asset class and symbol.
     """
-    rows.select(*HOLDINGS_COLUMNS).sortWithinPartitions(*WRITE_ORDER).write.insertInto(table, overwrite=False)
+    rows.select(*HOLDINGS_COLUMNS).hint("rebalance", "file_dt").sortWithinPartitions(*WRITE_ORDER).write.insertInto(table, overwrite=False)
     rows.sparkSession.catalog.refreshTable(table)
 
 

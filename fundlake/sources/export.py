@@ -8,12 +8,14 @@ from pyspark.sql import types as T
 
 
 def _as_text(df: DataFrame) -> DataFrame:
-    """Decimals in plain notation at their own scale, dates as YYYY-MM-DD, all as text."""
+    """Decimals in plain notation at their own scale, other fractions with 10 places, dates as YYYY-MM-DD, all as text."""
     cols = []
     for f in df.schema.fields:
         c = F.col(f.name)
         if isinstance(f.dataType, T.DateType):
             c = F.date_format(c, "yyyy-MM-dd")
+        elif isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            c = c.cast(T.DecimalType(38, 10)).cast("string")
         else:
             c = c.cast("string")
         cols.append(c.alias(f.name))
