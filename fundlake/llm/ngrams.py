@@ -172,7 +172,11 @@ class Trie:
     def find(self, words: np.ndarray, before: np.ndarray, variety: np.ndarray, corpus: Corpus) -> tuple[np.ndarray, np.ndarray]:
         """(count of each word, logarithm of c(vw) + m(v) p(w))."""
         counts = np.zeros(len(words), np.int64)
-        score = np.log10(variety) + math.log10(max(float(corpus.share(np.zeros(1, np.int64))[0]), 1e-300))
+        if len(corpus.frequent):
+            # a frequent word is spread over shards, and this one may have none of its places to learn from
+            at = np.minimum(np.searchsorted(corpus.frequent, words), len(corpus.frequent) - 1)
+            counts = np.where(corpus.frequent[at] == words, corpus.counts[at], 0)
+        score = np.log10(variety) + np.log10(np.maximum(corpus.share(counts), 1e-300))
         if not self.words.size:
             return counts, score
         rank = self.words.successor(words)
