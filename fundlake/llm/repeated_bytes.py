@@ -32,7 +32,7 @@ from fundlake.llm import words as W
 from fundlake.llm.suffixes import suffix_array
 
 #: Share of a window that its gram takes in the first and in the second round.
-WIDE_GRAM, NARROW_GRAM = 0.36, 0.96
+WIDE_GRAM, NARROW_GRAM = 0.5, 0.96
 BUCKETS_A_PARTITION = 4
 #: Bytes of one suffix array; strings with the same gram stay together.
 ARRAY_BYTES = 1 << 18
