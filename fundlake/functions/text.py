@@ -1,23 +1,23 @@
 """Text normalisation expressions."""
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters whose Unicode case fold differs from their lower-case form:
-# sharp s (both cases), final sigma, micro sign, long s, the ypogegrammeni
-# and the Latin ligatures.
-_FOLD_EXTRA = [
-    ("ß", "ss"), ("ẞ", "ss"), ("ς", "σ"), ("µ", "μ"), ("ſ", "s"), ("ͅ", "ι"),
-    ("ﬀ", "ff"), ("ﬁ", "fi"), ("ﬂ", "fl"), ("ﬃ", "ffi"), ("ﬄ", "ffl"), ("ﬅ", "st"), ("ﬆ", "st"),
-]
+# Lower-case characters that Unicode case folding changes further, such as sharp s and final sigma.
+_FOLDED = {c: c.casefold() for c in map(chr, range(sys.maxunicode + 1)) if c == c.lower() != c.casefold()}
+_TO_ONE = {c: f for c, f in _FOLDED.items() if len(f) == 1}
+_TO_MORE = {c: f for c, f in _FOLDED.items() if len(f) > 1}
 
 
 def casefold(c: Column) -> Column:
-    """Unicode case folding: lower case plus the few letters that fold further."""
-    out = F.lower(c)
-    for src, dst in _FOLD_EXTRA:
-        out = F.replace(out, F.lit(src), F.lit(dst))
-    return out
+    """Unicode case folding, as Python's ``str.casefold`` does it."""
+    out = F.translate(F.lower(c), "".join(_TO_ONE), "".join(_TO_ONE.values()))
+    longer = F.create_map(*[F.lit(x) for pair in _TO_MORE.items() for x in pair])
+    letters = F.regexp_extract_all(out, F.lit("(?s)(.)"), F.lit(1))
+    folded = F.array_join(F.transform(letters, lambda x: F.coalesce(F.try_element_at(longer, x), x)), "")
+    return F.when(out.rlike(f"[{''.join(_TO_MORE)}]"), folded).otherwise(out)
 
 
 def squash_spaces(c: Column) -> Column:

@@ -22,3 +22,9 @@ def test_casefold_and_spaces_match_python(spark, name):
     assert row.s == " ".join(name.split())
     stripped = name[4:] if name.lower().startswith("rpt-") else name
     assert row.k == " ".join(stripped.split()).casefold()
+
+
+def test_casefold_matches_python_for_every_letter_that_folds(spark):
+    letters = [chr(i) for i in range(0x110000) if chr(i).casefold() != chr(i)]
+    rows = spark.createDataFrame([(f"a{c}b",) for c in letters], "n string").select("n", casefold("n").alias("f")).collect()
+    assert [r.n for r in rows if r.f != r.n.casefold()] == []
