@@ -89,6 +89,22 @@ def test_anomaly_score_ranks_hundredfold_price_first(spark):
     assert any(r.symbol == target.symbol and r.fund_nm == target.fund_nm for r in top)
 
 
+def test_anomaly_score_blames_the_wrong_fund_only(spark):
+    import datetime as dt
+
+    from fundlake.schema import HOLDINGS_SCHEMA
+
+    # made-up prices: X is quoted near 100, Y has only other funds, Z nothing to compare with
+    prices = [("X", "A", 100), ("X", "B", 1), ("Y", "A", 5), ("Y", "B", 5), ("Y", "C", 500), ("Z", "A", 7), ("X", "C", 0), (None, "A", 3)]
+    rows = [("Equities", s, None, None, Decimal(p), None, None, None, fund, fund, dt.date(2024, 1, 31)) for s, fund, p in prices]
+    market = t.market_data(spark, sf_dir("0.001"))
+    quotes = spark.createDataFrame([("X", dt.datetime(2024, 1, d), 100.0 + d % 2) for d in range(2, 31)], "SYMBOL string, DATETIME timestamp_ntz, PRICE double")
+    scored = M.price_anomaly_scoring(spark.createDataFrame(rows, HOLDINGS_SCHEMA), quotes, market.bond_prices.limit(0)).collect()
+    assert {(r.symbol, r.fund_nm) for r in scored[:3]} == {("X", "C"), ("X", "B"), ("Y", "C")}
+    assert len(scored) == len(rows) and all(r.score < 2 for r in scored[3:])
+    assert {r.symbol: r.compared_with for r in scored} == {"X": "market", "Y": "other funds", "Z": "nothing", None: "nothing"}
+
+
 def test_style_clusters_cover_every_fund(spark):
     folder = sf_dir("0.01")
     h = t.holdings(spark, folder)
