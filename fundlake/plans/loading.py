@@ -54,21 +54,22 @@ def load_statements(landing: DataFrame, wh: Warehouse, skip_loaded: bool = False
     """Validate and load a landing folder into the warehouse holdings table.
 
     Stages every file's verdict and records, appends the quarantine list
-    and the per-file row counts, then appends the rows of every file that
-    passed.  With ``skip_loaded`` files whose name is already in holdings
-    are left out, which makes the load restartable: a rerun after a stop
-    adds only the files the stopped run did not commit.  Returns the rows
-    this run added, read back from the table.
+    and the rows of every file that passed, then the per-file row counts, so
+    that these never name a file whose rows aren't in holdings.  With
+    ``skip_loaded`` files whose name is already in holdings are left out,
+    which makes the load restartable: a rerun after a stop adds only the
+    files the stopped run did not commit.  Returns all rows that holdings has
+    of the files this run loaded.
     """
     run_id = uuid.uuid4().hex[:12]
     staged = stage_checked_files(landing, wh, run_id, skip_loaded)
     staged.where(F.col("reason").isNotNull()).select("file_path", "file_nm", "reason").withColumn(
         "run_id", F.lit(run_id)
     ).write.mode("append").parquet(wh.quarantine_path)
+    catalog.append_holdings(L.statement_rows(staged), wh.holdings_table)
     L.rows_per_file_audit(staged).withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(
         wh.audit_path
     )
-    catalog.append_holdings(L.statement_rows(staged), wh.holdings_table)
     added = staged.where(F.col("reason").isNull()).select("file_nm")
     return wh.holdings().join(added, "file_nm", "left_semi").select(*HOLDINGS_COLUMNS)
 
@@ -154,23 +155,15 @@ def delivery_key(file_nm):
 def redelivery_merge(holdings: DataFrame, landing_rows: DataFrame, landing_files: DataFrame) -> DataFrame:
     """Holdings after merging re-delivered statements: the newest delivery of each key wins.
 
-    Candidates are every file of holdings (older than any landing file) and
-    every loadable landing file with its modification time; ties go to the
-    greatest file name.  The winner choice is one aggregate over files, not
-    rows, and rows keep or drop by a semi join on the winning file names.
+    A statement that the landing folder delivers again loses all its earlier
+    rows, whichever file name they came under; of several deliveries the last
+    modified wins, then the greatest file name.  Statements that it doesn't
+    deliver stay as they are.  The winners are chosen among files, not rows.
     """
-    held = holdings.select("file_nm").distinct().select(
-        "file_nm", F.lit(0).alias("src"), F.lit(None).cast("timestamp_ntz").alias("modified_at")
-    )
-    landed = landing_files.select("file_nm", F.lit(1).alias("src"), "modified_at")
-    cands = held.unionByName(landed).withColumn("key", delivery_key(F.col("file_nm")))
-    winners = cands.groupBy("key").agg(
-        F.max(F.struct("src", "modified_at", "file_nm")).alias("w")
-    ).select(F.col("w.src").alias("src"), F.col("w.file_nm").alias("file_nm"))
-    keep_held = holdings.join(winners.where(F.col("src") == 0).select("file_nm"), "file_nm", "left_semi")
-    keep_landed = landing_rows.join(
-        winners.where(F.col("src") == 1).select("file_nm"), "file_nm", "left_semi"
-    )
+    keyed = landing_files.select("file_nm", "modified_at", delivery_key(F.col("file_nm")).alias("key"))
+    winners = keyed.groupBy("key").agg(F.max(F.struct("modified_at", "file_nm")).alias("w")).select("key", "w.file_nm")
+    keep_held = holdings.join(winners.select("key"), delivery_key(holdings["file_nm"]) == F.col("key"), "left_anti")
+    keep_landed = landing_rows.join(winners.select("file_nm"), "file_nm", "left_semi")
     return keep_held.select(*HOLDINGS_COLUMNS).unionByName(keep_landed.select(*HOLDINGS_COLUMNS))
 
 
@@ -180,7 +173,9 @@ def merge_redeliveries(landing: DataFrame, wh: Warehouse) -> DataFrame:
     Only the file_dt partitions that gain or lose rows are rewritten: the
     merged rows of those dates are first staged as Parquet (which also cuts
     the lineage to the table being rewritten), then swapped in with a
-    dynamic partition overwrite.  Bad landing files are quarantined.
+    dynamic partition overwrite.  That leaves dates alone which have no rows
+    any more, so these are overwritten one by one.  Bad landing files are
+    quarantined.
     """
     spark = landing.sparkSession
     run_id = uuid.uuid4().hex[:12]
@@ -203,12 +198,19 @@ def merge_redeliveries(landing: DataFrame, wh: Warehouse) -> DataFrame:
         staged_path
     )
     staged = spark.read.parquet(staged_path)
+    emptied = [r["file_dt"] for r in touched_held.join(staged, "file_dt", "left_anti").distinct().collect()]
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         staged.select(*HOLDINGS_COLUMNS).write.insertInto(wh.holdings_table, overwrite=True)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    columns = ", ".join(c for c in HOLDINGS_COLUMNS if c != "file_dt")
+    for date in emptied:
+        spark.sql(
+            f"INSERT OVERWRITE TABLE {wh.holdings_table} PARTITION (file_dt = DATE'{date}') "
+            f"SELECT {columns} FROM {{staged}} WHERE false", staged=staged,
+        )
     spark.catalog.refreshTable(wh.holdings_table)
     return wh.holdings()
 

@@ -11,10 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.plans.warehouse import new_warehouse
-from fundlake.schema import HOLDINGS_COLUMNS
+from fundlake.schema import HOLDINGS_COLUMNS, HOLDINGS_SCHEMA
 from fundlake.sources import tables as t
 from fundlake.streaming import jobs as S
 
+#: Bounds the work of one micro-batch when a backlog is read.
+FILES_A_BATCH = 1000
+
 
 def table_files(folder: str, name: str) -> str:
     """A glob naming the Parquet file(s) of one table, usable as a stream source."""
@@ -23,7 +26,7 @@ def table_files(folder: str, name: str) -> str:
 
 def _stream_of(spark: SparkSession, folder: str, name: str) -> DataFrame:
     schema = t.read_table(spark, folder, name).schema
-    return S.read_stream(spark, table_files(folder, name), schema, max_files_per_trigger=1)
+    return S.read_stream(spark, table_files(folder, name), schema, max_files_per_trigger=FILES_A_BATCH)
 
 
 def run_streaming_month_end_quotes(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,4 +64,4 @@ def run_streaming_statement_ingest(spark: SparkSession, folder: str) -> DataFram
     )
     rows.awaitTermination()
     bad.awaitTermination()
-    return spark.read.parquet(wh.path("holdings")).select(*HOLDINGS_COLUMNS)
+    return spark.read.schema(HOLDINGS_SCHEMA).parquet(wh.path("holdings")).select(*HOLDINGS_COLUMNS)

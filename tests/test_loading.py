@@ -133,6 +133,19 @@ def test_redelivery_merge(spark):
     ]
 
 
+def test_redelivery_without_rows_empties_its_date_only(spark):
+    wh = new_warehouse(spark, "merge-empty")
+    catalog.create_holdings_table(spark, wh.holdings_table, wh.path("holdings"))
+    line = "Equities,AAA,Alpha,1,1,1,1,1\n"
+    names = ["Fund.31-01-2024.csv", "Pair.29-02-2024.csv", "Pair.29-02-2024 corrected.csv", "Other.29-02-2024.csv"]
+    LD.load_statements(landing(spark, [(n, HEADER + line, dt.datetime(2024, 3, 1)) for n in names]), wh)
+    # a correction without lines for the only file of January, and a new delivery in February
+    new = landing(spark, [("Fund.31-01-2024 corrected.csv", HEADER, dt.datetime(2024, 3, 9)),
+                          ("Other.29-02-2024.csv", HEADER + line + line, dt.datetime(2024, 3, 9))])
+    merged = sorted(r.file_nm for r in LD.merge_redeliveries(new, wh).collect())
+    assert merged == ["Other.29-02-2024.csv"] * 2 + ["Pair.29-02-2024 corrected.csv", "Pair.29-02-2024.csv"]
+
+
 def test_dedup_keeps_lots_listed_twice(spark):
     from decimal import Decimal
 
