@@ -168,6 +168,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 13, id_column: str =
     def cut(text: pd.Series, spans: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([_cut(t, s) for t, s in zip(text, spans)], columns=["n_words", "n_removed", "kept_text"])
 
+    cut = cut.asNondeterministic()  # else a filter on the result cuts every text a second time
     joined = docs.join(spans, (key == F.col("__key")) & (mark == F.col("__mark")), "left")
     made = joined.withColumn("__cut", cut(F.col(text_column), F.col("__spans"))).drop("__key", "__mark", "__spans")
     return made.withColumns({c: F.col(f"__cut.{c}") for c in ("n_words", "n_removed", "kept_text")}).drop("__cut")

@@ -29,6 +29,8 @@ from fundlake.operators.identity import connected_components
 
 SEED = 42
 MAX_BITS = 5
+#: Text bytes hashed at a time; the bits of all their runs take about a hundred times as much.
+CHUNK_BYTES = 1 << 20
 
 
 def _fingerprints(shingle: int):
@@ -36,7 +38,7 @@ def _fingerprints(shingle: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in W.bounded_slices(whole, "text"):
+            for batch in W.bounded_slices(whole, "text", CHUNK_BYTES):
                 words = W.split_words([t.lower() if t else t for t in W.as_bytes(batch.column("text"))])
                 firsts = words.firsts()
                 n = np.where(words.counts > 0, np.maximum(words.counts - shingle + 1, 1), 0)
