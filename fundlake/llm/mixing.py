@@ -10,7 +10,7 @@ epochs and a part of a third.  The part is a block permutation under a token
 budget: hashed keys put documents in an order, its equal ranges are the
 blocks, whole blocks fill the budget, and only the block where it ends is
 sorted.  What remains of all this is one key for each source, so the texts
-are read once more and never shuffled.
+are read once more and, unless there are very many sources, never shuffled.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from fundlake.llm.words import WORD_PATTERN
 KEY_BITS = 48
 BLOCK_BITS = 10
 BISECTIONS = 50
+#: The table of sources is broadcast up to this size; a larger one is joined by a shuffle.
+BROADCAST_BYTES = 32 << 20
 
 
 def _bisected(too_flat: Callable[[Column], Column]) -> Column:
@@ -112,7 +114,10 @@ def mix_sources(docs: DataFrame, entropy: float | None = None, max_repeats: floa
     cuts = inside.withColumn("running", running).where(F.col("running") < F.col("left")).groupBy("of").agg(F.max("key").alias("cut"))
     taken = plan.join(cuts, F.col("source").eqNullSafe(F.col("of")), "left").select(
         F.col("source").alias("__source"), F.col("whole").alias("__whole"), F.coalesce("cut", F.lit(-1)).alias("__cut")
-    )
+    ).checkpoint()
+    size = taken.agg(F.sum(F.coalesce(F.octet_length(F.col("__source").cast("string")), F.lit(0)) + 64)).first()[0] or 0
+    if size <= BROADCAST_BYTES:
+        taken = F.broadcast(taken)
     epochs = F.col("__whole") + F.when(key <= F.col("__cut"), 1).otherwise(0)
     mixed = docs.drop("epoch", "mix_order").join(taken, F.col(source_column).eqNullSafe(F.col("__source")))
     mixed = mixed.withColumn("__epochs", epochs.cast("int")).where(F.col("__epochs") > 0)
