@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.llm import words as W
@@ -34,7 +34,7 @@ CHUNK_BYTES = 1 << 20
 
 
 def _fingerprints(shingle: int):
-    schema = pa.schema([("id", pa.int64()), ("fingerprint", pa.int64())])
+    """The fingerprint of every text, after the other columns of its row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -53,7 +53,8 @@ def _fingerprints(shingle: int):
                     starts = np.concatenate([[0], np.cumsum(n[full])[:-1]]).astype(np.int64)
                     ones = np.add.reduceat(bits, starts, axis=0, dtype=np.int32)
                     out[full] = np.packbits(2 * ones > n[full][:, None], axis=1).view(">u8").ravel()
-                yield pa.record_batch([batch.column("id"), pa.array(out.view(np.int64))], schema=schema)
+                others = {c: batch.column(c) for c in batch.schema.names if c != "text"}
+                yield pa.RecordBatch.from_pydict(others | {"fingerprint": pa.array(out.view(np.int64))})
 
     return run
 
@@ -138,17 +139,11 @@ def simhash_fingerprints(docs: DataFrame, shingle: int = 4, id_column: str = "do
     return rows.mapInArrow(_fingerprints(shingle), "id long, fingerprint long")
 
 
-def near_duplicate_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(id, fingerprint, component_id) of every row, with the smallest id reachable over links.
-
-    Two rows are linked if their fingerprints differ in at most ``max_bits``
-    bits (5 at most).  Rows without an id belong to groups but never name one;
-    a group of only such rows has no component_id.
-    """
+def _group_labels(prints: DataFrame, max_bits: int) -> DataFrame:
+    """(fingerprint, label) of the fingerprints linked to another one, the same label for all that links connect."""
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits must be 0 to {MAX_BITS}")
-    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    prints = simhash_fingerprints(docs, shingle, id_column, text_column).checkpoint()
+    buckets = 4 * int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     anchored = prints.select("fingerprint").distinct().mapInArrow(_anchored(max_bits), "anchor long, fingerprint long")
     links = (
         anchored.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(buckets)).alias("bucket"))
@@ -156,16 +151,48 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4,
         .distinct()
         .checkpoint()
     )
-    labels = connected_components(links).withColumnRenamed("node", "fingerprint")
-    smallest = prints.groupBy("fingerprint").agg(F.min("id").alias("least")).join(labels, "fingerprint", "left")
+    return connected_components(links).withColumnRenamed("node", "fingerprint")
+
+
+def _least_of_groups(prints: DataFrame, max_bits: int, value: Column) -> DataFrame:
+    """(fingerprint, least): the smallest ``value`` among all rows of the fingerprint's group."""
+    smallest = prints.groupBy("fingerprint").agg(F.min(value).alias("least")).join(_group_labels(prints, max_bits), "fingerprint", "left")
     label = F.coalesce("label", "fingerprint")
-    named = smallest.groupBy(label.alias("label")).agg(F.min("least").alias("component_id"))
-    groups = smallest.select("fingerprint", label.alias("label")).join(named, "label").drop("label")
+    named = smallest.groupBy(label.alias("label")).agg(F.min("least").alias("least"))
+    return smallest.select("fingerprint", label.alias("label")).join(named, "label").drop("label")
+
+
+def near_duplicate_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """(id, fingerprint, component_id) of every row, with the smallest id reachable over links.
+
+    Two rows are linked if their fingerprints differ in at most ``max_bits``
+    bits (5 at most).  Rows without an id belong to groups but never name one;
+    a group of only such rows has no component_id.
+    """
+    prints = simhash_fingerprints(docs, shingle, id_column, text_column).checkpoint()
+    groups = _least_of_groups(prints, max_bits, F.col("id")).withColumnRenamed("least", "component_id")
     return prints.join(groups, "fingerprint").select("id", "fingerprint", "component_id")
 
 
 def first_of_each_group(docs: DataFrame, shingle: int = 4, max_bits: int = 4, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose id names their group of near duplicates, and all rows without an id."""
-    groups = near_duplicate_groups(docs, shingle, max_bits, id_column, text_column)
-    later = groups.where(F.col("id").isNotNull() & (F.col("id") != F.col("component_id"))).select(F.col("id").alias("__later")).distinct()
-    return docs.join(later, docs[id_column].cast("long") == F.col("__later"), "left_anti")
+    """One row of ``docs`` for every group of near duplicates.
+
+    It is the one with the smallest id, and among rows with that id, or where
+    none has an id, the one with the smallest hash of all its columns.  Of
+    rows alike in every column one stays.
+    """
+    row = F.xxhash64(*docs.columns)
+    read = docs.select(F.col(id_column).cast("long").alias("id"), row.alias("row"), F.col(text_column).alias("text"))
+    prints = read.mapInArrow(_fingerprints(shingle), "id long, row long, fingerprint long")
+    prints = prints.groupBy("id", "row", "fingerprint").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    place = F.struct(F.col("id").isNull().alias("no_id"), "id", "row")
+    judged = prints.join(_least_of_groups(prints, max_bits, place), "fingerprint")
+    first = place.eqNullSafe(F.col("least"))
+    # the texts of rows that stay as they are don't move; only those found more than once do
+    changed = judged.where(~first | (F.col("n") > 1)).select(F.col("row").alias("__row"), first.alias("__first")).checkpoint()
+    stay = docs.join(changed, row == F.col("__row"), "left_anti")
+    repeated = changed.where("__first").select("__row")
+    if repeated.isEmpty():
+        return stay
+    once = docs.withColumn("__row", row).join(repeated, "__row", "left_semi").dropDuplicates(["__row"])
+    return stay.unionByName(once.select(docs.columns))

@@ -4,7 +4,7 @@ import pytest
 import xxhash
 
 from fundlake.llm import simhash
-from tests.llm.helpers import DOC_SCHEMA, corpus, words_of
+from tests.llm.helpers import DOC_SCHEMA, corpus, prose, words_of
 
 
 def fingerprint(text, k=4):
@@ -61,3 +61,12 @@ def test_odd_rows(spark):
     got = simhash.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.id or 0, r.component_id or 0) for r in got) == [(0, 0), (0, 5), (3, 3), (5, 5), (8, 3)]
     assert simhash.near_duplicate_groups(spark.createDataFrame([], DOC_SCHEMA)).count() == 0
+
+
+def test_one_row_of_each_group_stays(spark):
+    rng = random.Random(12)
+    a, b, c, d = (prose(rng, 60, 5000) for _ in range(4))
+    rows = [(1, a), (1, a), (2, a), (3, b), (3, b), (None, c), (None, c), (None, a), (2, d), (4, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert sorted(map(tuple, simhash.first_of_each_group(docs).collect()), key=str) == sorted([(1, a), (3, b), (None, c), (2, d), (4, None)], key=str)
+    assert simhash.first_of_each_group(docs.where("doc_id = 2")).count() == 2
