@@ -2,9 +2,9 @@
 
 Texts and lexicon are folded alike: lower case, letters of other scripts and
 digits that stand in for Latin letters replaced by these, punctuation as word
-breaks.  An Aho-Corasick automaton finds the lexicon's terms, which match the
-beginnings of words, in one pass; where several begin at one place the longest
-counts.  Exception phrases are terms of weight 0 and so silence the terms they
+breaks.  An Aho-Corasick automaton finds the lexicon's terms in one pass.  A term
+matches the beginning of a word, or a whole word if it ends with a space; where
+several begin at one place the longest counts.  Exception phrases are terms of weight 0 and so silence the terms they
 begin with.  The weights found, set against the length of the text, give the score.
 
 Terms, weights and scale are learned from labelled documents.
@@ -31,7 +31,10 @@ from fundlake.llm.words import bounded_slices
 LOOKALIKES = """
 a:@4аαɑ b:ЬвВβ c:сϲ d:ԁ e:3еє g:ɡ h:һн i:1іιı j:ј k:кκ l:ӏ m:м n:ո o:0оο p:рρ q:ԛ r:г s:5$ѕ t:7тτ u:υս v:νѵ w:ԝω x:хχ y:уγ z:ᴢ
 """
+#: Letters of the beginnings that can be terms; whole words can have any number.
 TERM_LETTERS = range(4, 9)
+#: Twice the log likelihood ratio that a term must have; chance alone reaches it once in 10,000 times.
+LEAST_EVIDENCE = 15.1
 
 
 def _fold_table() -> dict[int, str | None]:
@@ -47,10 +50,15 @@ FOLD = _fold_table()
 
 
 def fold(text: str) -> str:
-    """The text as the lexicon sees it: a space before every word."""
+    """The text with letters as the lexicon has them, and spaces between words."""
     return " " + text.lower().translate(FOLD)
 
 
+def _spaced(words: list[str]) -> str:
+    """Words with a space before and after each, so that one match doesn't take the next word's beginning."""
+    return " " + "  ".join(words) + " "
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """Folded terms with their weights (0 for exceptions), and the scale of the score."""
@@ -70,7 +78,7 @@ def automaton_of(model: ToxicityModel) -> ahocorasick.Automaton:
     for term, weight in model.weights.items():
         found.add_word(" " + term, weight)
     for phrase in model.exceptions:
-        found.add_word(" " + " ".join(fold(phrase).split()), 0.0)
+        found.add_word(_spaced(fold(phrase).split())[:-1], 0.0)
     if len(found):
         found.make_automaton()
     return found
@@ -80,9 +88,9 @@ def _evidence(automaton: ahocorasick.Automaton, text: str | None) -> tuple[float
     """Weight found for each hundred words, and its sum, both as logarithms."""
     if not text or not len(automaton):
         return 0.0, 0.0
-    folded = " " + " ".join(fold(text).split())
-    total = sum(weight for _, weight in automaton.iter_long(folded))
-    return math.log1p(100 * total / max(folded.count(" "), 1)), math.log1p(total)
+    words = fold(text).split()
+    total = sum(weight for _, weight in automaton.iter_long(_spaced(words)))
+    return math.log1p(100 * total / max(len(words), 1)), math.log1p(total)
 
 
 def score(model: ToxicityModel, automaton: ahocorasick.Automaton, text: str | None) -> float:
@@ -106,13 +114,13 @@ def _scores(model: ToxicityModel, columns: tuple[str, ...]):
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents of either label with a word that begins so, for every beginning in a batch."""
+    """Documents of either label with each word, ending with a space, and with each beginning of a word."""
     for whole in batches:
         for batch in bounded_slices(whole, "text"):
             counts: tuple[Counter, Counter] = (Counter(), Counter())
             for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
-                words = {w[: TERM_LETTERS[-1]] for w in fold(text or "").split()}
-                counts[label].update({w[:k] for w in words for k in TERM_LETTERS if k <= len(w)})
+                words = set(fold(text or "").split())
+                counts[label].update({w[:k] for w in words for k in TERM_LETTERS if k <= len(w)} | {w + " " for w in words})
             terms = list(counts[0].keys() | counts[1].keys())
             yield pa.RecordBatch.from_pydict({"term": terms, "clean": [counts[0][t] for t in terms], "toxic": [counts[1][t] for t in terms]})
 
@@ -130,32 +138,40 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarray:
     return w
 
 
-def _lexicon(rows: Sequence[tuple[str, int, int]], n_clean: int, n_toxic: int, least_odds: float) -> dict[str, float]:
+def _evidence_for(clean: int, toxic: int, n_clean: int, n_toxic: int) -> float:
+    """Twice the log likelihood ratio of so many documents of either kind against the same share of both."""
+    share = n_toxic / (n_clean + n_toxic)
+    return 2 * sum(n * math.log(n / ((clean + toxic) * p)) for n, p in ((clean, 1 - share), (toxic, share)) if n)
+
+
+def _lexicon(rows: Sequence[tuple[str, int, int]], n_clean: int, n_toxic: int, least_documents: int, least_odds: float) -> dict[str, float]:
     """Terms with their log odds of being in a toxic document.
 
+    A term needs ``least_documents`` toxic ones and more than chance.
     A longer term stays only where it says something else than the term it
     begins with: clearly more, or, as an exception of weight 0, nothing.
     """
     odds = {t: math.log((toxic + 0.5) / (n_toxic + 1)) - math.log((clean + 0.5) / (n_clean + 1)) for t, clean, toxic in rows}
+    sure = {t for t, clean, toxic in rows if toxic >= least_documents and _evidence_for(clean, toxic, n_clean, n_toxic) >= LEAST_EVIDENCE}
     kept: dict[str, float] = {}
     for term in sorted(odds, key=lambda t: (len(t), t)):
         shorter = next((term[:k] for k in range(len(term) - 1, 0, -1) if term[:k] in kept), None)
-        if shorter is None and odds[term] >= least_odds:
+        if shorter is None and term in sure and odds[term] >= least_odds:
             kept[term] = odds[term]
-        elif shorter is not None and kept[shorter] and odds[term] > kept[shorter] + 1.5:
+        elif shorter is not None and kept[shorter] and term in sure and odds[term] > kept[shorter] + 1.5:
             kept[term] = odds[term]
         elif shorter is not None and kept[shorter] and odds[term] <= 0:
             kept[term] = 0.0
     return kept
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 10_000, least_share: float = 0.02, least_odds: float = 2.0,
+def learn_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 10_000, least_documents: int = 4, least_odds: float = 2.0,
                    exceptions: Sequence[str] = (), id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic") -> ToxicityModel:
     """A model from at most ``max_documents`` labelled documents, chosen by a hash of their ids.
 
-    Two thirds of them give the terms, each found in ``least_share`` of the
-    toxic ones and in 4 at least, so that copies of one text make no term; the
-    rest give the scale.  Labels other than 0 and 1 and rows without an
+    Two thirds of them give the terms, each found in ``least_documents`` toxic
+    ones and too seldom in others for chance, however small its share of all
+    toxic documents; copies of one text count once.  The rest give the scale.  Labels other than 0 and 1 and rows without an
     id are left out.  Without labelled documents of both kinds the lexicon is
     empty and every text scores alike.
     """
@@ -167,20 +183,19 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 10_0
     )
     sample = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(F.broadcast(chosen), "id").checkpoint()
     part = F.pmod("draw", F.lit(3))
-    sizes = {r["label"]: r["n"] for r in sample.where(part > 0).groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    texts = sample.where(part > 0).select("text", "label").distinct().checkpoint()
+    sizes = {r["label"]: r["n"] for r in texts.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     if len(sizes) < 2:
         return ToxicityModel({}, exceptions=tuple(exceptions))
-    least_documents = max(4, math.ceil(least_share * sizes[1]))
     terms = (
-        sample.where(part > 0).select("text", "label")
-        .mapInArrow(_term_counts, "term string, clean long, toxic long")
+        texts.mapInArrow(_term_counts, "term string, clean long, toxic long")
         .groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
         .where(F.col("clean") + F.col("toxic") >= least_documents)
     )
     stems = terms.where((F.col("toxic") >= least_documents) & (F.col("toxic") / sizes[1] > F.col("clean") / sizes[0] * math.exp(least_odds - 1)))
     starts = sorted({r[0] for r in stems.select(F.substring("term", 1, TERM_LETTERS[0])).distinct().collect()})
     rows = [tuple(r) for r in terms.where(F.substring("term", 1, TERM_LETTERS[0]).isin(starts)).collect()]
-    first = ToxicityModel(_lexicon(rows, sizes[0], sizes[1], least_odds), exceptions=tuple(exceptions))
+    first = ToxicityModel(_lexicon(rows, sizes[0], sizes[1], least_documents, least_odds), exceptions=tuple(exceptions))
     seen = sample.where(part == 0).select("text", F.col("label").cast("double").alias("label"))
     seen = seen.mapInArrow(_scores(first, ("label",)), "label double, score double, rate double, total double").toPandas()
     if seen["label"].nunique() < 2:

@@ -46,3 +46,19 @@ def test_without_labels(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     model = T.learn_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert model.weights == {} and T.toxicity_scores(docs, model).first().score < 0.5
+
+
+def test_learns_short_and_rare_words(spark):
+    rng = random.Random(5)
+    docs, labels = rows(rng, 1600)
+    # made up for the test: a word of two letters, and one in a hundredth of the toxic documents
+    for k, word in enumerate(["zx"] * 60 + ["quimbost"] * 9):
+        docs.append((5000 + k, f"{docs[4 * k + 1][1]} {word} {word}"))
+        labels.append((5000 + k, 1))
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    model = T.learn_toxicity(frame, spark.createDataFrame(labels, "doc_id long, toxic int"))
+    automaton = T.automaton_of(model)
+    clean = T.score(model, automaton, "some words here")
+    assert T.score(model, automaton, "some zx here") > clean < T.score(model, automaton, "some quimbost here")
+    assert T.score(model, automaton, "some zxa here") == clean
+    assert T._evidence(automaton, "zx zx")[1] > T._evidence(automaton, "zx")[1]
