@@ -11,10 +11,12 @@ The model: p(w | v) = (c(vw) + m(v) p(w)) / (c(v) + m(v)), where p(w) discounts
 seen words to leave room for unseen ones, and m(v) grows with the variety of
 words that follow v.  Its numerator needs only what is known of w, its
 denominator only what is known of v.  So each word's tokens, learned from and
-scored alike, go once to the shard that holds its trie, and no shard needs
-another's.  Words frequent enough to crowd a shard are spread by predecessor.
+scored alike, go once to the shard that holds its trie.  Of other words a shard
+needs only the counts of those that come before its own, which are joined to it.
+Words frequent enough to crowd a shard are spread by predecessor.
 
-Words are told apart by 64-bit hashes, predecessors of one word by 32 bits.
+Words are told apart by 64-bit hashes, predecessors of one word by 32 bits, and
+counts of predecessors by 40 bits.
 """
 
 from __future__ import annotations
@@ -31,15 +33,14 @@ from pyspark.sql import functions as F
 
 from fundlake.llm import words as W
 
-#: Words whose counts every shard knows; the rarest of them bounds all others.
-FREQUENT_WORDS = 1 << 16
-#: Words with more than this share of all tokens are spread over the shards.
+#: Words with more than this share of all tokens are spread over the shards, which all know their counts.
 SPREAD_SHARE = 1 / 2000
 DISCOUNT = 0.75
-RARE_VARIETY = 4.0
+LEAST_VARIETY = 4.0
+KEY_BITS = 40
 END, BEGIN = np.uint64(0x5E2D58D8B3BCDF1A), np.uint64(0x2545F4914F6CDD1D)
 
-_STRINGS = pa.schema([("doc", pa.list_(pa.int64())), ("mark", pa.list_(pa.int64())), ("learn", pa.list_(pa.bool_())), ("row", pa.list_(pa.uint32())), ("words", pa.list_(pa.uint64())), ("word", pa.list_(pa.uint32())), ("before", pa.list_(pa.uint32()))])
+_STRINGS = pa.schema([("doc", pa.list_(pa.int64())), ("mark", pa.list_(pa.int64())), ("learn", pa.list_(pa.bool_())), ("row", pa.list_(pa.uint32())), ("words", pa.list_(pa.uint64())), ("word", pa.list_(pa.uint32())), ("before", pa.list_(pa.uint32())), ("above", pa.list_(pa.uint8()))])
 
 
 def _mapped(array: np.ndarray) -> np.ndarray:
@@ -124,22 +125,20 @@ class Quantised:
 
 @dataclass(frozen=True)
 class Corpus:
-    """What all shards know of the texts learned from: tokens, distinct tokens, and the most frequent ones, ascending."""
+    """What all shards know of the texts learned from: tokens, distinct tokens, and the words that are spread, ascending."""
 
     tokens: int
     distinct: int
-    frequent: np.ndarray
+    spread: np.ndarray
     counts: np.ndarray
 
     @property
-    def spread(self) -> np.ndarray:
-        return self.frequent[self.counts > self.tokens * SPREAD_SHARE]
+    def growth(self) -> float:
+        return math.log(max(2, self.distinct)) / math.log(max(3, self.tokens))
 
     def variety(self, counts: np.ndarray) -> np.ndarray:
-        """m(v): as many words as the corpus has among so many tokens; one number for all words not in ``frequent``."""
-        growth = math.log(max(2, self.distinct)) / math.log(max(3, self.tokens))
-        least = self.counts.min() if len(self.counts) == FREQUENT_WORDS else 0
-        return np.where(counts > least, np.maximum(RARE_VARIETY, counts.astype(float) ** growth), RARE_VARIETY)
+        """m(v) by the word's count: as many words as the corpus has among so many tokens."""
+        return np.maximum(LEAST_VARIETY, counts.astype(float) ** self.growth)
 
     def share(self, counts: np.ndarray) -> np.ndarray:
         """p(w) by the word's count; 0 stands for all unseen words together."""
@@ -159,9 +158,9 @@ class Trie:
         rank = np.cumsum(new_word)[starts] - 1
         distinct = words[new_word]
         counts = np.bincount(rank, pairs, minlength=len(distinct)).astype(np.int64)
-        at = np.minimum(np.searchsorted(corpus.frequent, distinct), max(0, len(corpus.frequent) - 1))
-        if len(corpus.frequent):
-            counts = np.where(corpus.frequent[at] == distinct, corpus.counts[at], counts)
+        at = np.minimum(np.searchsorted(corpus.spread, distinct), max(0, len(corpus.spread) - 1))
+        if len(corpus.spread):
+            counts = np.where(corpus.spread[at] == distinct, corpus.counts[at], counts)
         share = corpus.share(counts)
         self.words, self.counts = MonotoneList(distinct), _mapped(counts)
         self.pointers = MonotoneList(np.r_[np.searchsorted(rank, np.arange(len(distinct))), len(rank)].astype(np.uint64))
@@ -172,10 +171,10 @@ class Trie:
     def find(self, words: np.ndarray, before: np.ndarray, variety: np.ndarray, corpus: Corpus) -> tuple[np.ndarray, np.ndarray]:
         """(count of each word, logarithm of c(vw) + m(v) p(w))."""
         counts = np.zeros(len(words), np.int64)
-        if len(corpus.frequent):
-            # a frequent word is spread over shards, and this one may have none of its places to learn from
-            at = np.minimum(np.searchsorted(corpus.frequent, words), len(corpus.frequent) - 1)
-            counts = np.where(corpus.frequent[at] == words, corpus.counts[at], 0)
+        if len(corpus.spread):
+            # a spread word has places in many shards, and this one may have none of its places to learn from
+            at = np.minimum(np.searchsorted(corpus.spread, words), len(corpus.spread) - 1)
+            counts = np.where(corpus.spread[at] == words, corpus.counts[at], 0)
         score = np.log10(variety) + np.log10(np.maximum(corpus.share(counts), 1e-300))
         if not self.words.size:
             return counts, score
@@ -212,14 +211,14 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([pa.array(tokens.view(np.int64)), pa.array(counts)], names=["token", "n"])
 
 
-def count_corpus(texts: DataFrame) -> Corpus:
-    """Counts over all rows of ``texts`` (text)."""
+def count_corpus(texts: DataFrame) -> tuple[Corpus, DataFrame]:
+    """Counts over all rows of ``texts`` (text), and (token, n) of every token."""
     counted = texts.mapInArrow(_counted, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).checkpoint()
     tokens, distinct = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    rows = counted.orderBy(F.desc("n"), "token").limit(FREQUENT_WORDS).collect()
-    frequent = np.array([r["token"] for r in rows], np.int64).view(np.uint64)
-    order = np.argsort(frequent)
-    return Corpus(tokens, distinct, frequent[order], np.array([r["n"] for r in rows], np.int64)[order])
+    rows = counted.where(F.col("n") > tokens * SPREAD_SHARE).collect()
+    spread = np.array([r["token"] for r in rows], np.int64).view(np.uint64)
+    order = np.argsort(spread)
+    return Corpus(tokens, distinct, spread[order], np.array([r["n"] for r in rows], np.int64)[order]), counted
 
 
 def _dealt(corpus: Corpus, shards: int):
@@ -241,7 +240,7 @@ def _dealt(corpus: Corpus, shards: int):
                     part = order[edges[s] : edges[s + 1]]
                     here, row = np.unique(rows[part], return_inverse=True)
                     distinct, word = np.unique(tokens[part], return_inverse=True)
-                    columns = [docs[here], marks[here], learn[here], row.astype(np.uint32), distinct, word.astype(np.uint32), (before[part] & np.uint64(0xFFFFFFFF)).astype(np.uint32)]
+                    columns = [docs[here], marks[here], learn[here], row.astype(np.uint32), distinct, word.astype(np.uint32), before[part].astype(np.uint32), (before[part] >> np.uint64(32)).astype(np.uint8)]
                     sink = pa.BufferOutputStream()
                     with pa.ipc.new_stream(sink, _STRINGS, options=options) as out:
                         out.write_batch(pa.record_batch([pa.ListArray.from_arrays([0, len(c)], pa.array(c)) for c in columns], schema=_STRINGS))
@@ -252,33 +251,52 @@ def _dealt(corpus: Corpus, shards: int):
     return run
 
 
+def _keys(before: np.ndarray, above: np.ndarray) -> np.ndarray:
+    """The last ``KEY_BITS`` bits of predecessors; every text begins once, so its beginning counts as its end does."""
+    keys = before.astype(np.int64) | above.astype(np.int64) << 32
+    mask = (1 << KEY_BITS) - 1
+    return np.where(keys == int(BEGIN) & mask, int(END) & mask, keys)
+
+
+def _predecessors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct predecessors in each shard's packed tokens."""
+    options = pa.ipc.IpcReadOptions(included_fields=[_STRINGS.get_field_index(c) for c in ("before", "above")])
+    for batch in batches:
+        found: dict[int, list[np.ndarray]] = {}
+        for shard, packed in zip(batch.column("shard").to_pylist(), batch.column("tokens")):
+            part = pa.ipc.open_stream(packed.as_buffer(), options=options).read_all()
+            before, above = (part[c].chunk(0).values.to_numpy(zero_copy_only=False) for c in ("before", "above"))
+            found.setdefault(shard, []).append(np.unique(_keys(before, above)))
+        for shard, parts in found.items():
+            keys = np.unique(np.concatenate(parts))
+            yield pa.record_batch([pa.array(np.full(len(keys), shard, np.int32)), pa.array(keys)], names=["shard", "key"])
+
+
 _SUMS = "doc long, mark long, held_out boolean, ends long, tokens long, known long, base double, score double"
 
 
 def _scored(corpus: Corpus):
     """Build one shard's trie from its tokens to learn from, and score all its tokens by document."""
-    short = (corpus.frequent & np.uint64(0xFFFFFFFF)).astype(np.uint32)
-    order = np.argsort(short, kind="stable")
-    short, varieties = short[order], corpus.variety(corpus.counts)[order]
-    begin = np.uint32(int(BEGIN) & 0xFFFFFFFF)
-
-    def variety_before(before: np.ndarray) -> np.ndarray:
-        """m(v) by the predecessor's 32 bits; every text begins once, so its beginning counts as its end does."""
-        if not len(short):
-            return np.full(len(before), RARE_VARIETY)
-        before = np.where(before == begin, np.uint32(int(END) & 0xFFFFFFFF), before)
-        at = np.minimum(np.searchsorted(short, before), len(short) - 1)
-        return np.where(short[at] == before, varieties[at], RARE_VARIETY)
-
-    def run(shard: pa.Table) -> pa.Table:
+
+    def variety_before(keys: np.ndarray, counted: pa.Table) -> np.ndarray:
+        """m(v) of predecessors; those not in ``counted`` have the least."""
+        known, n = counted["key"].to_numpy(), counted["n"].to_numpy()
+        if not len(known):
+            return np.full(len(keys), LEAST_VARIETY)
+        order = np.lexsort((n, known))
+        known, varieties = known[order], corpus.variety(n[order])
+        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+        return np.where(known[at] == keys, varieties[at], LEAST_VARIETY)
+
+    def run(shard: pa.Table, counted: pa.Table) -> pa.Table:
         parts = [pa.ipc.open_stream(t).read_all() for t in shard["tokens"].to_pylist()]
         columns: list[list[np.ndarray]] = [[p[c].chunk(0).values.to_numpy(zero_copy_only=False) for p in parts] for c in _STRINGS.names]
-        docs, marks, learn, row, distinct, word, before = columns
+        docs, marks, learn, row, distinct, word, before, above = columns
         shift = np.cumsum([0, *map(len, docs)])
         rows = np.concatenate([r + s for r, s in zip(row, shift)])
         tokens = np.concatenate([d[w] for d, w in zip(distinct, word)])
         before, learns = np.concatenate(before), np.concatenate(learn)
-        variety = variety_before(before)
+        variety = variety_before(_keys(before, np.concatenate(above)), counted)
         on = learns[rows]
         trie = Trie(tokens[on], before[on], variety[on], corpus)
         sums = np.zeros((5, shift[-1]))
@@ -288,7 +306,7 @@ def _scored(corpus: Corpus):
             counts, score = trie.find(tokens[part], before[part], variety[part], corpus)
             end = tokens[part] == END
             # a word is also what the next one's probability is divided by; a text's end stands for its beginning
-            divisor = np.log10(counts + np.where(np.isin(counts, 0), RARE_VARIETY, _own_variety(corpus, tokens[part], counts)))
+            divisor = np.log10(counts + corpus.variety(counts))
             for k, values in enumerate((end, None, counts > 0, np.log10(counts + 1.0), score - divisor)):
                 sums[k] += np.bincount(rows[part], values, minlength=shift[-1])
         return pa.table({
@@ -299,14 +317,6 @@ def _scored(corpus: Corpus):
     return run
 
 
-def _own_variety(corpus: Corpus, tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """m(v) of the words themselves: as ``variety_before`` has it for the token after them."""
-    if not len(corpus.frequent):
-        return np.full(len(tokens), RARE_VARIETY)
-    at = np.minimum(np.searchsorted(corpus.frequent, tokens), len(corpus.frequent) - 1)
-    return np.where(corpus.frequent[at] == tokens, corpus.variety(counts), RARE_VARIETY)
-
-
 def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Score every row under a model of the rows where ``learn`` is true.
 
@@ -317,9 +327,13 @@ def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_
     """
     held_in = F.coalesce(learn, F.lit(False)) & F.col(id_column).isNotNull()
     rows = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(W.LAST_ID)).alias("doc"), F.crc32(F.coalesce(F.col(text_column), F.lit("")).cast("binary")).alias("mark"), held_in.alias("learn"), F.col(text_column).alias("text"))
-    corpus = count_corpus(rows.where("learn").select("text"))
+    corpus, counted = count_corpus(rows.where("learn").select("text"))
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sums = rows.mapInArrow(_dealt(corpus, shards), "shard int, tokens binary").groupBy("shard").applyInArrow(_scored(corpus), _SUMS)
+    dealt = rows.mapInArrow(_dealt(corpus, shards), "shard int, tokens binary").repartition(shards, "shard")
+    # all other words have the least variety
+    varied = counted.where(F.pow("n", F.lit(corpus.growth)) > LEAST_VARIETY).select(F.col("token").bitwiseAND((1 << KEY_BITS) - 1).alias("key"), "n")
+    before = dealt.mapInArrow(_predecessors, "shard int, key long").join(varied, "key").distinct()
+    sums = dealt.groupBy("shard").cogroup(before.groupBy("shard")).applyInArrow(_scored(corpus), _SUMS)
     by_row = sums.groupBy("doc", "mark", "held_out").agg(*[F.sum(c).alias(c) for c in ("ends", "tokens", "known", "base", "score")])
     each = by_row.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("ends"))))
     size = math.log10(corpus.tokens + corpus.distinct + 1)
