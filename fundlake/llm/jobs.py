@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.llm import fingerprints, mixing, ngrams, packing, passages, quality, repeated_bytes, simhash, token_files, toxicity
+from fundlake.llm import clusters, fingerprints, languages, mixing, ngrams, packing, passages, quality, repeated_bytes, simhash, token_files, toxicity, whitening
 from fundlake.session import new_run_dir
 from fundlake.sources.tables import read_table
 
@@ -20,6 +20,11 @@ def _sha256_of_words(text: str) -> Column:
     return F.sha2(spaced.cast("binary"), 256)
 
 
+def _held_out(folds: int, fold: int) -> Column:
+    """CRC-32 of the document's id as text leaves ``fold``; a row without an id is never learned from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(True))
+
+
 def run_edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of each document, and how like it is to an edited copy's and to the next document's."""
     return fingerprints.compare_with_edits(_documents(spark, folder))
@@ -65,7 +70,7 @@ def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs, learned = _documents(spark, folder), toxicity.learned_from()
     model = toxicity.learn_toxicity(docs, read_table(spark, folder, "labels").where(learned))
     scores = toxicity.toxicity_scores(docs, model).withColumnRenamed("id", "doc_id")
-    return scores.select("doc_id", (~learned).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    return scores.select("doc_id", F.coalesce(~learned, F.lit(True)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def run_source_mixture(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,3 +85,21 @@ def run_token_files(spark: SparkSession, folder: str) -> DataFrame:
     token_files.write_token_files(_documents(spark, folder), path)
     read = token_files.read_token_files(spark, path)
     return read.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def run_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of each document, learned from two thirds of them; the rest are held out."""
+    docs, held_out = _documents(spark, folder), _held_out(3, 1)
+    told = languages.tell_languages(docs, languages.learn_languages(docs.where(~held_out))).withColumnRenamed("id", "doc_id")
+    return told.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score")
+
+
+def run_vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's cluster after five rounds with 40 centroids, and its distance from the centroid."""
+    return clusters.cluster_vectors(read_table(spark, folder, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def run_whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's 16 components of largest variance, scaled to variance 1; a deviation too large for a long is missing."""
+    white = whitening.whiten_vectors(read_table(spark, folder, "embeddings")).withColumnRenamed("id", "vec_id")
+    return white.withColumn("deviation", F.col("deviation").try_cast("long"))
