@@ -35,6 +35,8 @@ from fundlake.llm import words as W
 
 #: Words with more than this share of all tokens are spread over the shards, which all know their counts.
 SPREAD_SHARE = 1 / 2000
+#: Tokens of a shard that are unpacked at a time.
+PIECE_TOKENS = 1 << 19
 DISCOUNT = 0.75
 LEAST_VARIETY = 4.0
 KEY_BITS = 40
@@ -148,14 +150,10 @@ class Corpus:
 class Trie:
     """Words with their predecessors: counts, and logarithms of c(vw) + m(v) p(w) and of p(w)."""
 
-    def __init__(self, words: np.ndarray, before: np.ndarray, variety: np.ndarray, corpus: Corpus):
-        order = np.lexsort((before, words))
-        words, before, variety = words[order], before[order], variety[order]
+    def __init__(self, words: np.ndarray, before: np.ndarray, pairs: np.ndarray, variety: np.ndarray, corpus: Corpus):
+        """Each distinct pair once, ascending, with its count and m(v)."""
         new_word = np.r_[True, words[1:] != words[:-1]][: len(words)]
-        new = new_word | np.r_[True, before[1:] != before[:-1]][: len(words)]
-        starts = np.flatnonzero(new)
-        pairs = np.diff(np.r_[starts, len(words)])
-        rank = np.cumsum(new_word)[starts] - 1
+        rank = np.cumsum(new_word) - 1
         distinct = words[new_word]
         counts = np.bincount(rank, pairs, minlength=len(distinct)).astype(np.int64)
         at = np.minimum(np.searchsorted(corpus.spread, distinct), max(0, len(corpus.spread) - 1))
@@ -164,9 +162,9 @@ class Trie:
         share = corpus.share(counts)
         self.words, self.counts = MonotoneList(distinct), _mapped(counts)
         self.pointers = MonotoneList(np.r_[np.searchsorted(rank, np.arange(len(distinct))), len(rank)].astype(np.uint64))
-        self.before = MonotoneList((rank.astype(np.uint64) << np.uint64(32)) | before[starts].astype(np.uint64))
+        self.before = MonotoneList((rank.astype(np.uint64) << np.uint64(32)) | before.astype(np.uint64))
         self.alone = Quantised(np.log10(share)) if len(share) else Quantised(share)
-        self.together = Quantised(np.log10(pairs + variety[starts] * share[rank])) if len(rank) else Quantised(share)
+        self.together = Quantised(np.log10(pairs + variety * share[rank])) if len(rank) else Quantised(share)
 
     def find(self, words: np.ndarray, before: np.ndarray, variety: np.ndarray, corpus: Corpus) -> tuple[np.ndarray, np.ndarray]:
         """(count of each word, logarithm of c(vw) + m(v) p(w))."""
@@ -273,46 +271,93 @@ def _predecessors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 _SUMS = "doc long, mark long, held_out boolean, ends long, tokens long, known long, base double, score double"
+_SUMS_ARROW = pa.schema([("doc", pa.int64()), ("mark", pa.int64()), ("held_out", pa.bool_()), ("ends", pa.int64()), ("tokens", pa.int64()), ("known", pa.int64()), ("base", pa.float64()), ("score", pa.float64())])
+
+
+@dataclass
+class _Tokens:
+    """Some of a shard's tokens: their rows, words and predecessors, and each row's document."""
+
+    docs: np.ndarray
+    marks: np.ndarray
+    learns: np.ndarray
+    rows: np.ndarray
+    words: np.ndarray
+    before: np.ndarray
+    above: np.ndarray
+
+
+def _pieces(packed: pa.ChunkedArray) -> Iterator[_Tokens]:
+    """A shard's tokens, unpacked about ``PIECE_TOKENS`` at a time."""
+
+    def joined(parts: list[list[np.ndarray]]) -> _Tokens:
+        docs, marks, learn, row, distinct, word, before, above = zip(*parts)
+        shift = np.cumsum([0, *map(len, docs)])
+        rows = np.concatenate([r + s for r, s in zip(row, shift)])
+        words = np.concatenate([d[w] for d, w in zip(distinct, word)])
+        return _Tokens(np.concatenate(docs), np.concatenate(marks), np.concatenate(learn), rows, words, np.concatenate(before), np.concatenate(above))
+
+    parts, held = [], 0
+    for one in packed:
+        table = pa.ipc.open_stream(one.as_buffer()).read_all()
+        parts.append([table[c].chunk(0).values.to_numpy(zero_copy_only=False) for c in _STRINGS.names])
+        held += len(parts[-1][3])
+        if held >= PIECE_TOKENS:
+            yield joined(parts)
+            parts, held = [], 0
+    if parts:
+        yield joined(parts)
+
+
+def _distinct_pairs(pairs: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """(word, predecessor, its upper bits, count) of all ``pairs``, each distinct pair once, ascending."""
+    words, before, above, times = (np.concatenate(c) for c in zip(*pairs))
+    order = np.lexsort((before, words))
+    words, before = words[order], before[order]
+    first = np.flatnonzero(np.r_[True, (words[1:] != words[:-1]) | (before[1:] != before[:-1])][: len(words)])
+    counts = np.add.reduceat(times[order], first) if len(first) else times[:0]
+    return words[first], before[first], above[order[first]], counts
 
 
 def _scored(corpus: Corpus):
     """Build one shard's trie from its tokens to learn from, and score all its tokens by document."""
 
-    def variety_before(keys: np.ndarray, counted: pa.Table) -> np.ndarray:
-        """m(v) of predecessors; those not in ``counted`` have the least."""
-        known, n = counted["key"].to_numpy(), counted["n"].to_numpy()
+    def variety_before(keys: np.ndarray, known: np.ndarray, varieties: np.ndarray) -> np.ndarray:
+        """m(v) of predecessors; those not among the ``known`` have the least."""
         if not len(known):
             return np.full(len(keys), LEAST_VARIETY)
-        order = np.lexsort((n, known))
-        known, varieties = known[order], corpus.variety(n[order])
         at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
         return np.where(known[at] == keys, varieties[at], LEAST_VARIETY)
 
     def run(shard: pa.Table, counted: pa.Table) -> pa.Table:
-        parts = [pa.ipc.open_stream(t).read_all() for t in shard["tokens"].to_pylist()]
-        columns: list[list[np.ndarray]] = [[p[c].chunk(0).values.to_numpy(zero_copy_only=False) for p in parts] for c in _STRINGS.names]
-        docs, marks, learn, row, distinct, word, before, above = columns
-        shift = np.cumsum([0, *map(len, docs)])
-        rows = np.concatenate([r + s for r, s in zip(row, shift)])
-        tokens = np.concatenate([d[w] for d, w in zip(distinct, word)])
-        before, learns = np.concatenate(before), np.concatenate(learn)
-        variety = variety_before(_keys(before, np.concatenate(above)), counted)
-        on = learns[rows]
-        trie = Trie(tokens[on], before[on], variety[on], corpus)
-        sums = np.zeros((5, shift[-1]))
-        step = 1 << 19
-        for a in range(0, len(tokens), step):
-            part = slice(a, a + step)
-            counts, score = trie.find(tokens[part], before[part], variety[part], corpus)
-            end = tokens[part] == END
+        known, n = counted["key"].to_numpy(), counted["n"].to_numpy()
+        order = np.lexsort((n, known))
+        known, varieties = known[order], corpus.variety(n[order])
+        none = np.zeros(0, np.uint64), np.zeros(0, np.uint32), np.zeros(0, np.uint8), np.zeros(0, np.int64)
+        pairs, added = [none], 0
+        for piece in _pieces(shard["tokens"]):
+            on = piece.learns[piece.rows]
+            pairs.append(_distinct_pairs([(piece.words[on], piece.before[on], piece.above[on], np.ones(int(on.sum()), np.int64))]))
+            added += len(pairs[-1][0])
+            if added > max(len(pairs[0][0]), PIECE_TOKENS):
+                pairs, added = [_distinct_pairs(pairs)], 0
+        words, before, above, times = _distinct_pairs(pairs)
+        trie = Trie(words, before, times, variety_before(_keys(before, above), known, varieties), corpus)
+        del pairs, words, before, above, times
+        found = []
+        for piece in _pieces(shard["tokens"]):
+            variety = variety_before(_keys(piece.before, piece.above), known, varieties)
+            counts, score = trie.find(piece.words, piece.before, variety, corpus)
+            end = piece.words == END
             # a word is also what the next one's probability is divided by; a text's end stands for its beginning
             divisor = np.log10(counts + corpus.variety(counts))
-            for k, values in enumerate((end, None, counts > 0, np.log10(counts + 1.0), score - divisor)):
-                sums[k] += np.bincount(rows[part], values, minlength=shift[-1])
-        return pa.table({
-            "doc": np.concatenate(docs), "mark": np.concatenate(marks), "held_out": ~learns, "ends": sums[0].astype(np.int64),
-            "tokens": sums[1].astype(np.int64), "known": sums[2].astype(np.int64), "base": sums[3], "score": sums[4],
-        })
+            each = (end, None, counts > 0, np.log10(counts + 1.0), score - divisor)
+            ends, tokens, seen, base, score = (np.bincount(piece.rows, values, minlength=len(piece.docs)) for values in each)
+            found.append(pa.table({
+                "doc": piece.docs, "mark": piece.marks, "held_out": ~piece.learns, "ends": ends.astype(np.int64),
+                "tokens": tokens.astype(np.int64), "known": seen.astype(np.int64), "base": base, "score": score,
+            }))
+        return pa.concat_tables(found) if found else _SUMS_ARROW.empty_table()
 
     return run
 

@@ -10,25 +10,36 @@ document of each one.
 Windows repeated inside a batch of input are settled before the shuffle: only
 the batch's earliest document asks its bucket.  A passage that a third of all
 documents share so sends one string for each batch, not one for each copy.
+
+The number of buckets follows from the size of the texts, so that a bucket
+fits in a task's memory.  Runs of words that are frequent in a sample come last
+in the order of minimisers: a window only goes to the bucket of a common run if
+it has no other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.llm import words as W
 
 MINIMISER_WORDS = 3
-#: Buckets for each shuffle partition; one bucket is sorted at a time.
-BUCKETS_A_PARTITION = 4
+#: Bytes of text for each bucket; its strings take about three times as much, and sorting them thirty times that.
+BUCKET_BYTES = 1 << 20
+#: One document in so many is searched for frequent runs, which only decide where windows meet.
+SAMPLED = 32
+#: A run is frequent if the sample says that it occurs this often; with every window around it that fills half a bucket.
+FREQUENT = 8000
+MOST_FREQUENT_RUNS = 1 << 16
 
-_STRING = pa.schema([("key", pa.int64()), ("mark", pa.int64()), ("at", pa.int64()), ("words", pa.binary())])
 _SPAN = "key long, mark long, span long"
 _WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
@@ -55,16 +66,56 @@ def _spans(row: np.ndarray, at: np.ndarray, width: int) -> tuple[np.ndarray, np.
     return row[new], (at[new] << 32) | (at[last] + width)
 
 
-def _packed(width: int, buckets: int):
+def _runs(hashes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Hash of every run of three words, those of ``frequent`` runs above all others."""
+    runs = W.span_hashes(hashes, MINIMISER_WORDS) >> np.uint64(1)
+    if len(frequent):
+        at = np.minimum(np.searchsorted(frequent, runs), len(frequent) - 1)
+        runs = np.where(frequent[at] == runs, runs | np.uint64(1 << 63), runs)
+    return runs
+
+
+def _repeated_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of three words that occur more than once in a batch."""
+    for whole in batches:
+        for batch in W.bounded_slices(whole, "text"):
+            runs, n = np.unique(_runs(W.split_words(W.as_bytes(batch.column("text"))).hashes(), np.zeros(0, np.uint64)), return_counts=True)
+            yield pa.record_batch([pa.array(runs[n > 1].view(np.int64)), pa.array(n[n > 1])], names=["run", "n"])
+
+
+def _frequent_runs(rows: DataFrame) -> np.ndarray:
+    """Hashes of the most frequent runs of three words, ascending."""
+    sample = rows.where(F.pmod(F.xxhash64("key", "mark"), F.lit(SAMPLED)) == 0).select("text")
+    counted = sample.mapInArrow(_repeated_runs, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+    most = counted.where(F.col("n") * SAMPLED > FREQUENT).orderBy(F.desc("n"), "run").limit(MOST_FREQUENT_RUNS)
+    return np.sort(np.array([r["run"] for r in most.collect()], np.int64).view(np.uint64))
+
+
+def _pack(columns: list[np.ndarray], strings: list[bytes]) -> bytes:
+    """Columns of whole numbers, one value for each string, and the strings."""
+    numbers = np.vstack([*columns, [len(s) for s in strings]]).astype("<i8")
+    return zstandard.compress(b"".join([len(strings).to_bytes(8, "little"), numbers.tobytes(), *strings]), 1)
+
+
+def _unpack(packed: bytes) -> tuple[np.ndarray, list[bytes]]:
+    """(keys, marks and places as rows, strings) that ``_pack`` was given."""
+    data = zstandard.decompress(packed)
+    n = int.from_bytes(data[:8], "little")
+    numbers = np.frombuffer(data, "<i8", 4 * n, 8).reshape(4, n)
+    ends = (8 + 32 * n + np.cumsum(numbers[3])).tolist()
+    return numbers[:3], [data[i:j] for i, j in zip([8 + 32 * n, *ends], ends)]
+
+
+def _packed(width: int, buckets: int, frequent: np.ndarray):
     """Map batches of (key, mark, text) to settled spans and to packed strings for their buckets."""
     schema = pa.schema([("bucket", pa.int32()), ("strings", pa.binary()), ("key", pa.int64()), ("mark", pa.int64()), ("span", pa.int64())])
 
     def strings(words: W.Words, keys, marks, hashes, open_at) -> Iterator[tuple[int, bytes]]:
-        least = W.sliding_minimum(W.span_hashes(hashes, MINIMISER_WORDS), width - MINIMISER_WORDS + 1)[open_at]
+        least = W.sliding_minimum(_runs(hashes, frequent), width - MINIMISER_WORDS + 1)[open_at]
         text = words.text[open_at]
         new = np.r_[True, (open_at[1:] != open_at[:-1] + 1) | (least[1:] != least[:-1]) | (text[1:] != text[:-1])]
         first, last = open_at[new], open_at[np.r_[new[1:], True]]
-        bucket = ((least[new] >> np.uint64(20)) % np.uint64(buckets)).astype(np.int64)
+        bucket = (W.mixed(least[new]) % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
         bucket, first, last = bucket[order], first[order], last[order]
         text = words.text[first]
@@ -72,13 +123,8 @@ def _packed(width: int, buckets: int):
         packed = [words.data[i:j] for i, j in zip(a, b)]
         at = first - words.firsts()[text]
         edges = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1], True])
-        options = pa.ipc.IpcWriteOptions(compression="zstd")
         for lo, hi in zip(edges[:-1].tolist(), edges[1:].tolist()):
-            sink = pa.BufferOutputStream()
-            columns = [pa.array(keys[text[lo:hi]]), pa.array(marks[text[lo:hi]]), pa.array(at[lo:hi]), pa.array(packed[lo:hi], pa.binary())]
-            with pa.ipc.new_stream(sink, _STRING, options=options) as out:
-                out.write_batch(pa.record_batch(columns, schema=_STRING))
-            yield int(bucket[lo]), sink.getvalue().to_pybytes()
+            yield int(bucket[lo]), _pack([keys[text[lo:hi]], marks[text[lo:hi]], at[lo:hi]], packed[lo:hi])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -110,9 +156,9 @@ def _counted(width: int):
         packed = [s for s in bucket["strings"].to_pylist() if s is not None]
         if not packed:
             return settled
-        table = pa.concat_tables([pa.ipc.open_stream(s).read_all() for s in packed])
-        keys, marks, start = (table[c].to_numpy() for c in ("key", "mark", "at"))
-        words = W.split_words(table["words"].to_pylist())
+        numbers, strings = zip(*map(_unpack, packed))
+        keys, marks, start = np.hstack(numbers)
+        words = W.split_words(list(chain.from_iterable(strings)))
         n = len(words.starts) - width + 1
         at = np.flatnonzero(words.text[:n] == words.text[width - 1 :])
         at = at[_repeated(words.hashes(), at, keys[words.text[at]], width)]
@@ -152,12 +198,12 @@ def remove_repeated_passages(docs: DataFrame, width: int = 13, id_column: str =
     """
     if width <= MINIMISER_WORDS:
         raise ValueError(f"width must be over {MINIMISER_WORDS}")
-    spark = docs.sparkSession
-    buckets = BUCKETS_A_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     key = F.coalesce(F.col(id_column).cast("long"), F.lit(W.LAST_ID))
     mark = F.xxhash64(text_column)
     rows = docs.select(key.alias("key"), mark.alias("mark"), F.col(text_column).alias("text"))
-    packed = rows.mapInArrow(_packed(width, buckets), "bucket int, strings binary, key long, mark long, span long")
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = 1 + size // BUCKET_BYTES
+    packed = rows.mapInArrow(_packed(width, buckets, _frequent_runs(rows)), "bucket int, strings binary, key long, mark long, span long")
     spans = (
         packed.groupBy("bucket").applyInArrow(_counted(width), _SPAN)
         .groupBy(F.col("key").alias("__key"), F.col("mark").alias("__mark"))
