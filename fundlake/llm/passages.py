@@ -1,7 +1,7 @@
 """Remove passages that an earlier document already has, by windows of words.
 
 Super-k-mer partitioning: every window of ``width`` words has a minimiser,
-its smallest hashed run of three words.  Consecutive windows that share a
+its smallest hashed run of two words.  Consecutive windows that share a
 minimiser travel as one packed string to the bucket of that minimiser, so a
 window always meets its copies there, and neighbouring windows do not repeat
 their words on the way.  Sorting a bucket's windows gives the earliest
@@ -31,9 +31,9 @@ from pyspark.sql import functions as F
 
 from fundlake.llm import words as W
 
-MINIMISER_WORDS = 3
+MINIMISER_WORDS = 2
 #: Bytes of text for each bucket; its strings take about three times as much, and sorting them thirty times that.
-BUCKET_BYTES = 1 << 20
+BUCKET_BYTES = 1 << 21
 #: One document in so many is searched for frequent runs, which only decide where windows meet.
 SAMPLED = 32
 #: A run is frequent if the sample says that it occurs this often; with every window around it that fills half a bucket.
@@ -67,7 +67,7 @@ def _spans(row: np.ndarray, at: np.ndarray, width: int) -> tuple[np.ndarray, np.
 
 
 def _runs(hashes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Hash of every run of three words, those of ``frequent`` runs above all others."""
+    """Hash of every run of two words, those of ``frequent`` runs above all others."""
     runs = W.span_hashes(hashes, MINIMISER_WORDS) >> np.uint64(1)
     if len(frequent):
         at = np.minimum(np.searchsorted(frequent, runs), len(frequent) - 1)
@@ -76,7 +76,7 @@ def _runs(hashes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
 
 
 def _repeated_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of three words that occur more than once in a batch."""
+    """Runs of two words that occur more than once in a batch."""
     for whole in batches:
         for batch in W.bounded_slices(whole, "text"):
             runs, n = np.unique(_runs(W.split_words(W.as_bytes(batch.column("text"))).hashes(), np.zeros(0, np.uint64)), return_counts=True)
@@ -84,7 +84,7 @@ def _repeated_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _frequent_runs(rows: DataFrame) -> np.ndarray:
-    """Hashes of the most frequent runs of three words, ascending."""
+    """Hashes of the most frequent runs of two words, ascending."""
     sample = rows.where(F.pmod(F.xxhash64("key", "mark"), F.lit(SAMPLED)) == 0).select("text")
     counted = sample.mapInArrow(_repeated_runs, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
     most = counted.where(F.col("n") * SAMPLED > FREQUENT).orderBy(F.desc("n"), "run").limit(MOST_FREQUENT_RUNS)
@@ -94,7 +94,7 @@ def _frequent_runs(rows: DataFrame) -> np.ndarray:
 def _pack(columns: list[np.ndarray], strings: list[bytes]) -> bytes:
     """Columns of whole numbers, one value for each string, and the strings."""
     numbers = np.vstack([*columns, [len(s) for s in strings]]).astype("<i8")
-    return zstandard.compress(b"".join([len(strings).to_bytes(8, "little"), numbers.tobytes(), *strings]), 1)
+    return zstandard.compress(b"".join([len(strings).to_bytes(8, "little"), numbers.tobytes(), *strings]), 3)
 
 
 def _unpack(packed: bytes) -> tuple[np.ndarray, list[bytes]]:

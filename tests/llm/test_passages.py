@@ -68,7 +68,7 @@ def test_a_common_run_does_not_crowd_a_bucket(spark, monkeypatch):
     def run_hash(run):
         return int(passages._runs(split_words([run.encode()]).hashes(), np.zeros(0, np.uint64))[0])
 
-    common = min((f"of the {i}" for i in range(500)), key=run_hash)  # nearly every window around it has it as its smallest run
+    common = min((f"the {i}" for i in range(500)), key=run_hash)  # nearly every window around it has it as its smallest run
     docs = [" ".join(f"{prose(rng, 9, 10**6)} {common}" for _ in range(40)) for _ in range(250)]
     frame = spark.createDataFrame([(i, i, d) for i, d in enumerate(docs)], "key long, mark long, text string")
     monkeypatch.setattr(passages, "SAMPLED", 1)
