@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.operators import landing as L
-from fundlake.operators.performance import best_fund_report
 from fundlake.operators.quality import holdings_dedup
-from fundlake.operators.reconcile import DIFF, all_price_matches, price_reconciliation
+from fundlake.operators.reconcile import DIFF, all_price_matches
+from fundlake.plans.load_log import LoadLog
+from fundlake.plans.report_views import folder_sources, publish_reports
 from fundlake.plans.warehouse import Warehouse, new_warehouse, warehouse_with_holdings
 from fundlake.schema import (
     BEST_FUND_REPORT_COLUMNS,
@@ -29,77 +30,126 @@ from fundlake.schema import (
 from fundlake.sources import catalog, export
 from fundlake.sources import tables as t
 from fundlake.sources.jdbc import holdings_jdbc_roundtrip
+from fundlake.sources.landing import read_landing_folder
+from fundlake.sources.storage import exists
 from fundlake.sources.tables import MarketData
 
 
 def stage_checked_files(landing: DataFrame, wh: Warehouse, run_id: str, skip_loaded: bool = False) -> DataFrame:
     """Parse and check every landing file once and keep the result as this run's staging table.
 
-    The staged table holds each file's verdict and its records; the
-    quarantine list, the row counts and the row load all read it, so they
-    see the same snapshot of the landing folder and no file is parsed twice.
+    The staged table holds each file's verdict and its records, and whether
+    holdings already had rows of it; the quarantine list, the row counts and
+    the row load all read it, so they see the same snapshot of the landing
+    folder and no file is parsed twice.
     """
     checked = L.file_checks(L.parsed_files(L.spread_files(landing)))
+    loaded = wh.holdings().select("file_nm").distinct().withColumn("loaded_before", F.lit(True))
+    checked = checked.join(loaded, "file_nm", "left")
     if skip_loaded:
-        loaded = wh.holdings().select("file_nm").distinct()
-        checked = checked.join(loaded, "file_nm", "left_anti")
-    path = wh.path(f"staged_files/run={run_id}")
+        checked = checked.where(F.col("loaded_before").isNull())
     checked.select(
-        "file_path", "file_nm", "fund_nm", "file_dt", "modified_at", "reason", "records"
-    ).write.mode("error").parquet(path)
-    return landing.sparkSession.read.parquet(path)
+        "file_path", "file_nm", "fund_nm", "file_dt", "modified_at", "reason", "records", "loaded_before"
+    ).write.mode("error").parquet(_staged_path(wh, run_id))
+    return _staged(wh, run_id)
 
 
-def load_statements(landing: DataFrame, wh: Warehouse, skip_loaded: bool = False) -> DataFrame:
+def _staged_path(wh: Warehouse, run_id: str) -> str:
+    return wh.path(f"staged_files/run={run_id}")
+
+
+def _staged(wh: Warehouse, run_id: str) -> DataFrame:
+    return wh.spark.read.parquet(_staged_path(wh, run_id))
+
+
+def _record(staged: DataFrame, wh: Warehouse, run_id: str) -> None:
+    """Add the load's rejected files to the quarantine list and its row counts to the audit, each once."""
+    rejected = staged.where(F.col("reason").isNotNull()).select("file_path", "file_nm", "reason")
+    for rows, path in ((rejected, wh.quarantine_path), (L.rows_per_file_audit(staged), wh.audit_path)):
+        rows = rows.withColumn("run_id", F.lit(run_id))
+        if exists(wh.spark, path):
+            recorded = wh.spark.read.schema(rows.schema).parquet(path)
+            rows = rows.join(recorded.where(F.col("run_id") == run_id).select("file_nm"), "file_nm", "left_anti").select(*rows.columns)
+        rows.write.mode("append").parquet(path)
+
+
+def complete_stopped_loads(wh: Warehouse) -> None:
+    """Append what is missing of the loads that stopped after their first rows may have got into holdings.
+
+    Each new file's rows in holdings are compared with its staged ones, so all
+    of them are there once afterwards, and stopping this does no harm.  Files
+    that holdings had before such a load began stay as they are, for nothing
+    tells their earlier rows from later ones.  Only one load may run at a time.
+    """
+    log = LoadLog(wh)
+    for run_id in log.stopped():
+        staged = _staged(wh, run_id)
+        new = staged.where(F.col("loaded_before").isNull())
+        held = wh.holdings().join(new.select("file_nm").distinct(), "file_nm", "left_semi")
+        missing = L.statement_rows(new).select(*HOLDINGS_COLUMNS).exceptAll(held.select(*HOLDINGS_COLUMNS))
+        catalog.append_holdings(missing.checkpoint(), wh.holdings_table)
+        _record(staged, wh, run_id)
+        log.end(run_id)
+
+
+def load_statements(landing: DataFrame, wh: Warehouse, skip_loaded: bool = False, run_id: str | None = None) -> DataFrame:
     """Validate and load a landing folder into the warehouse holdings table.
 
-    Stages every file's verdict and records, appends the quarantine list
-    and the rows of every file that passed, then the per-file row counts, so
-    that these never name a file whose rows aren't in holdings.  With
-    ``skip_loaded`` files whose name is already in holdings are left out,
-    which makes the load restartable: a rerun after a stop adds only the
-    files the stopped run did not commit.  Returns all rows that holdings has
-    of the files this run loaded.
+    Completes loads that stopped, then stages every file's verdict and
+    records, appends the rows of every file that passed, and then the
+    quarantine list and the per-file row counts, so that these never name a
+    file whose rows aren't in holdings.  With ``skip_loaded`` files whose name
+    is already in holdings are left out, so a rerun after a stop adds only
+    what the stopped run did not.  A ``run_id`` that has been loaded isn't
+    loaded again.  Returns all rows that holdings has of the files this run
+    loaded.
     """
-    run_id = uuid.uuid4().hex[:12]
-    staged = stage_checked_files(landing, wh, run_id, skip_loaded)
-    staged.where(F.col("reason").isNotNull()).select("file_path", "file_nm", "reason").withColumn(
-        "run_id", F.lit(run_id)
-    ).write.mode("append").parquet(wh.quarantine_path)
-    catalog.append_holdings(L.statement_rows(staged), wh.holdings_table)
-    L.rows_per_file_audit(staged).withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(
-        wh.audit_path
-    )
+    log, run_id = LoadLog(wh), run_id or uuid.uuid4().hex[:12]
+    complete_stopped_loads(wh)
+    if log.has_ended(run_id):
+        staged = _staged(wh, run_id)
+    else:
+        if exists(wh.spark, _staged_path(wh, run_id)):
+            # an attempt under this name stopped while it staged files; nothing of it is in holdings
+            return load_statements(landing, wh, skip_loaded, f"{run_id}-again")
+        staged = stage_checked_files(landing, wh, run_id, skip_loaded)
+        log.begin(run_id)
+        catalog.append_holdings(L.statement_rows(staged), wh.holdings_table)
+        _record(staged, wh, run_id)
+        log.end(run_id)
     added = staged.where(F.col("reason").isNull()).select("file_nm")
     return wh.holdings().join(added, "file_nm", "left_semi").select(*HOLDINGS_COLUMNS)
 
 
-def publish_reports(holdings: DataFrame, market: MarketData) -> tuple[DataFrame, DataFrame]:
-    """Publish the reconciliation and best-fund reports as views over the current tables."""
-    recon = catalog.publish_view(price_reconciliation(holdings, market), RECON_VIEW)
-    best = catalog.publish_view(best_fund_report(holdings), BEST_FUND_VIEW)
-    return recon, best
-
-
 def export_reports(spark: SparkSession, reports_path: str) -> None:
     """Export both published reports as CSV, replacing earlier exports."""
     export.export_csv(spark.table(RECON_VIEW), f"{reports_path}/recon_report")
     export.export_csv(spark.table(BEST_FUND_VIEW), f"{reports_path}/best_fund_report", ordered=True)
 
 
-def monthly_reporting_run(landing: DataFrame, market: MarketData, wh: Warehouse) -> DataFrame:
-    """Ensure the table, load the folder, publish both views and export both reports.
+def monthly_reporting_run(landing: DataFrame, market_folder: str, wh: Warehouse) -> DataFrame:
+    """Ensure the table, load the landing files, publish both views and export both reports.
 
-    Returns the reconciliation view after the load.
+    ``market_folder`` holds the security masters and price tables.  Returns
+    the reconciliation view after the load.
     """
-    spark = landing.sparkSession
+    spark = wh.spark
     catalog.create_holdings_table(spark, wh.holdings_table, f"{wh.root}/holdings")
     load_statements(landing, wh)
-    publish_reports(wh.holdings(), market)
+    publish_reports(spark, folder_sources(market_folder, catalog.files_of(spark, wh.holdings_table)))
     export_reports(spark, wh.reports_path)
     return spark.table(RECON_VIEW)
 
 
+def reports_from_folder(spark: SparkSession, landing_folder: str, market_folder: str, wh: Warehouse | None = None) -> DataFrame:
+    """Both reports from a folder of statement CSV files; returns the reconciliation.
+
+    Loads the files into the warehouse's holdings table, a new one by default,
+    and publishes and exports the reports.
+    """
+    return monthly_reporting_run(read_landing_folder(spark, landing_folder), market_folder, wh or new_warehouse(spark, "folder"))
+
+
 def recon_change_after_load(holdings: DataFrame, new_rows: DataFrame, market: MarketData) -> DataFrame:
     """Reconciliation rows that a load adds ('new') or changes ('changed').
 
@@ -277,7 +327,7 @@ def run_monthly_reporting_run(spark: SparkSession, folder: str) -> DataFrame:
     reconciliation.
     """
     wh = warehouse_with_holdings(spark, "monthly", t.holdings(spark, folder))
-    return monthly_reporting_run(t.statement_files(spark, folder), t.market_data(spark, folder), wh)
+    return monthly_reporting_run(t.statement_files(spark, folder), folder, wh)
 
 
 def run_recon_change_after_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -303,14 +353,14 @@ def run_create_holdings_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_publish_report_views(spark: SparkSession, folder: str) -> DataFrame:
     """Both reports published as views; returns the best-fund view."""
-    publish_reports(t.holdings(spark, folder), t.market_data(spark, folder))
+    publish_reports(spark, folder_sources(folder))
     return spark.table(BEST_FUND_VIEW)
 
 
 def run_export_report_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Both reports exported as CSV; returns the best-fund export read back as text."""
     wh = new_warehouse(spark, "export")
-    publish_reports(t.holdings(spark, folder), t.market_data(spark, folder))
+    publish_reports(spark, folder_sources(folder))
     export_reports(spark, wh.reports_path)
     return export.read_exported_csv(spark, f"{wh.reports_path}/best_fund_report", BEST_FUND_REPORT_COLUMNS)
 

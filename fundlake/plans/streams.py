@@ -8,11 +8,15 @@ caught up.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from fundlake.plans.warehouse import new_warehouse
-from fundlake.schema import HOLDINGS_COLUMNS, HOLDINGS_SCHEMA
+from fundlake.plans.loading import load_statements
+from fundlake.plans.warehouse import Warehouse, new_warehouse
 from fundlake.sources import tables as t
+from fundlake.sources.catalog import create_holdings_table
 from fundlake.streaming import jobs as S
 
 #: Bounds the work of one micro-batch when a backlog is read.
@@ -55,13 +59,26 @@ def run_streaming_best_fund(spark: SparkSession, folder: str) -> DataFrame:
     return S.read_published(spark, out).orderBy("file_dt")
 
 
+def start_statement_load(landing: DataFrame, wh: Warehouse, checkpoint: str) -> StreamingQuery:
+    """Load arriving statement files into the warehouse's holdings table, each file once.
+
+    Every micro-batch is one load, named by the stream and the batch's number.
+    A batch that is replayed after a restart is completed if it had stopped,
+    and else left as it is.
+    """
+
+    def load(batch: DataFrame, number: int) -> None:
+        session = batch.sparkSession
+        stream = session.sparkContext.getLocalProperty("sql.streaming.queryId")
+        load_statements(batch, replace(wh, spark=session), skip_loaded=True, run_id=f"{stream}-{number}")
+
+    return landing.writeStream.queryName("statement_load").option("checkpointLocation", checkpoint).foreachBatch(load).trigger(availableNow=True).start()
+
+
 def run_streaming_statement_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Holdings rows loaded exactly once per arriving file, through the file sink."""
+    """Holdings rows loaded exactly once per arriving file, into the holdings table."""
     wh = new_warehouse(spark, "stream_ingest")
-    rows, bad = S.start_statement_ingest(
-        _stream_of(spark, folder, t.STATEMENT_FILES), wh.path("holdings"), wh.quarantine_path,
-        wh.path("checkpoint"),
-    )
-    rows.awaitTermination()
-    bad.awaitTermination()
-    return spark.read.schema(HOLDINGS_SCHEMA).parquet(wh.path("holdings")).select(*HOLDINGS_COLUMNS)
+    create_holdings_table(spark, wh.holdings_table, wh.path("holdings"))
+    start_statement_load(_stream_of(spark, folder, t.STATEMENT_FILES), wh, wh.path("checkpoint")).awaitTermination()
+    spark.catalog.refreshTable(wh.holdings_table)
+    return wh.holdings()

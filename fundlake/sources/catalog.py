@@ -51,11 +51,16 @@ def append_holdings(rows: DataFrame, table: str) -> None:
     rows.sparkSession.catalog.refreshTable(table)
 
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Publish a report as a named view, replacing any view of that name.
-
-    The view keeps the report's plan, not its rows: reading it again later
-    recomputes the report over whatever the tables hold then.
-    """
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+def files_of(spark: SparkSession, table: str) -> str:
+    """The table's files as a SQL relation that is listed anew for each query; an empty table by its name."""
+    if not spark.table(table).inputFiles():
+        return table
+    detail = {row["col_name"]: row["data_type"] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    return f"parquet.`{detail['Location']}`"
+
+
+def publish_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
+    """Publish a query as a catalog view, replacing any view of that name, one of this session included."""
+    spark.catalog.dropTempView(name)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {sql}")
+    return spark.table(name)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundlake.schema import STATEMENT_COLUMNS
+from fundlake.sources.landing_folder import LandingFolder
 
 # The fixed schema of Spark's binaryFile source.
 BINARY_FILE_SCHEMA = T.StructType([
@@ -18,15 +19,13 @@ BINARY_FILE_SCHEMA = T.StructType([
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """file_path, modified_at and content (UTF-8 text) of every file directly in ``folder``.
+    """file_path, modified_at (UTC) and content (UTF-8 text) of every file directly in ``folder``.
 
-    Uses the ``binaryFile`` source, which reads each file whole in one task
-    and lists the folder without recursing.  The file-source listing skips
-    names starting with '_' or '.', so a folder that may hold such
-    statements should be listed by the storage system and passed as a
-    table of the same shape instead.
+    Hidden and empty files are included.  ``folder`` is a path that all
+    executors reach, or a URI that Arrow's file systems know.
     """
-    return _landing_columns(spark.read.format("binaryFile").load(folder))
+    spark.dataSource.register(LandingFolder)
+    return spark.read.format(LandingFolder.name()).load(folder)
 
 
 def _landing_columns(raw: DataFrame) -> DataFrame:
@@ -55,8 +54,7 @@ def read_landing_stream(spark: SparkSession, folder: str, max_files_per_trigger:
 def read_statement_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Statement records of a folder through Spark's CSV reader, for files too large to hold whole.
 
-    Splits large files across tasks instead of reading each file into one
-    row.  Header lines are dropped, fields 1-8 are read as text by position
+    One task reads a file, record by record instead of into one row.  Header lines are dropped, fields 1-8 are read as text by position
     (quoted commas and line breaks handled, ``""`` as an escaped quote) and
     every record carries ``file_nm``, the decoded base name of its file.
     Width and number checks still belong to the per-file path; use this

@@ -1,12 +1,10 @@
-"""Continuously maintained loads and reports.
-
-* The statement load is stateless per file, so it writes through Spark's
-  file sink, whose commit log makes every micro-batch land exactly once.
-* The reports aggregate in the streaming state store (checkpointed), in
-  complete mode; each micro-batch replaces the published result with the
-  current one, which makes a replayed batch harmless.  No watermark is
-  set, so late rows are never dropped: the state holds one row per report
-  key, the size of the report itself.
+"""Continuously maintained reports.
+
+The reports aggregate in the streaming state store (checkpointed), in
+complete mode; each micro-batch replaces the published result with the
+current one, which makes a replayed batch harmless.  No watermark is set, so
+late rows are never dropped: the state holds one row per report key, the size
+of the report itself.
 """
 
 from __future__ import annotations
@@ -18,10 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fundlake.functions.dates import month_label
-from fundlake.operators import landing as L
 from fundlake.operators.performance import best_fund_from_summary, equity_rows
 from fundlake.operators.reconcile import DIFF, all_price_matches
 from fundlake.schema import WIDE_MONEY
+from fundlake.sources.storage import newest_version
 from fundlake.sources.tables import MarketData
 
 
@@ -60,19 +58,10 @@ def _publish_complete(result: DataFrame, output_path: str, checkpoint: str, name
 
 def read_published(spark: SparkSession, output_path: str) -> DataFrame:
     """The newest completely written version under ``output_path``."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(output_path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions = [
-        st.getPath().getName()
-        for st in fs.listStatus(root)
-        if st.isDirectory()
-        and st.getPath().getName().startswith("v")
-        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-    ]
-    if not versions:
+    latest = newest_version(spark, output_path)
+    if latest is None:
         raise FileNotFoundError(f"no complete version under {output_path}")
-    return spark.read.parquet(f"{output_path}/{max(versions)}")
+    return spark.read.parquet(latest)
 
 
 # --- month-end quotes --------------------------------------------------------
@@ -133,32 +122,3 @@ def start_best_fund(holdings: DataFrame, output_path: str, checkpoint: str) -> S
     return _publish_complete(
         pnl_stream(holdings), output_path, checkpoint, "best_fund", best_fund_from_summary
     )
-
-
-# --- statement load ----------------------------------------------------------
-
-def start_statement_ingest(landing: DataFrame, holdings_path: str, quarantine_path: str,
-                           checkpoint: str) -> tuple[StreamingQuery, StreamingQuery]:
-    """Load arriving statement files exactly once per file; quarantine bad files once.
-
-    Two queries share the landing stream: one appends holdings rows,
-    partitioned by file_dt, through the file sink; the other appends the
-    quarantine list.  Each has its own checkpoint.
-    """
-    checked = L.file_checks(L.parsed_files(landing))
-    rows = (
-        L.statement_rows(checked).writeStream.format("parquet")
-        .queryName("statement_rows")
-        .option("checkpointLocation", f"{checkpoint}/rows")
-        .partitionBy("file_dt")
-        .trigger(availableNow=True)
-        .start(holdings_path)
-    )
-    bad = (
-        L.bad_file_quarantine(checked).writeStream.format("parquet")
-        .queryName("statement_quarantine")
-        .option("checkpointLocation", f"{checkpoint}/quarantine")
-        .trigger(availableNow=True)
-        .start(quarantine_path)
-    )
-    return rows, bad

@@ -4,8 +4,11 @@ import os
 import tempfile
 
 from fundlake.operators import landing as L
+from fundlake.plans.streams import start_statement_load
+from fundlake.plans.warehouse import new_warehouse
+from fundlake.sources import landing_folder
+from fundlake.sources.catalog import create_holdings_table
 from fundlake.sources.landing import read_landing_folder, read_landing_stream
-from fundlake.streaming import jobs as S
 
 HEADER = "Type,Ticker,Name,Id,Px,Qty,Rpl,Mv\n"
 
@@ -15,35 +18,44 @@ def write(folder, name, text):
         fh.write(text)
 
 
-def test_batch_folder_keeps_awkward_names(spark):
+def test_every_file_of_a_folder_is_read(spark, monkeypatch):
     folder = tempfile.mkdtemp(prefix="landing-")
-    write(folder, "A+B 5%.2023-03-31.csv", HEADER + "Equities,AAA,Alpha,1,1,1,1,1\n")
-    write(folder, "Oak Fund (1).31-01-2024.csv", HEADER)
-    got = {r.file_nm: (r.fund_nm, str(r.file_dt)) for r in L.file_manifest(read_landing_folder(spark, folder)).collect()}
+    texts = {"A+B 5%.2023-03-31.csv": HEADER + "Equities,AAA,Alpha,1,1,1,1,1\n", "Oak Fund (1).31-01-2024.csv": HEADER, "_Elm.31-01-2024.csv": "é", ".hidden.31-01-2024.csv": "x", "zero.csv": ""}
+    for name, text in texts.items():
+        write(folder, name, text)
+    os.mkdir(f"{folder}/inner.csv")
+    monkeypatch.setattr(landing_folder, "TASK_BYTES", 40)
+    tasks = landing_folder._Reader(folder).partitions()
+    assert len(tasks) > 1 and sum(len(task.files) for task in tasks) == 5
+    read = read_landing_folder(spark, folder)
+    assert {os.path.basename(r.file_path): r.content for r in read.collect()} == texts
+    got = {r.file_nm: (r.fund_nm, str(r.file_dt)) for r in L.file_manifest(read.where("length(content) > 1")).collect()}
     assert got == {"A+B 5%.2023-03-31.csv": ("A+B 5%", "2023-03-31"),
                    "Oak Fund (1).31-01-2024.csv": ("Oak Fund (1)", "2024-01-31")}
 
 
 def test_streamed_folder_loads_each_file_once(spark):
-    folder = tempfile.mkdtemp(prefix="landing-")
-    out = tempfile.mkdtemp(prefix="landing-out-")
-    ckpt = tempfile.mkdtemp(prefix="landing-ckpt-")
+    folder, wh = tempfile.mkdtemp(prefix="landing-"), new_warehouse(spark, "stream_test")
+    create_holdings_table(spark, wh.holdings_table, wh.path("holdings"))
     write(folder, "Elm.31-01-2024.csv", HEADER + "Equities,AAA,Alpha,1,1,1,1,1\nEquities,BBB,Beta,1,2,3,4,5\n")
     write(folder, "broken.csv", HEADER)
 
     def run():
-        rows, bad = S.start_statement_ingest(read_landing_stream(spark, folder, 1), out + "/h", out + "/q", ckpt)
-        rows.awaitTermination()
-        bad.awaitTermination()
+        start_statement_load(read_landing_stream(spark, folder, 1), wh, wh.path("checkpoint")).awaitTermination()
 
     run()
     write(folder, "Elm.29-02-2024.csv", HEADER + "Equities,AAA,Alpha,1,1,1,1,1\n")
     run()
+    # a stop before the last batch's end was noted in the checkpoint: the batch comes again
+    commits = wh.path("checkpoint/commits").removeprefix("file:")
+    last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        os.remove(f"{commits}/{name}")
     run()
-    loaded = spark.read.parquet(out + "/h")
-    assert sorted((r.file_nm, r.symbol) for r in loaded.collect()) == [
+    spark.catalog.refreshTable(wh.holdings_table)
+    assert sorted((r.file_nm, r.symbol) for r in wh.holdings().collect()) == [
         ("Elm.29-02-2024.csv", "AAA"), ("Elm.31-01-2024.csv", "AAA"), ("Elm.31-01-2024.csv", "BBB")]
-    assert [r.file_nm for r in spark.read.parquet(out + "/q").collect()] == ["broken.csv"]
+    assert [r.file_nm for r in spark.read.parquet(wh.quarantine_path).collect()] == ["broken.csv"]
 
 
 def test_csv_reader_path_matches_whole_file_path(spark):

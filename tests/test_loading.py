@@ -3,16 +3,19 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from fundlake.operators import landing as L
 from fundlake.operators.performance import best_fund_report
+from fundlake.operators.reconcile import price_reconciliation
 from fundlake.plans import loading as LD
+from fundlake.plans.report_views import folder_sources
 from fundlake.plans.warehouse import new_warehouse, warehouse_with_holdings
-from fundlake.schema import BEST_FUND_VIEW, HOLDINGS_COLUMNS
+from fundlake.schema import BEST_FUND_VIEW, HOLDINGS_COLUMNS, RECON_VIEW
 from fundlake.sources import catalog, export
 from fundlake.sources import tables as t
-from tests.conftest import sf_dir
+from tests.conftest import assert_rows_equal, sf_dir, spark_rows
 
 HEADER = "TYPE,TICKER,NAME,ID,PX,QTY,RPL,MV\n"
 
@@ -79,19 +82,60 @@ def test_views_see_appended_rows(spark):
     catalog.create_holdings_table(spark, wh.holdings_table, wh.path("holdings"))
     h = t.holdings(spark, folder)
     catalog.append_holdings(h.where(F.col("file_dt") < "2021-01-01"), wh.holdings_table)
-    LD.publish_reports(wh.holdings(), t.market_data(spark, folder))
+    LD.publish_reports(spark, folder_sources(folder, catalog.files_of(spark, wh.holdings_table)))
     early = spark.table(BEST_FUND_VIEW).count()
-    catalog.append_holdings(h.where(F.col("file_dt") >= "2021-01-01"), wh.holdings_table)
-    assert spark.table(BEST_FUND_VIEW).count() == best_fund_report(h).count() > early
+    # another writer, of which this session's catalog knows nothing
+    h.where(F.col("file_dt") >= "2021-01-01").write.mode("append").partitionBy("file_dt").parquet(wh.path("holdings"))
+    m = t.market_data(spark, folder)
+    for session in (spark, spark.newSession()):
+        assert_rows_equal(spark_rows(session.table(BEST_FUND_VIEW)), spark_rows(best_fund_report(h)))
+        assert_rows_equal(spark_rows(session.table(RECON_VIEW)), spark_rows(price_reconciliation(h, m)))
+    assert spark.table(BEST_FUND_VIEW).count() > early
+
+
+def test_stopped_load_is_completed(spark, monkeypatch):
+    wh = new_warehouse(spark, "stopped")
+    catalog.create_holdings_table(spark, wh.holdings_table, wh.path("holdings"))
+    lines = "".join(f"Equities,S{i % 7},Name,1,{i % 3},3,4,5\n" for i in range(30))
+    files = [(f"Fund {k}.{day}-01-2024.csv", HEADER + lines, dt.datetime(2024, 2, 1)) for k in range(3) for day in (15, 31)]
+    files.append(("zero.csv", "", dt.datetime(2024, 3, 1)))
+
+    def some_files_moved(rows, table):
+        append(rows.where("symbol IN ('S1', 'S2') AND file_nm LIKE 'Fund 1%' OR file_nm LIKE 'Fund 2%'"), table)
+        raise KeyboardInterrupt
+
+    append = catalog.append_holdings
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(catalog, "append_holdings", some_files_moved)
+        LD.load_statements(landing(spark, files), wh, skip_loaded=True)
+    assert 0 < wh.holdings().count() < 180
+    LD.load_statements(landing(spark, [*files, ("Late.31-01-2024.csv", HEADER + lines, dt.datetime(2024, 4, 1))]), wh, skip_loaded=True)
+    want = L.statement_rows(L.file_checks(L.parsed_files(landing(spark, [*files, ("Late.31-01-2024.csv", HEADER + lines, dt.datetime(2024, 4, 1))]))))
+    assert multiset(wh.holdings()) == multiset(want)
+    assert [r.file_nm for r in spark.read.parquet(wh.quarantine_path).distinct().collect() if r.file_nm] == ["zero.csv"] * 2
+    assert {r.file_nm: r.rows_loaded for r in spark.read.parquet(wh.audit_path).collect()} == {n: 30 for n in [f[0] for f in files[:-1]] + ["Late.31-01-2024.csv"]}
+
+
+def test_exports_replace_only_exports(spark, tmp_path):
+    frame = spark.createDataFrame([("a",)], "t string")
+    out = f"{tmp_path}/report"
+    export.export_csv(frame, out)
+    export.export_csv(frame.selectExpr("'b' AS t"), out)
+    assert [r.t for r in export.read_exported_csv(spark, out, ["t"]).collect()] == ["b"]
+    (tmp_path / "foreign").mkdir()
+    (tmp_path / "foreign" / "notes.txt").write_text("kept")
+    with pytest.raises(FileExistsError):
+        export.export_csv(frame, f"{tmp_path}/foreign")
+    assert os.listdir(tmp_path / "foreign") == ["notes.txt"]
 
 
 def test_export_csv_text(spark):
     folder = sf_dir("0.001")
     wh = new_warehouse(spark, "export")
-    LD.publish_reports(t.holdings(spark, folder), t.market_data(spark, folder))
+    LD.publish_reports(spark, folder_sources(folder))
     LD.export_reports(spark, wh.reports_path)
     LD.export_reports(spark, wh.reports_path)
-    best_dir = os.path.join(wh.reports_path.removeprefix("file:"), "best_fund_report")
+    best_dir = export.latest_export(spark, f"{wh.reports_path}/best_fund_report").removeprefix("file:")
     parts = [f for f in os.listdir(best_dir) if f.endswith(".csv")]
     assert len(parts) == 1
     lines = open(os.path.join(best_dir, parts[0]), encoding="utf-8").read().split("\n")
@@ -205,7 +249,7 @@ def test_csv_export_quoting_and_numbers(spark):
     )
     out = tempfile.mkdtemp(prefix="export-") + "/report"
     export.export_csv(df, out, ordered=True)
-    text = open(glob.glob(out + "/*.csv")[0], encoding="utf-8").read()
+    text = open(glob.glob(out + "/v*/*.csv")[0], encoding="utf-8").read()
     assert text == ('t,n\n"a,b",1.0000000000\n"say ""hi""",-2.5000000000\n'
                     '"line\nbreak",0.0000000000\n lead ,\n,6.0000000000\n')
     back = [tuple(r) for r in export.read_exported_csv(spark, out, ["t", "n"]).collect()]
@@ -214,17 +258,13 @@ def test_csv_export_quoting_and_numbers(spark):
 
 
 def test_monthly_run_twice_appends_twice(spark):
-    from fundlake.operators.reconcile import price_reconciliation
-    from fundlake.schema import RECON_VIEW
-    from tests.conftest import assert_rows_equal, spark_rows
-
     folder = sf_dir("0.001")
     h, m, land = t.holdings(spark, folder), t.market_data(spark, folder), t.statement_files(spark, folder)
     wh = warehouse_with_holdings(spark, "monthly-twice", h)
     new_rows = L.statement_rows(L.file_checks(L.parsed_files(land)))
-    first = LD.monthly_reporting_run(land, m, wh)
+    first = LD.monthly_reporting_run(land, folder, wh)
     assert_rows_equal(spark_rows(first), spark_rows(price_reconciliation(h.unionByName(new_rows), m)))
-    LD.monthly_reporting_run(land, m, wh)
+    LD.monthly_reporting_run(land, folder, wh)
     assert wh.holdings().count() == h.count() + 2 * new_rows.count()
     assert_rows_equal(spark_rows(spark.table(RECON_VIEW)),
                       spark_rows(price_reconciliation(h.unionByName(new_rows).unionByName(new_rows), m)))

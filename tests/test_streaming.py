@@ -11,6 +11,9 @@ from fundlake.operators import performance as perf
 from fundlake.operators import quotes as q
 from fundlake.operators import reconcile as rc
 from fundlake.sources import tables as t
+from fundlake.plans.streams import start_statement_load
+from fundlake.plans.warehouse import new_warehouse
+from fundlake.sources.catalog import create_holdings_table
 from fundlake.streaming import jobs as S
 from tests.conftest import assert_rows_equal, sf_dir, spark_rows
 
@@ -79,13 +82,10 @@ def test_streaming_month_end_quotes_survives_restart(spark):
 
 def test_streaming_ingest_loads_each_file_once(spark):
     land = t.statement_files(spark, sf_dir("0.001"))
-    out = run_in_two_goes(
-        spark, land, 4,
-        lambda s, o, c: list(S.start_statement_ingest(s, o + "/holdings", o + "/quarantine", c)),
-        order_col=F.col("modified_at"),
-    )
+    wh = new_warehouse(spark, "stream_goes")
+    create_holdings_table(spark, wh.holdings_table, wh.path("holdings"))
+    run_in_two_goes(spark, land, 4, lambda s, o, c: [start_statement_load(s, wh, c)], order_col=F.col("modified_at"))
+    spark.catalog.refreshTable(wh.holdings_table)
     checked = L.file_checks(L.parsed_files(land))
-    got = spark.read.parquet(out + "/holdings")
-    assert_rows_equal(spark_rows(got.select(*L.statement_rows(checked).columns)), spark_rows(L.statement_rows(checked)))
-    quarantined = spark.read.parquet(out + "/quarantine")
-    assert quarantined.count() == L.bad_file_quarantine(checked).count()
+    assert_rows_equal(spark_rows(wh.holdings().select(*L.statement_rows(checked).columns)), spark_rows(L.statement_rows(checked)))
+    assert spark.read.parquet(wh.quarantine_path).count() == L.bad_file_quarantine(checked).count()
