@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -209,11 +211,13 @@ def excluded_asset_class_rows(holdings: DataFrame) -> DataFrame:
     )
 
 
-def latest_fund_holdings(holdings: DataFrame) -> DataFrame:
-    """Each fund's most recent statement: all rows of its latest file_dt, repeats kept.
+def latest_fund_holdings(holdings: DataFrame, as_of: date | None = None) -> DataFrame:
+    """Each fund's most recent statement, up to ``as_of`` if given: all rows of that file_dt, repeats kept.
 
     One small aggregate finds each fund's latest date and a semi join keeps
     the matching rows, so no fund's history is gathered into one task.
     """
+    if as_of is not None:
+        holdings = holdings.where(F.col("file_dt") <= F.lit(as_of))
     latest = holdings.groupBy("fund_nm").agg(F.max("file_dt").alias("file_dt"))
     return holdings.join(latest, ["fund_nm", "file_dt"], "left_semi").select(*HOLDINGS_COLUMNS)

@@ -272,7 +272,7 @@ FUND_CURRENCY_EXPOSURE_SQL = _exposure_sql("CURRENCY", "currency")
 POSITION_CHANGES_SQL = """
 WITH r AS (SELECT * FROM holdings WHERE symbol IS NOT NULL),
 p AS (SELECT fund_nm, file_dt, symbol, sum(quantity) AS q FROM r GROUP BY 1, 2, 3),
-d AS (SELECT DISTINCT fund_nm, file_dt FROM r),
+d AS (SELECT DISTINCT fund_nm, file_dt FROM holdings),
 s AS (SELECT fund_nm, file_dt, lag(file_dt) OVER (PARTITION BY fund_nm ORDER BY file_dt) AS prev_dt FROM d),
 pairs AS (SELECT * FROM s WHERE prev_dt IS NOT NULL),
 k AS (SELECT pairs.fund_nm, pairs.file_dt, pairs.prev_dt, p.symbol FROM pairs JOIN p
@@ -498,3 +498,20 @@ FROM holdings h
 JOIN (SELECT fund_nm, max(file_dt) AS file_dt FROM holdings GROUP BY 1) l
   ON h.fund_nm = l.fund_nm AND h.file_dt = l.file_dt
 """
+
+HOLDINGS_SNAPSHOT_ASOF_SQL = """
+SELECT h.* FROM holdings h
+WHERE file_dt = (SELECT max(file_dt) FROM holdings o WHERE o.fund_nm = h.fund_nm AND o.file_dt <= DATE '2023-06-20')
+"""
+
+HOUSE_POSITIONS_SQL = f"""
+WITH d AS ({HOLDINGS_DEDUP_SQL}),
+l AS (SELECT fund_nm, strftime(file_dt, '%Y-%m') AS month, max(file_dt) AS file_dt FROM d GROUP BY 1, 2),
+p AS (SELECT l.month, financial_type, symbol, d.fund_nm, coalesce(sum(quantity), 0) AS q, sum(market_value) AS mv
+      FROM d JOIN l USING (fund_nm, file_dt)
+      WHERE financial_type IN ('Equities', 'Government Bond') AND symbol IS NOT NULL GROUP BY 1, 2, 3, 4)
+SELECT month, financial_type, symbol, count(*) FILTER (q > 0) AS long_funds, count(*) FILTER (q < 0) AS short_funds,
+       CAST(coalesce(sum(q) FILTER (q > 0), 0) AS DECIMAL(38,10)) AS long_qty,
+       CAST(coalesce(sum(q) FILTER (q < 0), 0) AS DECIMAL(38,10)) AS short_qty, CAST(sum(mv) AS DECIMAL(38,10)) AS market_value
+FROM p GROUP BY 1, 2, 3
+"""

@@ -6,15 +6,19 @@ Each function takes ``(spark, folder)``, reads the tables it needs from
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.operators import approx as ax
 from fundlake.operators import exposure as ex
 from fundlake.operators import identity, models, overlap
+from fundlake.operators import market_moves as moves
 from fundlake.operators import performance as perf
 from fundlake.operators import quality as ql
 from fundlake.operators import quotes as q
 from fundlake.operators import reconcile as rc
+from fundlake.operators.symbols import missing_symbol_resolution
 from fundlake.sources import tables as t
 
 
@@ -254,6 +258,21 @@ def run_fund_turnover(spark: SparkSession, folder: str) -> DataFrame:
     return ex.fund_turnover(t.holdings(spark, folder))
 
 
+def run_fund_buy_and_hold_return(spark: SparkSession, folder: str) -> DataFrame:
+    """Return of each fund's equity book until its next statement, had it been left as it was."""
+    return moves.fund_buy_and_hold_return(t.holdings(spark, folder), t.read_table(spark, folder, t.EQUITY_PRICES))
+
+
+def run_fund_value_at_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """One-day 95% value at risk of each fund's equity book at each statement date."""
+    return moves.fund_value_at_risk(t.holdings(spark, folder), t.read_table(spark, folder, t.EQUITY_PRICES))
+
+
+def run_missing_symbol_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    """Master symbols for equity and bond lines whose own symbol is missing or unknown."""
+    return missing_symbol_resolution(t.holdings(spark, folder), t.read_table(spark, folder, t.EQUITY_REFERENCE), t.read_table(spark, folder, t.BOND_REFERENCE))
+
+
 # --- approximate -----------------------------------------------------------
 
 def run_approx_distinct_securities(spark: SparkSession, folder: str) -> DataFrame:
@@ -303,6 +322,16 @@ def run_fund_concentration(spark: SparkSession, folder: str) -> DataFrame:
     return ex.fund_concentration(t.holdings(spark, folder))
 
 
+def run_holdings_snapshot_asof(spark: SparkSession, folder: str, as_of: date = date(2023, 6, 20)) -> DataFrame:
+    """Every row of each fund's latest statement up to a date."""
+    return ql.latest_fund_holdings(t.holdings(spark, folder), as_of)
+
+
+def run_house_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """All funds' positions together in each security and month, repeated loads undone."""
+    return ex.house_positions(ql.holdings_dedup(t.holdings(spark, folder)))
+
+
 def run_latest_fund_holdings(spark: SparkSession, folder: str) -> DataFrame:
     """Every row of each fund's most recent statement."""
     return ql.latest_fund_holdings(t.holdings(spark, folder))

@@ -48,6 +48,8 @@ CASES = [
     (R.run_fund_turnover, S.FUND_TURNOVER_SQL),
     (R.run_fund_concentration, S.FUND_CONCENTRATION_SQL),
     (R.run_latest_fund_holdings, S.LATEST_FUND_HOLDINGS_SQL),
+    (R.run_holdings_snapshot_asof, S.HOLDINGS_SNAPSHOT_ASOF_SQL),
+    (R.run_house_positions, S.HOUSE_POSITIONS_SQL),
     (R.run_fund_overlap_similarity, S.FUND_OVERLAP_SIMILARITY_SQL),
     (LD.run_file_discovery, S.FILE_DISCOVERY_SQL),
     (LD.run_file_manifest, S.FILE_MANIFEST_SQL),
