@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundlake.llm.tokens import default_tokenizer, encoder
-from fundlake.llm.words import as_bytes, bounded_slices
+from fundlake.llm.words import bounded_slices
 
 #: Lengths in a bin, longest first, and the number of such bins.
 Packing = dict[tuple[int, ...], int]
@@ -204,7 +204,7 @@ def _cut(path: str, capacity: int, end: int):
         for whole in batches:
             for batch in bounded_slices(whole, "text"):
                 rows = []
-                for key, ids in zip(batch.column("doc_id").to_pylist(), encoder(path).ids(as_bytes(batch.column("text")), end)):
+                for key, ids in zip(batch.column("doc_id").to_pylist(), encoder(path).ids(batch.column("text"), end)):
                     for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                         part = ids[at : at + 4 * capacity]
                         rows.append((key, piece, at // 4, len(part) // 4, zlib.crc32(part)))

@@ -16,7 +16,6 @@ to will do.
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundlake.llm.tokens import default_tokenizer, encoder
-from fundlake.llm.words import LAST_ID, as_bytes, bounded_slices
+from fundlake.llm.words import LAST_ID, bounded_slices
 
 SCALE_BITS = 20
 STATE_BITS = 31
@@ -105,58 +104,67 @@ def decode_block(n_ids: int, states: bytes, words: bytes, checkpoints: bytes, ta
     return out[max(0, start - first * LANES) :]
 
 
-def _counted(path: str, end: int):
+def _encoded(path: str, end: int, kind: str):
+    """Map (key, text) to (key, ids), the ids as whole numbers of the type ``kind``."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in bounded_slices(whole, "text"):
-                words = Counter()
-                for text in as_bytes(batch.column("text")):
-                    words.update((text or b"").split())
-                parts = encoder(path).ids(list(words))
-                ids = np.frombuffer(b"".join(parts), "<u4")
-                times = np.repeat(np.fromiter(words.values(), np.int64, len(words)), [len(p) // 4 for p in parts])
-                counts = np.bincount(ids, times).astype(np.int64) if len(ids) else np.zeros(0, np.int64)
-                found = np.flatnonzero(counts)
-                yield pa.record_batch([pa.array([*found.tolist(), end], pa.int64()), pa.array([*counts[found].tolist(), batch.num_rows], pa.int64())], names=["id", "n"])
+                ids = [np.frombuffer(text, "<u4").astype(kind).tobytes() for text in encoder(path).ids(batch.column("text"), end)]
+                yield pa.record_batch([batch.column("key"), pa.array(ids, pa.binary())], names=["key", "ids"])
+
+    return run
+
+
+def _counted(kind: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(0, np.int64)
+        for batch in batches:
+            more = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), kind), minlength=len(counts))
+            more[: len(counts)] += counts
+            counts = more
+        found = np.flatnonzero(counts)
+        yield pa.record_batch([pa.array(found), pa.array(counts[found])], names=["id", "n"])
 
     return run
 
 
-def id_counts(docs: DataFrame, end: int = 2, tokenizer: str | None = None, text_column: str = "text") -> np.ndarray:
-    """How often each id occurs in all texts, ``end`` once in each."""
-    counted = docs.select(F.col(text_column).alias("text")).mapInArrow(_counted(tokenizer or default_tokenizer(), end), "id long, n long")
+def _id_counts(encoded: DataFrame, kind: str) -> np.ndarray:
+    """How often each id occurs in all texts."""
+    counted = encoded.select("ids").mapInArrow(_counted(kind), "id long, n long")
+    # at most one row for each id of the vocabulary reaches the driver
     rows = counted.groupBy("id").agg(F.sum("n").alias("n")).collect()
-    counts = np.zeros(max([end, *(r["id"] for r in rows)]) + 1, np.int64)
+    counts = np.zeros(max((r["id"] for r in rows), default=0) + 1, np.int64)
     for row in rows:
-        counts[row["id"]] += row["n"]
+        counts[row["id"]] = row["n"]
     return counts
 
 
-def _blocks(path: str, end: int, counts: np.ndarray):
+def _blocks(kind: str, counts: np.ndarray):
     """Encode one range of documents, which comes in order of their ids."""
+    size = np.dtype(kind).itemsize
 
     def block(table: Frequencies, part_first: int, number: int, start: int, keys: list[int], texts: list[bytes]) -> dict:
-        ids = np.frombuffer(b"".join(texts), "<u4")
+        ids = np.frombuffer(b"".join(texts), kind).astype("<u4")
         states, words, checkpoints = encode_block(ids, table)
         return {
             "part_first": part_first, "part_ids": 0, "block": number, "first_start": start, "doc_ids": np.array(keys, "<i8").tobytes(),
-            "lengths": np.array([len(t) // 4 for t in texts], "<i8").tobytes(), "n_ids": len(ids), "states": states, "words": words,
+            "lengths": np.array([len(t) // size for t in texts], "<i8").tobytes(), "n_ids": len(ids), "states": states, "words": words,
             "checkpoints": checkpoints, "bytes_crc32": zlib.crc32(words), "ids_crc32": zlib.crc32(ids.tobytes()),
         }
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = Frequencies(counts)
         part_first, number, start, held, keys, texts = None, 0, 0, 0, [], []
-        for whole in batches:
-            for batch in bounded_slices(whole, "text"):
-                for key, ids in zip(batch.column("key").to_pylist(), encoder(path).ids(as_bytes(batch.column("text")), end)):
-                    part_first = key if part_first is None else part_first
-                    if keys and held + len(ids) // 4 > BLOCK_IDS:
-                        yield pa.RecordBatch.from_pylist([block(table, part_first, number, start, keys, texts)])
-                        number, start, held, keys, texts = number + 1, start + held, 0, [], []
-                    keys.append(key)
-                    texts.append(ids)
-                    held += len(ids) // 4
+        for batch in batches:
+            for key, ids in zip(batch.column("key").to_pylist(), batch.column("ids").to_pylist()):
+                part_first = key if part_first is None else part_first
+                if keys and held + len(ids) // size > BLOCK_IDS:
+                    yield pa.RecordBatch.from_pylist([block(table, part_first, number, start, keys, texts)])
+                    number, start, held, keys, texts = number + 1, start + held, 0, [], []
+                keys.append(key)
+                texts.append(ids)
+                held += len(ids) // size
         if keys:
             yield pa.RecordBatch.from_pylist([block(table, part_first, number, start, keys, texts) | {"part_ids": start + held}])
 
@@ -170,13 +178,15 @@ def write_token_files(docs: DataFrame, path: str, end: int = 2, tokenizer: str |
     and a missing text has only the end id.  ``path`` must not exist.
     """
     spark, tokenizer = docs.sparkSession, tokenizer or default_tokenizer()
-    counts = id_counts(docs, end, tokenizer, text_column)
+    rows = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(LAST_ID)).alias("key"), F.col(text_column).alias("text"))
+    kind = "<u2" if max(end + 1, encoder(tokenizer).known.tokenizer.get_vocab_size()) <= 1 << 16 else "<u4"
+    encoded = rows.mapInArrow(_encoded(tokenizer, end, kind), "key long, ids binary").checkpoint()
+    counts = _id_counts(encoded, kind)
     table = pa.table({"id": np.flatnonzero(counts), "n": counts[counts > 0]})
     spark.createDataFrame(table.to_pandas(), "id long, n long").coalesce(1).write.parquet(f"{path}/frequencies")
-    rows = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(LAST_ID)).alias("key"), F.col(text_column).alias("text"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = rows.repartitionByRange(parts, "key").sortWithinPartitions("key")
-    ordered.mapInArrow(_blocks(tokenizer, end, counts), _BLOCK).write.option("compression", "uncompressed").parquet(f"{path}/blocks")
+    ordered = encoded.repartitionByRange(parts, "key").sortWithinPartitions("key")
+    ordered.mapInArrow(_blocks(kind, counts), _BLOCK).write.option("compression", "uncompressed").parquet(f"{path}/blocks")
 
 
 def read_frequencies(spark: SparkSession, path: str) -> np.ndarray:

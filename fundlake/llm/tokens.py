@@ -8,6 +8,8 @@ import unicodedata
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -69,13 +71,23 @@ class WordEncoder:
     def __init__(self, path: str):
         self.known = _WordIds(path)
 
-    def ids(self, texts: list[bytes | None], end: int | None = None) -> list[bytes]:
-        """The ids of every text as little-endian 32-bit integers, ``end`` after each; a missing text is empty."""
+    def ids(self, texts: pa.Array, end: int | None = None) -> list[bytes]:
+        """The ids of every text as little-endian 32-bit integers, ``end`` after each; a missing text is empty.
+
+        Each distinct word of the batch is looked up once.
+        """
         if len(self.known) + len(self.known.parts) > CACHED:
             self.known.clear()
             self.known.parts.clear()
-        last = b"" if end is None else end.to_bytes(4, "little")
-        return [b"".join(map(self.known.__getitem__, (t or b"").split())) + last for t in texts]
+        words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        coded = words.flatten().dictionary_encode()
+        distinct = map(self.known.__getitem__, coded.dictionary.cast(pa.large_binary()).to_pylist())
+        joined = pa.array(distinct, pa.large_binary()).take(coded.indices)
+        _, ends, ids = joined.buffers()
+        firsts = words.offsets.to_numpy() - words.offsets[0].as_py()
+        edges = np.frombuffer(ends, np.int64)[firsts].tolist() if len(joined) else [0] * len(firsts)
+        data, last = ids.to_pybytes() if ids else b"", b"" if end is None else end.to_bytes(4, "little")
+        return [data[a:b] + last for a, b in zip(edges, edges[1:])]
 
 
 @cache

@@ -2,6 +2,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -31,7 +32,7 @@ def test_evolution_beats_best_fit(spark):
     greedy = {}
     packing._best_fit(counts.copy(), greedy)
     planned = packing.plan_packing(spark, counts, islands=2, epochs=3, generations=60)
-    assert 40 <= checked(planned, counts) <= checked(greedy, counts)
+    assert 40 <= checked(planned, counts) < checked(greedy, counts)
     child = packing._crossed(greedy, planned, counts, rng)
     checked(child, counts)
 
@@ -64,5 +65,5 @@ def test_places_every_token_once(spark, capacity):
 def test_ids_equal_the_tokenizers():
     path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     texts = ["It's DON'T we'LL x1é,b ß×÷ÿ Àé", "<|endoftext|> a<|b", "ΑΣ İ ǅ 日本 ñ ñ", "\x1ca \x7f \x85 \xa0b", *(f"a{chr(c)}B {chr(c)}" for c in range(1, 0x500))]
-    got = encoder(path).ids([t.encode() for t in texts])
+    got = encoder(path).ids(pa.array(texts))
     assert [np.frombuffer(g, "<u4").tolist() for g in got] == [e.ids for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
