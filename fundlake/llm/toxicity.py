@@ -4,10 +4,11 @@ Texts and lexicon are folded alike: lower case, letters of other scripts and
 digits that stand in for Latin letters replaced by these, punctuation as word
 breaks.  An Aho-Corasick automaton finds the lexicon's terms in one pass.  A term
 matches the beginning of a word, or a whole word if it ends with a space; where
-several begin at one place the longest counts.  Exception phrases are terms of weight 0 and so silence the terms they
-begin with.  The weights found, set against the length of the text, give the score.
+several begin at one place the longest counts.  Exception phrases are terms of
+weight 0, and so silence the terms in them.  The weights found, set against the
+length of the text, give the score.
 
-Terms, weights and scale are learned from labelled documents.
+Terms, weights, exception phrases and scale are learned from labelled documents.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ TERM_LETTERS = range(4, 9)
 #: Twice the log likelihood ratio that a term must have; chance alone reaches it once in 10,000 times.
 LEAST_EVIDENCE = 15.1
 
+_PAIRS = pa.schema([("pair", pa.string()), ("clean", pa.int64()), ("toxic", pa.int64())])
+
 
 def _fold_table() -> dict[int, str | None]:
     table: dict[int, str | None] = {ord(c): " " for c in "!\"#%&'()*+,-./:;<=>?[\\]^_`{|}~\t\n\v\f\r"}
@@ -125,6 +128,31 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({"term": terms, "clean": [counts[0][t] for t in terms], "toxic": [counts[1][t] for t in terms]})
 
 
+def _pair_counts(lexicon: ToxicityModel):
+    """Documents of either label with each pair of neighbouring words of which one has a term."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = automaton_of(lexicon)
+        for batch in batches:
+            counts: tuple[Counter, Counter] = (Counter(), Counter())
+            for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
+                words = fold(text or "").split()
+                hit = {w for w in set(words) if any(weight for _, weight in automaton.iter_long(_spaced([w])))}
+                counts[label].update({f"{a} {b}" for a, b in zip(words, words[1:]) if a in hit or b in hit})
+            pairs = list(counts[0].keys() | counts[1].keys())
+            yield pa.RecordBatch.from_pydict({"pair": pairs, "clean": [counts[0][p] for p in pairs], "toxic": [counts[1][p] for p in pairs]}, _PAIRS)
+
+    return run
+
+
+def _harmless_phrases(texts: DataFrame, lexicon: ToxicityModel, n_clean: int, n_toxic: int, least_documents: int) -> tuple[str, ...]:
+    """Pairs of words that hold a term, but are no more frequent in toxic documents than in others."""
+    pairs = texts.mapInArrow(_pair_counts(lexicon), "pair string, clean long, toxic long")
+    counted = pairs.groupBy("pair").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    harmless = counted.where((F.col("clean") >= least_documents) & (F.col("toxic") * n_clean <= F.col("clean") * n_toxic))
+    return tuple(sorted(row["pair"] for row in harmless.select("pair").collect()))
+
+
 def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarray:
     """Weights of a logistic regression, the constant first."""
     x = np.column_stack([np.ones(len(x)), x])
@@ -171,8 +199,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 10_0
 
     Two thirds of them give the terms, each found in ``least_documents`` toxic
     ones and too seldom in others for chance, however small its share of all
-    toxic documents; copies of one text count once.  The rest give the scale.  Labels other than 0 and 1 and rows without an
-    id are left out.  Without labelled documents of both kinds the lexicon is
+    toxic documents; copies of one text count once.  Pairs of words that have a
+    term, but are in ``least_documents`` clean documents and no more frequent in
+    toxic ones, become exceptions beside the given ``exceptions``.  The rest
+    give the scale.  Labels other than 0 and 1 and rows without an id are left
+    out.  Without labelled documents of both kinds the lexicon is
     empty and every text scores alike.
     """
     label = F.col(label_column).cast("int")
@@ -195,7 +226,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 10_0
     stems = terms.where((F.col("toxic") >= least_documents) & (F.col("toxic") / sizes[1] > F.col("clean") / sizes[0] * math.exp(least_odds - 1)))
     starts = sorted({r[0] for r in stems.select(F.substring("term", 1, TERM_LETTERS[0])).distinct().collect()})
     rows = [tuple(r) for r in terms.where(F.substring("term", 1, TERM_LETTERS[0]).isin(starts)).collect()]
-    first = ToxicityModel(_lexicon(rows, sizes[0], sizes[1], least_documents, least_odds), exceptions=tuple(exceptions))
+    lexicon = ToxicityModel(_lexicon(rows, sizes[0], sizes[1], least_documents, least_odds))
+    learned = _harmless_phrases(texts, lexicon, sizes[0], sizes[1], least_documents) if lexicon.weights else ()
+    first = ToxicityModel(lexicon.weights, exceptions=(*exceptions, *learned))
     seen = sample.where(part == 0).select("text", F.col("label").cast("double").alias("label"))
     seen = seen.mapInArrow(_scores(first, ("label",)), "label double, score double, rate double, total double").toPandas()
     if seen["label"].nunique() < 2:

@@ -62,3 +62,17 @@ def test_learns_short_and_rare_words(spark):
     assert T.score(model, automaton, "some zx here") > clean < T.score(model, automaton, "some quimbost here")
     assert T.score(model, automaton, "some zxa here") == clean
     assert T._evidence(automaton, "zx zx")[1] > T._evidence(automaton, "zx")[1]
+
+
+def test_learns_harmless_phrases(spark):
+    docs, labels = rows(random.Random(6), 1200)
+    # made up for the test: the abusive word is also part of a harmless name of two words
+    for k in range(40):
+        docs.append((5000 + k, f"{docs[4 * k + 1][1]} over vrakk bridge {docs[4 * k + 2][1]}"))
+        labels.append((5000 + k, 0))
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    model = T.learn_toxicity(frame, spark.createDataFrame(labels, "doc_id long, toxic int"))
+    automaton = T.automaton_of(model)
+    assert "vrakk bridge" in model.exceptions
+    clean = T.score(model, automaton, "some words here and there")
+    assert T.score(model, automaton, "some words vrakk bridge and there") == clean < T.score(model, automaton, "some words vrakk and there")
