@@ -107,16 +107,25 @@ def _open_windows(sizes: np.ndarray, width: int, asked: list | None) -> np.ndarr
     return np.flatnonzero(np.cumsum(edges[:-1]) > 0)
 
 
-def _dealt(width: int, gram: int, buckets: int, with_strings: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _pack_rows(rows: np.ndarray) -> bytes:
+    """Rows of six numbers, first the lowest byte of each, then the next: high bytes are mostly zero and take no room."""
+    return zstandard.compress(np.ascontiguousarray(rows[:, :6], "<i8").view(np.uint8).T.tobytes(), 1)
+
+
+def _unpack_rows(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(48, -1).T).view("<i8")
+
+
+def _dealt(width: int, gram: int, buckets: int, with_strings: bool, text_column: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Map texts to strings for their buckets; repeats inside a batch go along as spans, without rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=1)
         for whole in batches:
-            for batch in W.bounded_slices(whole, "text"):
-                texts = [t or b"" for t in W.as_bytes(batch.column("text"))]
+            for batch in W.bounded_slices(whole, text_column):
+                texts = [t or b"" for t in W.as_bytes(batch.column(text_column))]
                 sizes = np.array([len(t) for t in texts], np.int64)
-                at = _open_windows(sizes, width, batch.column("asked").to_pylist() if with_strings else None)
+                at = _open_windows(sizes, width, batch.column("__asked").to_pylist() if with_strings else None)
                 if not len(at):
                     continue
                 data = b"".join(texts)
@@ -125,7 +134,7 @@ def _dealt(width: int, gram: int, buckets: int, with_strings: bool) -> Callable[
                 ends = last + width
                 firsts = np.cumsum(sizes) - sizes
                 text = np.searchsorted(firsts, first, side="right") - 1
-                keys, marks = (batch.column(c).to_numpy()[text] for c in ("key", "mark"))
+                keys, marks = (batch.column(c).to_numpy()[text] for c in ("__key", "__mark"))
                 strings = W.hashes_between(values, first, ends)
                 rows = np.column_stack([grams.view(np.int64), strings.view(np.int64), keys, marks, first - firsts[text], ends - first, firsts[text]])
                 rows, earliest, repeats = _settled(rows)
@@ -142,7 +151,7 @@ def _dealt(width: int, gram: int, buckets: int, with_strings: bool) -> Callable[
                     if with_strings:
                         begins = (part[:, 6] + part[:, 4]).tolist()
                         packed = pack.compress(b"".join([data[b : b + n] for b, n in zip(begins, part[:, 5].tolist())]))
-                    out.append((int(bucket[lo]), pack.compress(part[:, :6].T.tobytes()), packed))
+                    out.append((int(bucket[lo]), _pack_rows(part), packed))
                 if gone.num_rows:
                     table = np.column_stack([gone[c].to_numpy() for c in ("key", "mark", "span")])
                     out.append((int(table[0, 1] % buckets), None, pack.compress(table.T.tobytes())))
@@ -159,7 +168,7 @@ def _unpacked(bucket: pa.Table) -> tuple[pa.Table, np.ndarray, list[bytes]]:
         if packed is None:
             gone.append(np.frombuffer(unpack.decompress(text), np.int64).reshape(3, -1).T)
             continue
-        rows.append(np.frombuffer(unpack.decompress(packed), np.int64).reshape(6, -1).T)
+        rows.append(_unpack_rows(packed))
         if text is not None:
             strings.append(unpack.decompress(text))
     spans = np.concatenate(gone)
@@ -246,17 +255,20 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 100, id_column: str = "d
         raise ValueError("width is too small")
     buckets = BUCKETS_A_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key, mark = F.coalesce(F.col(id_column).cast("long"), F.lit(W.LAST_ID)), F.xxhash64(text_column)
-    rows = docs.select(key.alias("key"), mark.alias("mark"), F.col(text_column).alias("text"))
-    found = rows.mapInArrow(_dealt(width, wide, buckets, False), _DEALT).groupBy("bucket").applyInArrow(_compared, _FOUND).checkpoint()
-    asked = found.where("open").groupBy("key", "mark").agg(F.collect_list("span").alias("asked"))
-    contested = rows.join(asked, ["key", "mark"]).select("key", "mark", "text", "asked")
-    parts = contested.mapInArrow(_dealt(width, narrow, buckets, True), _DEALT).groupBy("bucket").applyInArrow(_sorted(width), _FOUND)
-    spans = found.where(~F.col("open")).unionByName(parts).groupBy(F.col("key").alias("__key"), F.col("mark").alias("__mark")).agg(F.collect_list("span").alias("__spans"))
+    # both joins below take all columns of these rows, so they share one shuffle of the texts
+    rows = docs.withColumns({"__key": key, "__mark": mark})
+    texts = rows.select("__key", "__mark", text_column)
+    found = texts.mapInArrow(_dealt(width, wide, buckets, False, text_column), _DEALT).groupBy("bucket").applyInArrow(_compared, _FOUND).checkpoint()
+    place = [F.col("key").alias("__key"), F.col("mark").alias("__mark")]
+    asked = found.where("open").groupBy(*place).agg(F.collect_list("span").alias("__asked"))
+    contested = rows.join(asked, ["__key", "__mark"])
+    parts = contested.mapInArrow(_dealt(width, narrow, buckets, True, text_column), _DEALT).groupBy("bucket").applyInArrow(_sorted(width), _FOUND)
+    spans = found.where(~F.col("open")).unionByName(parts).groupBy(*place).agg(F.collect_list("span").alias("__spans"))
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept_bytes binary")
     def cut(text: pd.Series, spans: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([_cut(t, s) for t, s in zip(text, spans)], columns=["n_bytes", "n_removed", "n_spans", "kept_bytes"])
 
-    joined = docs.join(spans, (key == F.col("__key")) & (mark == F.col("__mark")), "left")
+    joined = rows.join(spans, ["__key", "__mark"], "left")
     made = joined.withColumn("__cut", cut(F.col(text_column), F.col("__spans"))).drop("__key", "__mark", "__spans")
     return made.withColumns({c: F.col(f"__cut.{c}") for c in ("n_bytes", "n_removed", "n_spans", "kept_bytes")}).drop("__cut")
