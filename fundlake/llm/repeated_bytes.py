@@ -7,13 +7,13 @@ dealt out such that equal windows of ``width`` bytes meet:
    Only hashes and places of these strings travel.  Of equal strings all but
    the earliest are repeats.
 2. Different strings with the same gram may still share windows.  Their
-   windows are dealt out again by a gram nearly as long as a window, with
-   their bytes.  What then still meets goes through suffix arrays, where equal
-   windows are neighbours.
+   windows are dealt out again by a gram nearly as long as a window.
+3. The different strings that still meet travel once more, now with their
+   bytes, and go through suffix arrays, where equal windows are neighbours.
 
 Equal strings in one batch of input are settled before a shuffle, so a passage
 that a third of all documents share sends one string for each batch.  Strings
-of the second round differ in at most ``width - NARROW_GRAM`` bytes at either
+of the last rounds differ in at most ``width - NARROW_GRAM`` bytes at either
 end, so even a gram that all documents have brings few different ones.
 """
 
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from fundlake.llm import words as W
 from fundlake.llm.suffixes import suffix_array
 
-#: Share of a window that its gram takes in the first and in the second round.
+#: Share of a window that its gram takes in the first round and in the others.
 WIDE_GRAM, NARROW_GRAM = 0.5, 0.96
 BUCKETS_A_PARTITION = 4
 #: Bytes of one suffix array; strings with the same gram stay together.
@@ -116,8 +116,8 @@ def _unpack_rows(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(48, -1).T).view("<i8")
 
 
-def _dealt(width: int, gram: int, buckets: int, with_strings: bool, text_column: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Map texts to strings for their buckets; repeats inside a batch go along as spans, without rows."""
+def _dealt(width: int, gram: int, buckets: int, text_column: str, within: bool = True, with_strings: bool = False) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Map texts, or their asked spans if ``within``, to strings for their buckets; repeats inside a batch go along as spans, without rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=1)
@@ -125,7 +125,7 @@ def _dealt(width: int, gram: int, buckets: int, with_strings: bool, text_column:
             for batch in W.bounded_slices(whole, text_column):
                 texts = [t or b"" for t in W.as_bytes(batch.column(text_column))]
                 sizes = np.array([len(t) for t in texts], np.int64)
-                at = _open_windows(sizes, width, batch.column("__asked").to_pylist() if with_strings else None)
+                at = _open_windows(sizes, width, batch.column("__asked").to_pylist() if within else None)
                 if not len(at):
                     continue
                 data = b"".join(texts)
@@ -143,6 +143,8 @@ def _dealt(width: int, gram: int, buckets: int, with_strings: bool, text_column:
                 bucket = (sent[:, 0].view(np.uint64) >> np.uint64(8)) % np.uint64(buckets)
                 order = np.argsort(bucket, kind="stable")
                 sent, bucket = sent[order], bucket[order].astype(np.int64)
+                # a bucket needs fewer bits to tell its grams apart; chance meetings do no harm
+                sent[:, 0] = sent[:, 0].view(np.uint64) >> np.uint64(24)
                 edges = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1], True])
                 out = []
                 for lo, hi in zip(edges[:-1].tolist(), edges[1:].tolist()):
@@ -258,12 +260,16 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 100, id_column: str = "d
     # both joins below take all columns of these rows, so they share one shuffle of the texts
     rows = docs.withColumns({"__key": key, "__mark": mark})
     texts = rows.select("__key", "__mark", text_column)
-    found = texts.mapInArrow(_dealt(width, wide, buckets, False, text_column), _DEALT).groupBy("bucket").applyInArrow(_compared, _FOUND).checkpoint()
+    found = texts.mapInArrow(_dealt(width, wide, buckets, text_column, within=False), _DEALT).groupBy("bucket").applyInArrow(_compared, _FOUND).checkpoint()
     place = [F.col("key").alias("__key"), F.col("mark").alias("__mark")]
-    asked = found.where("open").groupBy(*place).agg(F.collect_list("span").alias("__asked"))
-    contested = rows.join(asked, ["__key", "__mark"])
-    parts = contested.mapInArrow(_dealt(width, narrow, buckets, True, text_column), _DEALT).groupBy("bucket").applyInArrow(_sorted(width), _FOUND)
-    spans = found.where(~F.col("open")).unionByName(parts).groupBy(*place).agg(F.collect_list("span").alias("__spans"))
+
+    def contested(found: DataFrame) -> DataFrame:
+        return rows.join(found.where("open").groupBy(*place).agg(F.collect_list("span").alias("__asked")), ["__key", "__mark"])
+
+    again = contested(found).mapInArrow(_dealt(width, narrow, buckets, text_column), _DEALT).groupBy("bucket").applyInArrow(_compared, _FOUND)
+    parts = contested(again).mapInArrow(_dealt(width, narrow, buckets, text_column, with_strings=True), _DEALT).groupBy("bucket").applyInArrow(_sorted(width), _FOUND)
+    whole = found.unionByName(again).where(~F.col("open"))
+    spans = whole.unionByName(parts).groupBy(*place).agg(F.collect_list("span").alias("__spans"))
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept_bytes binary")
     def cut(text: pd.Series, spans: pd.Series) -> pd.DataFrame:
