@@ -20,9 +20,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from fundlake.plans import loading, reports, streams
+from fundlake.plans import loading, reports, stored_reconciliation, streams
 
-MODULES = (reports, loading, streams)
+MODULES = (reports, loading, stored_reconciliation, streams)
 
 
 def jobs() -> dict:

@@ -253,6 +253,37 @@ def rows_per_file_audit(checked: DataFrame) -> DataFrame:
     )
 
 
+def load_verification(checked: DataFrame, holdings: DataFrame) -> DataFrame:
+    """Whether each loadable file's rows stand in holdings completely and once.
+
+    Expected and held rows are counted together by all their columns, in one
+    aggregate.  A file is 'exact', 'absent', 'partial' (rows missing, none
+    extra), 'repeated' (every row held the same number of times too often) or
+    'altered'.
+    """
+    files = loadable_files(checked).select("file_nm").distinct()
+    one, zero = F.lit(1), F.lit(0)
+    expected = statement_rows(checked).withColumns({"expected": one, "held": zero})
+    held = holdings.join(files, "file_nm", "left_semi").select(*HOLDINGS_COLUMNS, zero.alias("expected"), one.alias("held"))
+    rows = expected.unionByName(held).groupBy(*HOLDINGS_COLUMNS).agg(F.sum("expected").alias("e"), F.sum("held").alias("h"))
+    e, h = F.col("e"), F.col("h")
+    # how often a row is held for each time it is expected; 0 if that is no whole number
+    times = F.when((e > 0) & (h % F.greatest(e, one) == 0), (h / F.greatest(e, one)).cast("long")).otherwise(0)
+    sums = rows.groupBy("file_nm").agg(
+        F.sum(e).alias("expected_rows"), F.sum(h).alias("held_rows"), F.sum(F.greatest(e - h, zero)).alias("missing_rows"),
+        F.sum(F.greatest(h - e, zero)).alias("extra_rows"), F.min(times).alias("least"), F.max(times).alias("most"),
+    )
+    counts = ["expected_rows", "held_rows", "missing_rows", "extra_rows"]
+    status = (
+        F.when((F.col("missing_rows") == 0) & (F.col("extra_rows") == 0), "exact")
+        .when(F.col("held_rows") == 0, "absent")
+        .when(F.col("extra_rows") == 0, "partial")
+        .when((F.col("least") == F.col("most")) & (F.col("least") > 1), "repeated")
+        .otherwise("altered")
+    )
+    return files.join(sums, "file_nm", "left").fillna(0, counts).select("file_nm", *counts, status.alias("status"))
+
+
 def late_statement_files(checked: DataFrame, max_lag_days: int = 31) -> DataFrame:
     """Loaded files that arrived more than ``max_lag_days`` after their statement date."""
     lag = F.datediff(F.to_date("modified_at"), F.col("file_dt"))

@@ -170,6 +170,37 @@ def price_breaks(holdings: DataFrame, market: MarketData, tol: float = 0.001) ->
     )
 
 
+def price_break_cause(holdings: DataFrame, market: MarketData, tol: float = 0.001) -> DataFrame:
+    """Whether the fund or the reference quote is wrong where they differ, told by the other funds.
+
+    A security's common price on a date is the one that most funds report, if
+    at least two do and no other price has as many.  If it also breaks against
+    the quote, the quote is the cause, else the fund.  Funds count once, so
+    repeated holdings, master or quote rows change nothing.
+    """
+    security = ["financial_type", "symbol", "file_dt"]
+
+    def breaks(price):
+        return F.abs((price.cast("double") - F.col("reference_price")) / F.col("reference_price")) > tol
+
+    pairs = all_price_matches(holdings, market).where(F.col("price").isNotNull() & (F.col("reference_price") != 0))
+    reports = pairs.select(*security, "reference_price", "fund_nm", "price").distinct()
+    votes = reports.groupBy(*security, "price").agg(F.countDistinct("fund_nm").alias("funds"))
+    # how many prices share each number of funds
+    leading = votes.groupBy(*security, "funds").agg(F.count(F.lit(1)).alias("prices"), F.first("price").alias("price"))
+    common = leading.groupBy(*security).agg(F.max(F.struct("funds", "prices", "price")).alias("top")).select(
+        *security, F.when((F.col("top.funds") > 1) & (F.col("top.prices") == 1), F.col("top.price")).alias("common_price")
+    )
+    counted = reports.groupBy(*security, "reference_price").agg(
+        F.countDistinct("fund_nm").alias("n_funds"),
+        F.countDistinct(F.when(breaks(F.col("price")), F.col("fund_nm"))).alias("n_breaking"),
+    )
+    cause = F.when(F.col("common_price").isNull(), "unclear").when(breaks(F.col("common_price")), "quote").otherwise("fund")
+    return counted.where(F.col("n_breaking") > 0).join(common, security).select(
+        *security, "reference_price", "n_funds", "n_breaking", "common_price", cause.alias("cause")
+    )
+
+
 def approx_price_diff_quantiles(holdings: DataFrame, market: MarketData, accuracy: int = 10000) -> DataFrame:
     """Approximate 50th, 90th and 99th percentiles of row differences per class and month.
 

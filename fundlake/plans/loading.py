@@ -202,6 +202,12 @@ def delivery_key(file_nm):
     return F.regexp_replace(file_nm, r"( corrected| \(1\))\.csv$", ".csv")
 
 
+def newest_deliveries(landing_files: DataFrame) -> DataFrame:
+    """(key, file_nm) of the last delivery of each statement; of equally old ones the greatest name wins."""
+    keyed = landing_files.select("file_nm", "modified_at", delivery_key(F.col("file_nm")).alias("key"))
+    return keyed.groupBy("key").agg(F.max(F.struct("modified_at", "file_nm")).alias("w")).select("key", "w.file_nm")
+
+
 def redelivery_merge(holdings: DataFrame, landing_rows: DataFrame, landing_files: DataFrame) -> DataFrame:
     """Holdings after merging re-delivered statements: the newest delivery of each key wins.
 
@@ -210,8 +216,7 @@ def redelivery_merge(holdings: DataFrame, landing_rows: DataFrame, landing_files
     modified wins, then the greatest file name.  Statements that it doesn't
     deliver stay as they are.  The winners are chosen among files, not rows.
     """
-    keyed = landing_files.select("file_nm", "modified_at", delivery_key(F.col("file_nm")).alias("key"))
-    winners = keyed.groupBy("key").agg(F.max(F.struct("modified_at", "file_nm")).alias("w")).select("key", "w.file_nm")
+    winners = newest_deliveries(landing_files)
     keep_held = holdings.join(winners.select("key"), delivery_key(holdings["file_nm"]) == F.col("key"), "left_anti")
     keep_landed = landing_rows.join(winners.select("file_nm"), "file_nm", "left_semi")
     return keep_held.select(*HOLDINGS_COLUMNS).unionByName(keep_landed.select(*HOLDINGS_COLUMNS))
@@ -227,9 +232,13 @@ def merge_redeliveries(landing: DataFrame, wh: Warehouse) -> DataFrame:
     any more, so these are overwritten one by one.  Bad landing files are
     quarantined.
     """
-    spark = landing.sparkSession
     run_id = uuid.uuid4().hex[:12]
-    checked = stage_checked_files(landing, wh, run_id)
+    return merge_checked_files(stage_checked_files(landing, wh, run_id), wh, run_id)
+
+
+def merge_checked_files(checked: DataFrame, wh: Warehouse, run_id: str) -> DataFrame:
+    """The merge of :func:`merge_redeliveries` for files that are staged already."""
+    spark = wh.spark
     checked.where(F.col("reason").isNotNull()).select("file_path", "file_nm", "reason").withColumn(
         "run_id", F.lit(run_id)
     ).write.mode("append").parquet(wh.quarantine_path)
@@ -249,19 +258,7 @@ def merge_redeliveries(landing: DataFrame, wh: Warehouse) -> DataFrame:
     )
     staged = spark.read.parquet(staged_path)
     emptied = [r["file_dt"] for r in touched_held.join(staged, "file_dt", "left_anti").distinct().collect()]
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        staged.select(*HOLDINGS_COLUMNS).write.insertInto(wh.holdings_table, overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    columns = ", ".join(c for c in HOLDINGS_COLUMNS if c != "file_dt")
-    for date in emptied:
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {wh.holdings_table} PARTITION (file_dt = DATE'{date}') "
-            f"SELECT {columns} FROM {{staged}} WHERE false", staged=staged,
-        )
-    spark.catalog.refreshTable(wh.holdings_table)
+    catalog.replace_dates(staged, wh.holdings_table, emptied)
     return wh.holdings()
 
 
@@ -303,6 +300,11 @@ def run_rows_per_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     return L.rows_per_file_audit(_checked(spark, folder))
 
 
+def run_load_verification(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each loadable file's rows stand in holdings completely and once."""
+    return L.load_verification(_checked(spark, folder), t.holdings(spark, folder))
+
+
 def run_late_statement_files(spark: SparkSession, folder: str) -> DataFrame:
     """Loaded files that arrived more than 31 days after their statement date."""
     return L.late_statement_files(_checked(spark, folder))

@@ -132,6 +132,11 @@ def run_price_breaks(spark: SparkSession, folder: str) -> DataFrame:
     return rc.price_breaks(t.holdings(spark, folder), t.market_data(spark, folder))
 
 
+def run_price_break_cause(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the fund or the reference quote is wrong where they differ, told by the other funds."""
+    return rc.price_break_cause(t.holdings(spark, folder), t.market_data(spark, folder))
+
+
 def run_unpriced_holdings(spark: SparkSession, folder: str) -> DataFrame:
     """Holdings that get no reference price, with the reason."""
     return rc.unpriced_holdings(t.holdings(spark, folder), t.market_data(spark, folder))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.schema import HOLDINGS_COLUMNS, HOLDINGS_DDL
@@ -51,6 +53,25 @@ def append_holdings(rows: DataFrame, table: str) -> None:
     rows.sparkSession.catalog.refreshTable(table)
 
 
+def replace_dates(rows: DataFrame, table: str, emptied: list[date]) -> None:
+    """Replace the ``file_dt`` partitions that ``rows`` has, and empty those in ``emptied``; the others stay.
+
+    ``rows`` must not read from the table.  A dynamic overwrite leaves dates
+    alone which have no rows any more, so these are overwritten one by one.
+    """
+    spark, columns = rows.sparkSession, rows.sparkSession.table(table).columns
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        rows.select(*columns).write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    others = ", ".join(c for c in columns if c != "file_dt")
+    for day in emptied:
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (file_dt = DATE'{day}') SELECT {others} FROM {{rows}} WHERE false", rows=rows)
+    spark.catalog.refreshTable(table)
+
+
 def files_of(spark: SparkSession, table: str) -> str:
     """The table's files as a SQL relation that is listed anew for each query; an empty table by its name."""
     if not spark.table(table).inputFiles():
