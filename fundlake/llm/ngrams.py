@@ -35,6 +35,8 @@ from fundlake.llm import words as W
 
 #: Words with more than this share of all tokens are spread over the shards, which all know their counts.
 SPREAD_SHARE = 1 / 2000
+#: Bytes of text whose tokens share a shard.
+SHARD_BYTES = 12 << 20
 #: Tokens of a shard that are unpacked at a time.
 PIECE_TOKENS = 1 << 19
 DISCOUNT = 0.75
@@ -362,18 +364,20 @@ def _scored(corpus: Corpus):
     return run
 
 
-def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_column: str = "text", shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Score every row under a model of the rows where ``learn`` is true.
 
     Returns id, held_out, n_tokens, n_known, train_tokens, base_score and score.
     Tokens are words, A-Z lower-cased, and one end for each text; a missing text
     has only its end.  base_score sums log10((c + 1) / (N + V + 1)), the score is
-    the model's log10 probability.  A row without an id is held out.
+    the model's log10 probability.  A row without an id is held out.  The texts'
+    size sets the number of shards, one for each ``shard_bytes``; a document
+    returns a row of sums from every shard that holds words of it.
     """
     held_in = F.coalesce(learn, F.lit(False)) & F.col(id_column).isNotNull()
     rows = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(W.LAST_ID)).alias("doc"), F.crc32(F.coalesce(F.col(text_column), F.lit("")).cast("binary")).alias("mark"), held_in.alias("learn"), F.col(text_column).alias("text"))
     corpus, counted = count_corpus(rows.where("learn").select("text"))
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_bytes
     dealt = rows.mapInArrow(_dealt(corpus, shards), "shard int, tokens binary").repartition(shards, "shard")
     # all other words have the least variety
     varied = counted.where(F.pow("n", F.lit(corpus.growth)) > LEAST_VARIETY).select(F.col("token").bitwiseAND((1 << KEY_BITS) - 1).alias("key"), "n")
