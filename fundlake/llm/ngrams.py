@@ -36,9 +36,9 @@ from fundlake.llm import words as W
 #: Words with more than this share of all tokens are spread over the shards, which all know their counts.
 SPREAD_SHARE = 1 / 2000
 #: Bytes of text whose tokens share a shard.
-SHARD_BYTES = 12 << 20
+SHARD_BYTES = 8 << 20
 #: Tokens of a shard that are unpacked at a time.
-PIECE_TOKENS = 1 << 19
+PIECE_TOKENS = 1 << 18
 DISCOUNT = 0.75
 LEAST_VARIETY = 4.0
 KEY_BITS = 40
