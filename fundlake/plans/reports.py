@@ -19,6 +19,7 @@ from fundlake.operators import quality as ql
 from fundlake.operators import quotes as q
 from fundlake.operators import reconcile as rc
 from fundlake.operators.symbols import missing_symbol_resolution
+from fundlake.operators.tax_lots import tax_lot_matching
 from fundlake.sources import tables as t
 
 
@@ -268,6 +269,11 @@ def run_fund_buy_and_hold_return(spark: SparkSession, folder: str) -> DataFrame:
     return moves.fund_buy_and_hold_return(t.holdings(spark, folder), t.read_table(spark, folder, t.EQUITY_PRICES))
 
 
+def run_tax_lot_matching(spark: SparkSession, folder: str) -> DataFrame:
+    """Each fund's equity purchases with the sales that close them, oldest first, and the lots still open."""
+    return tax_lot_matching(ql.holdings_dedup(t.holdings(spark, folder)), t.read_table(spark, folder, t.EQUITY_PRICES))
+
+
 def run_fund_value_at_risk(spark: SparkSession, folder: str) -> DataFrame:
     """One-day 95% value at risk of each fund's equity book at each statement date."""
     return moves.fund_value_at_risk(t.holdings(spark, folder), t.read_table(spark, folder, t.EQUITY_PRICES))
