@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +19,9 @@ from fundlake.schema import WIDE_MONEY
 
 #: Days whose quotes of one symbol are merged in one sorted pass.
 MERGED_DAYS = 64
+#: Statements of about a year whose results are added up in one task, 2 KB each.
+STATEMENTS_TOGETHER = 65536
+REPLAYED = ["fund_nm", "file_dt", "results", "unpriced"]
 
 
 def price_as_of(requests: DataFrame, closes: DataFrame, max_age: int = 7) -> DataFrame:
@@ -78,6 +86,51 @@ def _scenarios_before(dates: DataFrame, days: DataFrame) -> DataFrame:
     return marked.withColumn("last", F.coalesce(F.max("n").over(so_far), F.lit(0))).where(F.col("n").isNull()).select("file_dt", "last")
 
 
+def _replayed(scenarios: int):
+    """Function that adds up what each statement's positions gain on each of its days.
+
+    Rows come in order of part and symbol, a symbol's moves before its
+    positions, so that only the sums of one part's statements are kept.
+    """
+
+    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict = {}
+        part, priced, windows, counts = None, None, None, None
+
+        def results() -> pa.RecordBatch:
+            funds, dates = zip(*sums) if sums else ((), ())
+            columns = [pa.array(funds, pa.string()), pa.array(dates, pa.date32()), pa.array(list(sums.values()), pa.list_(pa.float64())), pa.nulls(len(sums), pa.decimal128(38, 10))]
+            return pa.RecordBatch.from_arrays(columns, REPLAYED)
+
+        for batch in batches:
+            columns = {name: batch.column(name) for name in batch.schema.names}
+            unpriced = []
+            keys = zip(*(columns[name].to_pylist() for name in ("part", "block", "symbol", "last", "fund_nm", "file_dt", "value")))
+            for i, (at, block, symbol, last, fund, day, value) in enumerate(keys):
+                if at != part:
+                    yield results()
+                    sums, part = {}, at
+                if last is None:
+                    moves = np.zeros((2, 2 * scenarios))
+                    places = columns["days"][i].values.to_numpy() - (block - 1) * scenarios - 1
+                    moves[:, places] = columns["returns"][i].values.to_numpy(), np.ones(len(places))
+                    windows = np.lib.stride_tricks.sliding_window_view(moves[0], scenarios)
+                    counts, priced = np.lib.stride_tricks.sliding_window_view(moves[1], scenarios).sum(axis=1), (at, symbol)
+                    continue
+                total = sums.get((fund, day))
+                if total is None:
+                    total = sums[fund, day] = np.zeros(scenarios)
+                if priced == (at, symbol) and counts[last - block * scenarios]:
+                    total += value * windows[last - block * scenarios]
+                else:
+                    unpriced.append(i)
+            left = batch.take(pa.array(unpriced, pa.int64()))
+            yield pa.RecordBatch.from_arrays([left.column("fund_nm"), left.column("file_dt"), pa.nulls(len(unpriced), pa.list_(pa.float64())), left.column("position")], REPLAYED)
+        yield results()
+
+    return replay
+
+
 def fund_value_at_risk(holdings: DataFrame, equity_prices: DataFrame, scenarios: int = 250, one_in: int = 20) -> DataFrame:
     """One-day value at risk of each fund's equity book, by replaying the market's latest daily moves.
 
@@ -87,37 +140,40 @@ def fund_value_at_risk(holdings: DataFrame, equity_prices: DataFrame, scenarios:
 
     Positions times moves is a sparse matrix product.  Moves are kept in
     blocks of two times ``scenarios`` days of a symbol, which overlap, so that
-    each position meets exactly one block that has all its days.
+    each position meets exactly one block that has all its days.  The moves
+    travel to the statements, and each statement's results are added up where
+    they meet: a row for each position and day would be ``scenarios`` times
+    the positions.
     """
     weekday = ~F.dayofweek(calendar_date(F.col("DATETIME"))).isin(1, 7)
     returns = daily_returns(equity_prices.where(weekday))
     # one row for each trading day
     days = returns.select("price_date").distinct().withColumn("n", F.row_number().over(Window.orderBy("price_date")))
+    rows = equity_rows(holdings)
+    # a block's days are about a year; funds are dealt out so that the sums of a part fit in memory
+    by_year = rows.select("fund_nm", "file_dt").distinct().groupBy(F.year("file_dt")).count()
+    groups = math.ceil((by_year.agg(F.max("count")).first()[0] or 1) / STATEMENTS_TOGETHER)
+
     block = F.floor((F.col("n") - 1) / scenarios)
     moves = returns.join(F.broadcast(days), "price_date").select("symbol", F.explode(F.array(block, block + 1)).alias("block"), F.struct("n", "ret").alias("move"))
-    blocks = moves.groupBy("symbol", "block").agg(F.collect_list("move").alias("moves"))
-
-    rows = equity_rows(holdings)
+    blocks = moves.groupBy("symbol", "block").agg(F.collect_list("move").alias("moves")).select(
+        "symbol", "block", F.col("moves.n").alias("days"), F.col("moves.ret").alias("returns"), F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("funds")
+    )
+    last = F.broadcast(_scenarios_before(rows.select("file_dt").distinct(), days))
     positions = rows.groupBy("fund_nm", "file_dt", "symbol").agg(F.coalesce(F.sum("market_value"), F.lit(0)).cast(WIDE_MONEY).alias("position"))
-    last = _scenarios_before(rows.select("file_dt").distinct(), days)
-    placed = positions.join(F.broadcast(last), "file_dt").withColumn("block", F.floor((F.col("last") - 1) / scenarios))
-    met = placed.join(blocks, ["symbol", "block"], "left")
-    inside = F.filter("moves", lambda m: (m["n"] > F.col("last") - scenarios) & (m["n"] <= F.col("last")))
-    met = met.withColumn("inside", F.coalesce(inside, F.array().cast(blocks.schema["moves"].dataType)))
-    # day 0 stands for the book itself
-    book = F.array(F.struct(F.lit(0).alias("n"), F.lit(0.0).alias("ret")))
-    each = met.select("fund_nm", "file_dt", "last", "position", (F.size("inside") == 0).alias("unpriced"), F.explode(F.concat(book, "inside")).alias("move"))
-    is_book = F.col("move.n") == 0
-    by_day = each.groupBy("fund_nm", "file_dt", "last", F.col("move.n").alias("n")).agg(
-        F.sum(F.col("position").cast("double") * F.col("move.ret")).alias("result"),
-        F.sum(F.when(is_book, F.col("position"))).alias("book"), F.sum(F.when(is_book & F.col("unpriced"), F.col("position"))).alias("unpriced"),
+    placed = positions.join(last, "file_dt").select(
+        "*", F.floor((F.col("last") - 1) / scenarios).alias("block"), F.pmod(F.hash("fund_nm"), F.lit(groups)).alias("funds"), F.col("position").cast("double").alias("value")
     )
-    books = by_day.groupBy("fund_nm", "file_dt", "last").agg(
-        F.max("book").cast(WIDE_MONEY).alias("book_value"), F.coalesce(F.max("unpriced"), F.lit(0)).cast(WIDE_MONEY).alias("unpriced_value"),
-        F.collect_list(F.when(F.col("n") > 0, F.col("result"))).alias("results"),
+    together = blocks.unionByName(placed, allowMissingColumns=True).withColumn("part", F.col("block") * groups + F.col("funds"))
+    ordered = together.repartition("part").sortWithinPartitions("part", "symbol", F.col("last").asc_nulls_first())
+    replayed = ordered.mapInArrow(_replayed(scenarios), "fund_nm string, file_dt date, results array<double>, unpriced decimal(38,10)")
+
+    totals = rows.groupBy("fund_nm", "file_dt").agg(F.coalesce(F.sum("market_value"), F.lit(0)).cast(WIDE_MONEY).alias("book")).join(last, "file_dt")
+    books = totals.unionByName(replayed, allowMissingColumns=True).groupBy("fund_nm", "file_dt").agg(
+        F.max("last").alias("last"), F.max("book").alias("book_value"), F.coalesce(F.sum("unpriced"), F.lit(0)).cast(WIDE_MONEY).alias("unpriced_value"),
+        F.first("results", ignorenulls=True).alias("results"),
     )
     n = F.least("last", F.lit(scenarios))
-    # days on which no position has a move are scenarios without a result
-    ordered = F.sort_array(F.concat("results", F.array_repeat(F.lit(0.0), n - F.size("results"))))
-    worst = F.try_element_at(ordered, F.ceil(n / one_in).cast("int"))
+    # the days before the first scenario are at the front
+    worst = F.try_element_at(F.sort_array(F.slice("results", scenarios + 1 - n, n)), F.ceil(n / one_in).cast("int"))
     return books.select("fund_nm", "file_dt", n.cast("int").alias("n_scenarios"), "book_value", "unpriced_value", F.when(n > 0, 0 - worst).alias("var_95"))

@@ -112,6 +112,11 @@ def test_value_at_risk(funds):
         assert (r.n_scenarios, r.book_value, r.unpriced_value) == (n, book, unpriced) and same(r.var_95, risk)
 
 
+def test_value_at_risk_with_funds_dealt_out(funds, monkeypatch):
+    monkeypatch.setattr(market_moves, "STATEMENTS_TOGETHER", 1)
+    test_value_at_risk(funds)
+
+
 def test_missing_symbols_follow_the_first_step_with_one_candidate(spark):
     folder = sf_dir("0.001").replace("sf0.001", "odd")
     held = [(r.financial_type, r.symbol, r.sedol_isin, r.security_name) for r in t.holdings(spark, folder).collect()]
