@@ -6,7 +6,7 @@ from datetime import date
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,15 +58,12 @@ def holdings_dedup(holdings: DataFrame) -> DataFrame:
     """Holdings with repeated loads undone: a row seen m times in a file loaded k times stays ceil(m/k) times.
 
     Lots a statement lists twice survive, because their count stays above
-    the file's load count.
+    the file's load count.  Whole rows travel once: a file's rows meet in one
+    task, as they did when the file was read, and are counted and compared there.
     """
-    copies = _row_copies(holdings)
-    k = _file_load_counts(copies).select(
-        "file_nm", F.when(F.col("times_loaded") >= 2, F.col("times_loaded")).otherwise(1).alias("k")
-    )
-    keep = copies.join(k, "file_nm").withColumn(
-        "n", F.ceil(F.col("m") / F.col("k")).cast("int")
-    )
+    copies = _row_copies(holdings.repartition("file_nm"))
+    least = F.min("m").over(Window.partitionBy("file_nm"))
+    keep = copies.withColumn("k", least).withColumn("n", F.ceil(F.col("m") / F.col("k")).cast("int"))
     return keep.select(*HOLDINGS_COLUMNS, F.explode(F.sequence(F.lit(1), F.col("n"))).alias("_copy")).select(
         *HOLDINGS_COLUMNS
     )

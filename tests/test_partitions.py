@@ -2,7 +2,8 @@
 
 import datetime as dt
 
-from fundlake.operators import quotes
+from fundlake.operators import quality, quotes
+from fundlake.schema import HOLDINGS_DDL
 
 
 def test_quotes_are_dealt_out_by_their_number(spark, monkeypatch):
@@ -13,3 +14,12 @@ def test_quotes_are_dealt_out_by_their_number(spark, monkeypatch):
     found = quotes.price_quote_duplicates(equities, bonds)
     assert [tuple(r) for r in found.collect()] == [("equity", "A", at.date(), 3, 2, 1.0, 2.0)]
     assert found.rdd.getNumPartitions() == 3
+
+
+def _lines(spark, n):
+    return spark.createDataFrame([("Equities", f"S{i}", None, None, None, None, None, None, "F", "f", dt.date(2024, 1, 1)) for i in range(n)], HOLDINGS_DDL)
+
+
+def test_undoing_repeated_loads_moves_rows_once(spark):
+    plan = quality.holdings_dedup(_lines(spark, 3))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
