@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from fundlake.operators import quality, quotes
+from fundlake.operators import models, quality, quotes
 from fundlake.schema import HOLDINGS_DDL
 
 
@@ -23,3 +23,8 @@ def _lines(spark, n):
 def test_undoing_repeated_loads_moves_rows_once(spark):
     plan = quality.holdings_dedup(_lines(spark, 3))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_training_rows_are_dealt_out_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(models, "EXAMPLES_TOGETHER", 2)
+    assert models.training_examples(_lines(spark, 9)).rdd.getNumPartitions() == 5
