@@ -236,13 +236,25 @@ def merge_redeliveries(landing: DataFrame, wh: Warehouse) -> DataFrame:
     return merge_checked_files(stage_checked_files(landing, wh, run_id), wh, run_id)
 
 
+def mergeable_files(checked: DataFrame, wh: Warehouse, run_id: str) -> DataFrame:
+    """The staged files that passed, without their records, in a small table of their own.
+
+    Spark knows its size before it plans a join with holdings, so holdings rows
+    needn't travel to meet a list of files that fits in memory.
+    """
+    path = wh.path(f"mergeable_files/run={run_id}")
+    if not exists(wh.spark, f"{path}/_SUCCESS"):
+        L.loadable_files(checked).select("file_nm", "fund_nm", "file_dt", "modified_at").write.mode("error").parquet(path)
+    return wh.spark.read.parquet(path)
+
+
 def merge_checked_files(checked: DataFrame, wh: Warehouse, run_id: str) -> DataFrame:
     """The merge of :func:`merge_redeliveries` for files that are staged already."""
     spark = wh.spark
     checked.where(F.col("reason").isNotNull()).select("file_path", "file_nm", "reason").withColumn(
         "run_id", F.lit(run_id)
     ).write.mode("append").parquet(wh.quarantine_path)
-    files = L.loadable_files(checked).select("file_nm", "fund_nm", "file_dt", "modified_at")
+    files = mergeable_files(checked, wh, run_id)
     rows = L.statement_rows(checked)
     holdings = wh.holdings()
     merged = redelivery_merge(holdings, rows, files)
@@ -253,7 +265,8 @@ def merge_checked_files(checked: DataFrame, wh: Warehouse, run_id: str) -> DataF
     ).join(keys, "key", "left_semi").select("file_dt")
     touched = touched_held.unionByName(files.select("file_dt")).distinct()
     staged_path = wh.path(f"merge_staging/run={run_id}")
-    merged.join(touched, "file_dt", "left_semi").select(*HOLDINGS_COLUMNS).write.mode("error").parquet(
+    # as few dates as a calendar has
+    merged.join(F.broadcast(touched), "file_dt", "left_semi").select(*HOLDINGS_COLUMNS).write.mode("error").parquet(
         staged_path
     )
     staged = spark.read.parquet(staged_path)

@@ -190,6 +190,20 @@ def test_redelivery_without_rows_empties_its_date_only(spark):
     assert merged == ["Other.29-02-2024.csv"] * 2 + ["Pair.29-02-2024 corrected.csv", "Pair.29-02-2024.csv"]
 
 
+def test_a_merge_knows_its_list_of_files_as_small(spark):
+    wh = new_warehouse(spark, "t")
+    catalog.create_holdings_table(spark, wh.holdings_table, wh.path("holdings"))
+    lines = "".join(f"Equities,S{i},Name {i * 7919},{i},1.{i},{i},0,{i}\n" for i in range(5000))
+    staged = LD.stage_checked_files(landing(spark, [("Heeler.20240131.csv", HEADER + lines, dt.datetime(2024, 2, 1))]), wh, "r")
+    files = LD.mergeable_files(staged, wh, "r")
+
+    def planned_size(df):
+        return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+    assert planned_size(files) * 10 < planned_size(staged)
+    assert LD.mergeable_files(staged, wh, "r").count() == L.loadable_files(staged).count()
+
+
 def test_dedup_keeps_lots_listed_twice(spark):
     from decimal import Decimal
 
