@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fundlake.operators import landing as L
 from fundlake.operators.reconcile import price_reconciliation
-from fundlake.plans.loading import delivery_key, merge_checked_files, newest_deliveries, stage_checked_files
+from fundlake.plans.loading import delivery_key, merge_checked_files, mergeable_files, newest_deliveries, stage_checked_files
 from fundlake.plans.warehouse import Warehouse, warehouse_with_holdings
 from fundlake.schema import EQUITIES, GOVERNMENT_BOND, RECON_REPORT_COLUMNS
 from fundlake.sources import catalog
@@ -37,9 +37,9 @@ def store_reconciliation(wh: Warehouse, market: MarketData) -> None:
         report.write.partitionBy("file_dt").format("parquet").option("path", wh.path("price_reconciliation")).saveAsTable(report_table(wh))
 
 
-def _changed_groups(checked: DataFrame, holdings: DataFrame) -> DataFrame:
+def _changed_groups(checked: DataFrame, files: DataFrame, holdings: DataFrame) -> DataFrame:
     """Groups of the report that lose or gain holdings rows when the files are merged."""
-    newest = newest_deliveries(L.loadable_files(checked))
+    newest = newest_deliveries(files)
     removed = holdings.join(newest.select("key"), delivery_key(holdings["file_nm"]) == F.col("key"), "left_semi").select(*GROUP)
     added = L.statement_rows(checked).join(newest.select("file_nm"), "file_nm", "left_semi").select(*GROUP)
     return removed.unionByName(added).where(F.col("financial_type").isin(EQUITIES, GOVERNMENT_BOND)).distinct()
@@ -69,7 +69,7 @@ def incremental_reconciliation(landing: DataFrame, wh: Warehouse, market: Market
     spark, run_id = wh.spark, uuid.uuid4().hex[:12]
     store_reconciliation(wh, market)
     checked = stage_checked_files(landing, wh, run_id)
-    _changed_groups(checked, wh.holdings()).write.parquet(wh.path(f"report_groups/{run_id}"))
+    _changed_groups(checked, mergeable_files(checked, wh, run_id), wh.holdings()).write.parquet(wh.path(f"report_groups/{run_id}"))
     merge_checked_files(checked, wh, run_id)
     # groups without a file at the end were never complete, and their merge didn't begin
     noted = [run for run in names_in(spark, wh.path("report_groups")) if exists(spark, wh.path(f"report_groups/{run}/_SUCCESS"))]
