@@ -2,21 +2,22 @@
 
 A trie has two levels: words, and for each word the words that came before it.
 Sorted keys, and the pointers from a word to its predecessors, are monotone
-lists in Elias-Fano form, a few bits an entry; smoothed probabilities are
-quantised to 16 bits beside them.  The levels lie in a memory-mapped file.  A
-predecessor is looked up relative to its word, by successor search in the part
-of the list that the pointers give.
+lists in Elias-Fano form, a few bits an entry; logarithms of the pairs' counts
+are quantised to 16 bits beside them.  The levels lie in a memory-mapped file.
+A predecessor is looked up relative to its word, by successor search in the
+part of the list that the pointers give.
 
 The model: p(w | v) = (c(vw) + m(v) p(w)) / (c(v) + m(v)), where p(w) discounts
 seen words to leave room for unseen ones, and m(v) grows with the variety of
-words that follow v.  Its numerator needs only what is known of w, its
-denominator only what is known of v.  So each word's tokens, learned from and
-scored alike, go once to the shard that holds its trie.  Of other words a shard
-needs only the counts of those that come before its own, which are joined to it.
-Words frequent enough to crowd a shard are spread by predecessor.
-
-Words are told apart by 64-bit hashes, predecessors of one word by 32 bits, and
-counts of predecessors by 40 bits.
+words that follow v.
+
+Texts are scored a block at a time.  A block sends each of its distinct pairs
+once to the shard that holds the word's trie, with the times it was learned
+there, and gets back c(w) and c(vw).  The block's own tokens wait as numbers of
+pairs, so a text's sums are made in one place.  Words frequent enough to crowd
+a shard are spread by predecessor.
+
+Words are told apart by 64-bit hashes, predecessors of one word by 32 bits.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,17 +39,14 @@ from fundlake.llm import words as W
 
 #: Words with more than this share of all tokens are spread over the shards, which all know their counts.
 SPREAD_SHARE = 1 / 2000
-#: Bytes of text whose tokens share a shard.
-SHARD_BYTES = 8 << 20
-#: Tokens of a shard that are unpacked at a time.
-PIECE_TOKENS = 1 << 18
+#: Bytes of text for each shard.
+SHARD_BYTES = 16 << 20
+#: Pairs that a shard looks up at a time.
+PIECE_PAIRS = 1 << 18
 DISCOUNT = 0.75
 LEAST_VARIETY = 4.0
-KEY_BITS = 40
 END, BEGIN = np.uint64(0x5E2D58D8B3BCDF1A), np.uint64(0x2545F4914F6CDD1D)
 
-_STRINGS = pa.schema([("doc", pa.list_(pa.int64())), ("mark", pa.list_(pa.int64())), ("learn", pa.list_(pa.bool_())), ("row", pa.list_(pa.uint32())), ("words", pa.list_(pa.uint64())), ("word", pa.list_(pa.uint32())), ("before", pa.list_(pa.uint32())), ("above", pa.list_(pa.uint8()))])
-
 
 def _mapped(array: np.ndarray) -> np.ndarray:
     """The array in a memory-mapped file that goes with it."""
@@ -150,47 +151,34 @@ class Corpus:
 
 
 class Trie:
-    """Words with their predecessors: counts, and logarithms of c(vw) + m(v) p(w) and of p(w)."""
+    """Words with their counts, and their predecessors with the logarithm of each pair's count."""
 
-    def __init__(self, words: np.ndarray, before: np.ndarray, pairs: np.ndarray, variety: np.ndarray, corpus: Corpus):
-        """Each distinct pair once, ascending, with its count and m(v)."""
+    def __init__(self, words: np.ndarray, before: np.ndarray, times: np.ndarray):
+        """Each distinct pair once, ascending, with its count."""
         new_word = np.r_[True, words[1:] != words[:-1]][: len(words)]
         rank = np.cumsum(new_word) - 1
-        distinct = words[new_word]
-        counts = np.bincount(rank, pairs, minlength=len(distinct)).astype(np.int64)
-        at = np.minimum(np.searchsorted(corpus.spread, distinct), max(0, len(corpus.spread) - 1))
-        if len(corpus.spread):
-            counts = np.where(corpus.spread[at] == distinct, corpus.counts[at], counts)
-        share = corpus.share(counts)
-        self.words, self.counts = MonotoneList(distinct), _mapped(counts)
-        self.pointers = MonotoneList(np.r_[np.searchsorted(rank, np.arange(len(distinct))), len(rank)].astype(np.uint64))
+        self.words, self.counts = MonotoneList(words[new_word]), _mapped(np.bincount(rank, times).astype(np.int64))
+        self.pointers = MonotoneList(np.r_[np.flatnonzero(new_word), len(rank)].astype(np.uint64))
         self.before = MonotoneList((rank.astype(np.uint64) << np.uint64(32)) | before.astype(np.uint64))
-        self.alone = Quantised(np.log10(share)) if len(share) else Quantised(share)
-        self.together = Quantised(np.log10(pairs + variety * share[rank])) if len(rank) else Quantised(share)
+        self.times = Quantised(np.log10(times))
 
-    def find(self, words: np.ndarray, before: np.ndarray, variety: np.ndarray, corpus: Corpus) -> tuple[np.ndarray, np.ndarray]:
-        """(count of each word, logarithm of c(vw) + m(v) p(w))."""
-        counts = np.zeros(len(words), np.int64)
-        if len(corpus.spread):
-            # a spread word has places in many shards, and this one may have none of its places to learn from
-            at = np.minimum(np.searchsorted(corpus.spread, words), len(corpus.spread) - 1)
-            counts = np.where(corpus.spread[at] == words, corpus.counts[at], 0)
-        score = np.log10(variety) + np.log10(np.maximum(corpus.share(counts), 1e-300))
+    def find(self, words: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(count of each word, count of each pair), 0 for what was never learned."""
+        counts, times = np.zeros((2, len(words)), np.int64)
         if not self.words.size:
-            return counts, score
+            return counts, times
         rank = self.words.successor(words)
         known = np.flatnonzero(rank < self.words.size)
         known = known[self.words[rank[known]] == words[known]]
         rank = rank[known]
         counts[known] = self.counts[rank]
-        score[known] = np.log10(variety[known]) + self.alone[rank]
         first, last = self.pointers[rank].astype(np.int64), self.pointers[rank + 1].astype(np.int64)
         wanted = (rank.astype(np.uint64) << np.uint64(32)) | before[known].astype(np.uint64)
         at = self.before.successor(wanted, first, last)
         there = np.flatnonzero(at < last)
         there = there[self.before[at[there]] == wanted[there]]
-        score[known[there]] = self.together[at[there]]
-        return counts, score
+        times[known[there]] = np.round(10 ** self.times[at[there]])
+        return counts, times
 
 
 def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -211,155 +199,122 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([pa.array(tokens.view(np.int64)), pa.array(counts)], names=["token", "n"])
 
 
-def count_corpus(texts: DataFrame) -> tuple[Corpus, DataFrame]:
-    """Counts over all rows of ``texts`` (text), and (token, n) of every token."""
+def count_corpus(texts: DataFrame) -> Corpus:
+    """Counts over all rows of ``texts`` (text)."""
     counted = texts.mapInArrow(_counted, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).checkpoint()
     tokens, distinct = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     rows = counted.where(F.col("n") > tokens * SPREAD_SHARE).collect()
     spread = np.array([r["token"] for r in rows], np.int64).view(np.uint64)
     order = np.argsort(spread)
-    return Corpus(tokens, distinct, spread[order], np.array([r["n"] for r in rows], np.int64)[order]), counted
+    return Corpus(tokens, distinct, spread[order], np.array([r["n"] for r in rows], np.int64)[order])
+
+
+def _pack(*columns: np.ndarray) -> bytes:
+    sizes = np.array([c.nbytes for c in columns], np.int64)
+    return zstandard.compress(b"".join([sizes.tobytes(), *[c.tobytes() for c in columns]]), 1)
+
+
+def _unpack(packed: bytes, *kinds: type) -> list[np.ndarray]:
+    """The columns that ``_pack`` was given, by their types."""
+    data = zstandard.decompress(packed)
+    sizes = np.frombuffer(data, np.int64, len(kinds))
+    starts = sizes.nbytes + np.cumsum(sizes) - sizes
+    return [np.frombuffer(data, k, n // np.dtype(k).itemsize, a) for k, n, a in zip(kinds, sizes.tolist(), starts.tolist())]
+
+
+_PARTS = "shard int, block long, asks boolean, data binary"
+_PARTS_ARROW = pa.schema([("shard", pa.int32()), ("block", pa.int64()), ("asks", pa.bool_()), ("data", pa.binary())])
 
 
 def _dealt(corpus: Corpus, shards: int):
-    """Send each word's tokens to its shard, packed."""
+    """Send each block's distinct pairs to their shards, and with them its texts as numbers of pairs."""
+
+    def parts(batch: pa.RecordBatch) -> tuple[list[int], list[bytes]]:
+        rows, tokens, before = _tokens(batch)
+        docs, learn = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc", "learn"))
+        distinct, word = np.unique(tokens, return_inverse=True)
+        pairs, pair = np.unique((word.astype(np.uint64) << np.uint64(32)) | before.astype(np.uint32), return_inverse=True)
+        word, before = (pairs >> np.uint64(32)).astype(np.int64), pairs.astype(np.uint32)
+        key = np.where(np.isin(distinct, corpus.spread)[word], W.mixed(distinct[word] ^ before), distinct[word])
+        shard = ((key >> np.uint64(16)) % np.uint64(shards)).astype(np.int64)
+        order = np.argsort(shard, kind="stable")
+        place = np.empty(len(order), np.uint32)
+        place[order] = np.arange(len(order))
+        times = np.bincount(pair, learn[rows], minlength=len(pairs)).astype(np.uint32)[order]
+        shard, word, before = shard[order], word[order], before[order]
+        edges = np.flatnonzero(np.r_[True, shard[1:] != shard[:-1], True])
+        ids, packed = [-1], [_pack(docs, learn, np.bincount(rows, minlength=len(docs)), place[pair])]
+        for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
+            first = np.flatnonzero(np.r_[True, word[a + 1 : b] != word[a : b - 1]])
+            ids.append(int(shard[a]))
+            packed.append(_pack(distinct[word[a + first]], np.diff(np.r_[first, b - a]).astype(np.uint32), before[a:b], times[a:b]))
+        return ids, packed
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spread = corpus.spread
-        options = pa.ipc.IpcWriteOptions(compression="zstd")
+        block = TaskContext.get().partitionId() << 32
         for whole in batches:
             for batch in W.bounded_slices(whole, "text"):
-                rows, tokens, before = _tokens(batch)
-                docs, marks, learn = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc", "mark", "learn"))
-                key = np.where(np.isin(tokens, spread), W.mixed(tokens ^ before), tokens)
-                shard = ((key >> np.uint64(16)) % np.uint64(shards)).astype(np.int32)
-                order = np.argsort(shard, kind="stable")
-                edges = np.searchsorted(shard[order], np.arange(shards + 1))
-                ids, packed = [], []
-                for s in np.flatnonzero(np.diff(edges)).tolist():
-                    part = order[edges[s] : edges[s + 1]]
-                    here, row = np.unique(rows[part], return_inverse=True)
-                    distinct, word = np.unique(tokens[part], return_inverse=True)
-                    columns = [docs[here], marks[here], learn[here], row.astype(np.uint32), distinct, word.astype(np.uint32), before[part].astype(np.uint32), (before[part] >> np.uint64(32)).astype(np.uint8)]
-                    sink = pa.BufferOutputStream()
-                    with pa.ipc.new_stream(sink, _STRINGS, options=options) as out:
-                        out.write_batch(pa.record_batch([pa.ListArray.from_arrays([0, len(c)], pa.array(c)) for c in columns], schema=_STRINGS))
-                    ids.append(s)
-                    packed.append(sink.getvalue().to_pybytes())
-                yield pa.record_batch([pa.array(ids, pa.int32()), pa.array(packed, pa.binary())], names=["shard", "tokens"])
+                ids, packed = parts(batch)
+                asks = [i >= 0 for i in ids]
+                ids[0] = (block + (block >> 32)) % shards  # the texts pass through any shard
+                yield pa.record_batch([pa.array(ids, pa.int32()), pa.array([block] * len(ids), pa.int64()), pa.array(asks), pa.array(packed, pa.binary())], schema=_PARTS_ARROW)
+                block += 1
 
     return run
 
 
-def _keys(before: np.ndarray, above: np.ndarray) -> np.ndarray:
-    """The last ``KEY_BITS`` bits of predecessors; every text begins once, so its beginning counts as its end does."""
-    keys = before.astype(np.int64) | above.astype(np.int64) << 32
-    mask = (1 << KEY_BITS) - 1
-    return np.where(keys == int(BEGIN) & mask, int(END) & mask, keys)
-
-
-def _predecessors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct predecessors in each shard's packed tokens."""
-    options = pa.ipc.IpcReadOptions(included_fields=[_STRINGS.get_field_index(c) for c in ("before", "above")])
-    for batch in batches:
-        found: dict[int, list[np.ndarray]] = {}
-        for shard, packed in zip(batch.column("shard").to_pylist(), batch.column("tokens")):
-            part = pa.ipc.open_stream(packed.as_buffer(), options=options).read_all()
-            before, above = (part[c].chunk(0).values.to_numpy(zero_copy_only=False) for c in ("before", "above"))
-            found.setdefault(shard, []).append(np.unique(_keys(before, above)))
-        for shard, parts in found.items():
-            keys = np.unique(np.concatenate(parts))
-            yield pa.record_batch([pa.array(np.full(len(keys), shard, np.int32)), pa.array(keys)], names=["shard", "key"])
-
-
-_SUMS = "doc long, mark long, held_out boolean, ends long, tokens long, known long, base double, score double"
-_SUMS_ARROW = pa.schema([("doc", pa.int64()), ("mark", pa.int64()), ("held_out", pa.bool_()), ("ends", pa.int64()), ("tokens", pa.int64()), ("known", pa.int64()), ("base", pa.float64()), ("score", pa.float64())])
-
-
-@dataclass
-class _Tokens:
-    """Some of a shard's tokens: their rows, words and predecessors, and each row's document."""
-
-    docs: np.ndarray
-    marks: np.ndarray
-    learns: np.ndarray
-    rows: np.ndarray
-    words: np.ndarray
-    before: np.ndarray
-    above: np.ndarray
-
-
-def _pieces(packed: pa.ChunkedArray) -> Iterator[_Tokens]:
-    """A shard's tokens, unpacked about ``PIECE_TOKENS`` at a time."""
-
-    def joined(parts: list[list[np.ndarray]]) -> _Tokens:
-        docs, marks, learn, row, distinct, word, before, above = zip(*parts)
-        shift = np.cumsum([0, *map(len, docs)])
-        rows = np.concatenate([r + s for r, s in zip(row, shift)])
-        words = np.concatenate([d[w] for d, w in zip(distinct, word)])
-        return _Tokens(np.concatenate(docs), np.concatenate(marks), np.concatenate(learn), rows, words, np.concatenate(before), np.concatenate(above))
-
-    parts, held = [], 0
-    for one in packed:
-        table = pa.ipc.open_stream(one.as_buffer()).read_all()
-        parts.append([table[c].chunk(0).values.to_numpy(zero_copy_only=False) for c in _STRINGS.names])
-        held += len(parts[-1][3])
-        if held >= PIECE_TOKENS:
-            yield joined(parts)
-            parts, held = [], 0
-    if parts:
-        yield joined(parts)
-
-
-def _distinct_pairs(pairs: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
-    """(word, predecessor, its upper bits, count) of all ``pairs``, each distinct pair once, ascending."""
-    words, before, above, times = (np.concatenate(c) for c in zip(*pairs))
+def _distinct_pairs(words: np.ndarray, before: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each distinct pair once, ascending, with its times added up."""
     order = np.lexsort((before, words))
     words, before = words[order], before[order]
     first = np.flatnonzero(np.r_[True, (words[1:] != words[:-1]) | (before[1:] != before[:-1])][: len(words)])
-    counts = np.add.reduceat(times[order], first) if len(first) else times[:0]
-    return words[first], before[first], above[order[first]], counts
+    return words[first], before[first], np.add.reduceat(times[order], first, dtype=np.int64) if len(first) else times[:0]
+
+
+def _looked_up(corpus: Corpus):
+    """Build one shard's trie from what its blocks learned, and answer each block with the counts of its words and pairs."""
+
+    def run(shard: pa.Table) -> pa.Table:
+        texts, asked = shard.filter(pc.invert(shard["asks"])), shard.filter(shard["asks"])
+        if not asked.num_rows:
+            return texts
+        parts = [_unpack(p.as_buffer(), np.uint64, np.uint32, np.uint32, np.uint32) for p in asked["data"]]
+        ends = np.cumsum([len(p[2]) for p in parts]).tolist()
+        words, n, before, times = (np.concatenate(c) for c in zip(*parts))
+        del parts
+        words, on = np.repeat(words, n), times > 0
+        trie = Trie(*_distinct_pairs(words[on], before[on], times[on]))
+        found = [trie.find(words[a : a + PIECE_PAIRS], before[a : a + PIECE_PAIRS]) for a in range(0, len(words), PIECE_PAIRS)]
+        counts, times = (np.concatenate(c) for c in zip(*found))
+        if len(corpus.spread):
+            # this shard holds only some of a spread word's predecessors
+            at = np.minimum(np.searchsorted(corpus.spread, words), len(corpus.spread) - 1)
+            counts = np.where(corpus.spread[at] == words, corpus.counts[at], counts)
+        answers = [_pack(counts[a:b], times[a:b]) for a, b in zip([0, *ends], ends)]
+        return pa.concat_tables([texts, asked.set_column(3, "data", pa.array(answers, pa.binary()))])
+
+    return run
+
+
+_SCORES = "doc long, held_out boolean, tokens long, known long, base double, score double"
 
 
 def _scored(corpus: Corpus):
-    """Build one shard's trie from its tokens to learn from, and score all its tokens by document."""
-
-    def variety_before(keys: np.ndarray, known: np.ndarray, varieties: np.ndarray) -> np.ndarray:
-        """m(v) of predecessors; those not among the ``known`` have the least."""
-        if not len(known):
-            return np.full(len(keys), LEAST_VARIETY)
-        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-        return np.where(known[at] == keys, varieties[at], LEAST_VARIETY)
-
-    def run(shard: pa.Table, counted: pa.Table) -> pa.Table:
-        known, n = counted["key"].to_numpy(), counted["n"].to_numpy()
-        order = np.lexsort((n, known))
-        known, varieties = known[order], corpus.variety(n[order])
-        none = np.zeros(0, np.uint64), np.zeros(0, np.uint32), np.zeros(0, np.uint8), np.zeros(0, np.int64)
-        pairs, added = [none], 0
-        for piece in _pieces(shard["tokens"]):
-            on = piece.learns[piece.rows]
-            pairs.append(_distinct_pairs([(piece.words[on], piece.before[on], piece.above[on], np.ones(int(on.sum()), np.int64))]))
-            added += len(pairs[-1][0])
-            if added > max(len(pairs[0][0]), PIECE_TOKENS):
-                pairs, added = [_distinct_pairs(pairs)], 0
-        words, before, above, times = _distinct_pairs(pairs)
-        trie = Trie(words, before, times, variety_before(_keys(before, above), known, varieties), corpus)
-        del pairs, words, before, above, times
-        found = []
-        for piece in _pieces(shard["tokens"]):
-            variety = variety_before(_keys(piece.before, piece.above), known, varieties)
-            counts, score = trie.find(piece.words, piece.before, variety, corpus)
-            end = piece.words == END
-            # a word is also what the next one's probability is divided by; a text's end stands for its beginning
-            divisor = np.log10(counts + corpus.variety(counts))
-            each = (end, None, counts > 0, np.log10(counts + 1.0), score - divisor)
-            ends, tokens, seen, base, score = (np.bincount(piece.rows, values, minlength=len(piece.docs)) for values in each)
-            found.append(pa.table({
-                "doc": piece.docs, "mark": piece.marks, "held_out": ~piece.learns, "ends": ends.astype(np.int64),
-                "tokens": tokens.astype(np.int64), "known": seen.astype(np.int64), "base": base, "score": score,
-            }))
-        return pa.concat_tables(found) if found else _SUMS_ARROW.empty_table()
+    """Score the texts of one block, once the counts of all its pairs are there."""
+
+    def run(block: pa.Table) -> pa.Table:
+        order = pc.sort_indices(block, [("asks", "ascending"), ("shard", "ascending")])
+        texts, *answers = (p.as_buffer() for p in block["data"].take(order))
+        docs, learn, sizes, pair = _unpack(texts, np.int64, np.bool_, np.int64, np.uint32)
+        counts, times = (np.concatenate(c)[pair] for c in zip(*[_unpack(a, np.int64, np.int64) for a in answers]))
+        ends = np.cumsum(sizes)
+        # every text begins once, so its beginning counts as its end does
+        before = np.r_[counts[-1], counts[:-1]]
+        before[ends - sizes] = counts[-1]
+        variety = corpus.variety(before)
+        score = np.log10(times + variety * corpus.share(counts)) - np.log10(before + variety)
+        sums = [np.add.reduceat(values, ends - sizes) for values in ((counts > 0).astype(np.int64), np.log10(counts + 1.0), score)]
+        return pa.table(dict(zip(("doc", "held_out", "tokens", "known", "base", "score"), (docs, ~learn, sizes, *sums))))
 
     return run
 
@@ -371,23 +326,16 @@ def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_
     Tokens are words, A-Z lower-cased, and one end for each text; a missing text
     has only its end.  base_score sums log10((c + 1) / (N + V + 1)), the score is
     the model's log10 probability.  A row without an id is held out.  The texts'
-    size sets the number of shards, one for each ``shard_bytes``; a document
-    returns a row of sums from every shard that holds words of it.
+    size sets the number of shards, one for each ``shard_bytes``.
     """
     held_in = F.coalesce(learn, F.lit(False)) & F.col(id_column).isNotNull()
-    rows = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(W.LAST_ID)).alias("doc"), F.crc32(F.coalesce(F.col(text_column), F.lit("")).cast("binary")).alias("mark"), held_in.alias("learn"), F.col(text_column).alias("text"))
-    corpus, counted = count_corpus(rows.where("learn").select("text"))
+    rows = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(W.LAST_ID)).alias("doc"), held_in.alias("learn"), F.col(text_column).alias("text"))
+    corpus = count_corpus(rows.where("learn").select("text"))
     shards = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_bytes
-    dealt = rows.mapInArrow(_dealt(corpus, shards), "shard int, tokens binary").repartition(shards, "shard")
-    # all other words have the least variety
-    varied = counted.where(F.pow("n", F.lit(corpus.growth)) > LEAST_VARIETY).select(F.col("token").bitwiseAND((1 << KEY_BITS) - 1).alias("key"), "n")
-    before = dealt.mapInArrow(_predecessors, "shard int, key long").join(varied, "key").distinct()
-    sums = dealt.groupBy("shard").cogroup(before.groupBy("shard")).applyInArrow(_scored(corpus), _SUMS)
-    by_row = sums.groupBy("doc", "mark", "held_out").agg(*[F.sum(c).alias(c) for c in ("ends", "tokens", "known", "base", "score")])
-    each = by_row.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("ends"))))
+    dealt = rows.mapInArrow(_dealt(corpus, shards), _PARTS).repartition(shards, "shard")
+    each = dealt.groupBy("shard").applyInArrow(_looked_up(corpus), _PARTS).groupBy("block").applyInArrow(_scored(corpus), _SCORES)
     size = math.log10(corpus.tokens + corpus.distinct + 1)
-    n = (F.col("tokens") / F.col("ends")).cast("long")
     return each.select(
-        F.when(F.col("doc") != W.LAST_ID, F.col("doc")).alias("id"), "held_out", n.alias("n_tokens"), (F.col("known") / F.col("ends")).cast("long").alias("n_known"),
-        F.lit(corpus.tokens).cast("long").alias("train_tokens"), (F.col("base") / F.col("ends") - n * size).alias("base_score"), (F.col("score") / F.col("ends")).alias("score"),
+        F.when(F.col("doc") != W.LAST_ID, F.col("doc")).alias("id"), "held_out", F.col("tokens").alias("n_tokens"), F.col("known").alias("n_known"),
+        F.lit(corpus.tokens).cast("long").alias("train_tokens"), (F.col("base") - F.col("tokens") * size).alias("base_score"), "score",
     )
