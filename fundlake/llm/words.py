@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 #: Text bytes handled at a time; working arrays take about thirty times as much.
 CHUNK_BYTES = 4 << 20
+#: Text bytes whose words are hashed at a time; the arrays for it take some forty times as much.
+HASHED_BYTES = 1 << 18
 LAST_ID = (1 << 63) - 1
 
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -99,9 +101,12 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word, the same in every process."""
-        if not len(self.starts):
-            return np.zeros(0, np.uint64)
-        return hashes_between(byte_values(self.data), self.starts, self.ends)
+        out = np.zeros(len(self.starts), np.uint64)
+        edges = np.unique(np.r_[np.searchsorted(self.starts, np.arange(0, len(self.data), HASHED_BYTES)), len(out)])
+        for i, j in zip(edges[:-1].tolist(), edges[1:].tolist()):
+            first, last = int(self.starts[i]), int(self.ends[j - 1])
+            out[i:j] = hashes_between(byte_values(self.data[first:last]), self.starts[i:j] - first, self.ends[i:j] - first)
+        return out
 
     def firsts(self) -> np.ndarray:
         """Index of the first word of every text."""
