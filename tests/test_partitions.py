@@ -1,8 +1,9 @@
 """Large tables are dealt over more tasks, and whole rows travel no more often than needed."""
 
 import datetime as dt
+from decimal import Decimal
 
-from fundlake.operators import models, quality, quotes, tax_lots
+from fundlake.operators import exposure, models, quality, quotes, tax_lots
 from fundlake.schema import HOLDINGS_DDL
 
 
@@ -33,3 +34,22 @@ def test_trades_are_found_with_one_move_of_lines_and_one_of_positions(spark):
 def test_training_rows_are_dealt_out_by_their_number(spark, monkeypatch):
     monkeypatch.setattr(models, "EXAMPLES_TOGETHER", 2)
     assert models.training_examples(_lines(spark, 9)).rdd.getNumPartitions() == 5
+
+
+def test_house_positions_move_rows_once_to_file_fund_and_security(spark):
+    plan = exposure.house_positions(quality.holdings_dedup(_lines(spark, 3)))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == plan.count("Exchange hashpartitioning") == 3
+    assert "Join" not in plan
+
+
+def test_house_positions_count_a_funds_last_statement_even_without_positions(spark):
+    def line(kind, symbol, qty, fund, file, day):
+        qty = None if qty is None else Decimal(qty)
+        return (kind, symbol, None, None, None, qty, None, qty, fund, file, dt.date(2024, 1, day))
+
+    rows = spark.createDataFrame([
+        line("Equities", "A", 5, "F", "f1", 15), line("Cash", "A", 1, "F", "f2", 31),
+        line("Equities", "A", 7, "G", "g1", 15), line("Equities", "A", -2, "G", "g2", 31), line("Equities", "A", -1, "G", "g3", 31),
+        line("Equities", "A", 4, "H", "h1", 15), line("Equities", "A", None, "I", "i1", 31),
+    ], HOLDINGS_DDL)
+    assert [tuple(r) for r in exposure.house_positions(rows).collect()] == [("2024-01", "Equities", "A", 1, 1, 4, -3, 1)]
